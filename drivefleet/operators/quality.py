@@ -194,11 +194,12 @@ FROM agg WHERE last_date IS NOT NULL
 """
 
 VALIDATE_STORE_SQL = f"""
+SELECT "check", violations, violations = 0 AS passed FROM (
 SELECT 'duplicate_key' AS "check", (SELECT count(*) - count(DISTINCT (date, model, serial_number)) FROM stored_stats)
        AS violations
 UNION ALL SELECT 'null_required', count(*) FILTER (WHERE date IS NULL OR serial_number IS NULL OR model IS NULL
        OR capacity_bytes IS NULL OR failure IS NULL) FROM stored_stats
 UNION ALL SELECT 'failure_domain', count(*) FILTER (WHERE failure IS NULL OR failure NOT IN (0, 1)) FROM stored_stats
 UNION ALL SELECT 'date_format', count(*) FILTER (WHERE NOT coalesce({_ISO}, false)) FROM stored_stats
-UNION ALL SELECT 'capacity_nonpositive', count(*) FILTER (WHERE capacity_bytes <= 0) FROM stored_stats
+UNION ALL SELECT 'capacity_nonpositive', count(*) FILTER (WHERE capacity_bytes <= 0) FROM stored_stats) c
 """

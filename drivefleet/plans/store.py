@@ -87,6 +87,12 @@ class SnapshotStore:
 
     # -- data ----------------------------------------------------------------------
     def read(self) -> DataFrame:
+        """The stored rows as of now.
+
+        The cached file listing is refreshed first, since a streaming micro-batch
+        appends through its own session and this session would not see new files.
+        """
+        self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
 
     def keys(self, months: list[str] | None = None) -> DataFrame:
