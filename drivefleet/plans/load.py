@@ -125,36 +125,38 @@ def load_file_tree(files: DataFrame, store: SnapshotStore, roots: list[str] | No
     """Load the chosen files of a file tree into `store`, first row per key winning.
 
     With `replace`, the files' rows replace every stored row; otherwise only keys the
-    store lacks are appended, so running the same load again adds nothing.
+    store lacks are appended, so running the same load again adds nothing. The load
+    report is appended to the table `load_report` beside the store.
     """
     spark = files.sparkSession
     checkpoint_root(spark)
     tree = choose_files(files, roots, arrival_first)
     chosen = tree.where("chosen").select("file_id", "root", "path", "member", "load_order", "body")
     damaged = tree.where("damaged_archive").select("file_id", "root", "path", "member")
-    columns = header_columns(chosen)
 
     parsed = parse_files(repartition_files(chosen), STORE_COLUMNS)
     parsed = parsed.select("file_id", "root", "path", "member", "load_order", "status", "rows_read",
                            "names", F.when(F.col("status") == LOADED, F.col("lines"))
                            .otherwise(F.array().cast("array<array<string>>")).alias("lines"))
-    parsed = with_positions(parsed, columns)
-    parsed = parsed.withColumn("incomplete", F.when(F.col("status") == LOADED, _incomplete_in_file(columns))
-                               .otherwise(F.lit(0).cast("long")))
     parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        complete_files = all(c in columns for c in REQUIRED)
-        months = _batch_months(parsed.where(F.col("status") == LOADED)) if complete_files and not replace else []
-
-        loaded = parsed.where(F.col("status") == LOADED)
-        lines = loaded.select("file_id", "load_order", *[f"_at_{c}" for c in columns],
-                              F.posexplode("lines").alias("_pos", "fields"))
+        # Store columns named by the headers of loadable files: at most one per column.
+        found = (parsed.where(F.col("status") == LOADED).select(F.explode("names").alias("n"))
+                 .distinct().collect())
+        columns = [c for c in STORE_COLUMNS if c in {r.n for r in found}]
+        parsed_at = with_positions(parsed, columns)
+        parsed_at = parsed_at.withColumn(
+            "incomplete", F.when(F.col("status") == LOADED, _incomplete_in_file(columns))
+            .otherwise(F.lit(0).cast("long")))
+
+        lines = parsed_at.where(F.col("status") == LOADED).select(
+            "file_id", "load_order", *[f"_at_{c}" for c in columns], F.posexplode("lines").alias("_pos", "fields"))
         lines = lines.select("file_id", "load_order", (F.col("_pos") + 1).cast("long").alias("line_no"),
-                             *[F.when(F.col(f"_at_{c}") > 0, F.col("fields")[F.col(f"_at_{c}") - 1]).alias(c)
+                             *[clean(F.when(F.col(f"_at_{c}") > 0, F.col("fields")[F.col(f"_at_{c}") - 1])).alias(c)
                                for c in columns])
-        lines = lines.select("file_id", "load_order", "line_no", *[clean(c).alias(c) for c in columns])
         winners = dedup_first(drop_incomplete(lines), ["load_order", "line_no", "file_id"])
-        if not replace and months:
+        if not replace and store.has_rows() and "date" in columns:
+            months = _batch_months(parsed_at.where(F.col("status") == LOADED))
             winners = new_rows(winners, store.keys(months))
         typed = coerce_types(winners.drop("load_order", "line_no"), columns)
         typed = typed.select("file_id", "bad_cells", *columns, month_of("date").alias(MONTH))
@@ -162,7 +164,7 @@ def load_file_tree(files: DataFrame, store: SnapshotStore, roots: list[str] | No
 
         per_file = typed.groupBy("file_id").agg(F.count(F.lit(1)).alias("inserted"),
                                                 F.sum("bad_cells").cast("long").alias("bad_cells"))
-        files_part = parsed.select("file_id", "root", "path", "member", "status", "rows_read", "incomplete")
+        files_part = parsed_at.select("file_id", "root", "path", "member", "status", "rows_read", "incomplete")
         damaged_part = damaged.select("file_id", "root", "path", "member", F.lit(UNREADABLE).alias("status"),
                                       F.lit(0).cast("long").alias("rows_read"),
                                       F.lit(0).cast("long").alias("incomplete"))
@@ -170,9 +172,8 @@ def load_file_tree(files: DataFrame, store: SnapshotStore, roots: list[str] | No
                   .join(per_file, "file_id", "left")
                   .select("file_id",
                           F.concat_ws("/", F.regexp_replace("root", "/+$", ""), F.col("path")).alias("file"),
-                          "member", "status",
-                          *_report_counts()))
-        report = report.checkpoint(eager=True)
+                          "member", "status", *_report_counts()))
+        report = store.append_report(report)
 
         rows = typed.drop("bad_cells")
         if replace:
@@ -208,8 +209,10 @@ def merge_rows(rows: DataFrame, store: SnapshotStore, cells: list[str], order: s
     checkpoint_root(rows.sparkSession)
     prepared = drop_incomplete(rows.select(order, *[clean(c).alias(c) for c in cells]))
     winners = dedup_first(prepared, [order])
-    months = sorted(r.m for r in prepared.select(month_of("date").alias("m")).distinct().collect())
-    fresh = new_rows(winners, store.keys(months))
+    fresh = winners
+    if store.has_rows():
+        months = sorted(r.m for r in prepared.select(month_of("date").alias("m")).distinct().collect())
+        fresh = new_rows(winners, store.keys(months))
     store.ensure_columns(cells)
     typed = to_store_rows(coerce_types(fresh, cells, bad_cells=None), store.columns)
     typed = typed.checkpoint(eager=True)

@@ -12,6 +12,8 @@ it as NULL. Writing hundreds of always-NULL columns would cost time on every row
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,6 +97,25 @@ class SnapshotStore:
         self.spark.catalog.refreshTable(self.table)
         return self.spark.table(self.table)
 
+    def has_rows(self) -> bool:
+        """Whether any month partition exists (catalog metadata only, no data read)."""
+        return len(self.spark.sql(f"SHOW PARTITIONS {self.table}").take(1)) > 0
+
+    def append_report(self, report: DataFrame) -> DataFrame:
+        """Append one load's report to the table `load_report` beside the store.
+
+        Returns this load's rows, read back from what was written.
+        """
+        load_id = uuid.uuid4().hex
+        tagged = report.withColumn("load_id", F.lit(load_id))
+        name = f"{self.database}.load_report"
+        if self.spark.catalog.tableExists(name):
+            tagged.write.insertInto(name)
+        else:
+            tagged.write.option("path", f"{self.location}/load_report").saveAsTable(name)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name).where(F.col("load_id") == load_id).drop("load_id")
+
     def keys(self, months: list[str] | None = None) -> DataFrame:
         """Stored keys, read only from the given month partitions when months are known."""
         df = self.read()

@@ -3,8 +3,8 @@
 Each root is watched by Spark's binary file source; the stream's checkpoint records
 which files were processed, so a restart neither reloads nor skips a file. Every
 micro-batch is loaded by the same rules as a batch load (first row per key,
-whole-file rejection, only new keys appended), and its load report is appended to a
-report table. A file's keys never replace keys stored from an earlier batch, so
+whole-file rejection, only new keys appended), and its load report is appended to
+the store's load_report table. A file's keys never replace keys stored from an earlier batch, so
 files load in arrival order.
 """
 
@@ -30,7 +30,7 @@ BINARY_FILE_SCHEMA = T.StructType([
 
 
 def stream_file_tree(spark: SparkSession, roots: list[str], store: SnapshotStore, checkpoint: str,
-                     report_path: str, available_now: bool = True) -> StreamingQuery:
+                     available_now: bool = True) -> StreamingQuery:
     """Load CSV files and ZIP archives landing under `roots` into `store`."""
     streams = []
     for i, root in enumerate(roots):
@@ -49,9 +49,7 @@ def stream_file_tree(spark: SparkSession, roots: list[str], store: SnapshotStore
         tree = trees[0]
         for t in trees[1:]:
             tree = tree.unionByName(t)
-        result = load_file_tree(tree, store, roots, arrival_first=True)
-        (result.report.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(report_path))
+        load_file_tree(tree, store, roots, arrival_first=True)
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
