@@ -17,6 +17,9 @@ _EDGE_WHITE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 # Decimal text: sign, digits, optional fraction, optional exponent (ASCII digits only).
 _DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# Plain integer text, converted directly (range-checked by try_cast).
+_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+
 # A zero-padded yyyy-MM-dd date text.
 _ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -41,7 +44,9 @@ def whole_number(c, dtype: T.DataType = T.LongType()) -> Column:
     v = _col(c)
     as_decimal = v.try_cast(T.DecimalType(38, 19))
     whole = F.when(as_decimal % 1 == 0, as_decimal)
-    return F.when(v.rlike(_DECIMAL_TEXT), whole.try_cast(dtype)).otherwise(F.lit(None).cast(dtype))
+    return (F.when(v.rlike(_INTEGER_TEXT), v.try_cast(dtype))
+            .when(v.rlike(_DECIMAL_TEXT), whole.try_cast(dtype))
+            .otherwise(F.lit(None).cast(dtype)))
 
 
 def whole_number_is_bad(c, dtype: T.DataType = T.LongType()) -> Column:

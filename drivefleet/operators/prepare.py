@@ -64,21 +64,21 @@ def new_rows(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
 
 
 def coerce_types(df: DataFrame, cells: list[str], bad_cells: str | None = "bad_cells") -> DataFrame:
-    """Convert the integer columns among `cells` to their store types, in one select.
+    """Convert the integer columns among `cells` to their store types.
 
     An unconvertible non-NULL cell becomes NULL and the row stays; `bad_cells` counts
-    such cells per row.
+    such cells per row. Each cell is converted once; the count then compares the
+    converted value with the text, so the conversion is not repeated.
     """
     ints = [c for c in cells if not isinstance(STORE_TYPES[c], T.StringType)]
-    cols = []
-    for c in df.columns:
-        cols.append(whole_number(c, STORE_TYPES[c]).alias(c) if c in ints else F.col(c))
+    converted = df.select(*df.columns, *[whole_number(c, STORE_TYPES[c]).alias(f"_int_{c}") for c in ints])
+    out = [F.col(f"_int_{c}").alias(c) if c in ints else F.col(c) for c in df.columns]
     if bad_cells:
         bad = F.lit(0)
         for c in ints:
-            bad = bad + whole_number_is_bad(c, STORE_TYPES[c]).cast("int")
-        cols.append(bad.cast("int").alias(bad_cells))
-    return df.select(*cols)
+            bad = bad + (F.col(c).isNotNull() & F.col(f"_int_{c}").isNull()).cast("int")
+        out.append(bad.cast("int").alias(bad_cells))
+    return converted.select(*out)
 
 
 def to_store_rows(df: DataFrame, store_columns: list[str]) -> DataFrame:

@@ -32,8 +32,18 @@ def stored(spark, tables_dir):
     return table(spark, tables_dir, "stored_stats")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give text-heavy input at least one partition per core.
+
+    A small table may be a single Parquet split, which would leave all per-cell text
+    work to one task; a large table already has many splits and is left alone.
+    """
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)
+
+
 def snapshot_rows(spark, tables_dir):
-    return table(spark, tables_dir, "snapshot_rows")
+    return spread(table(spark, tables_dir, "snapshot_rows"))
 
 
 def snapshot_files(spark, tables_dir):

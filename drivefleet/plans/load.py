@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from drivefleet.functions.cells import clean, month_of
 from drivefleet.functions.csv_text import RECORD_PATTERN, csv_fields, normalize_header_name
 from drivefleet.operators.prepare import coerce_types, dedup_first, drop_incomplete, new_rows, to_store_rows
-from drivefleet.plans.session import checkpoint_root
+from drivefleet.plans.session import checkpoint_root, materialize
 from drivefleet.plans.store import SnapshotStore
 from drivefleet.schema import KEY, MONTH, REQUIRED, STORE_COLUMNS
 from drivefleet.sources.file_tree import choose_files
@@ -160,7 +160,7 @@ def load_file_tree(files: DataFrame, store: SnapshotStore, roots: list[str] | No
             winners = new_rows(winners, store.keys(months))
         typed = coerce_types(winners.drop("load_order", "line_no"), columns)
         typed = typed.select("file_id", "bad_cells", *columns, month_of("date").alias(MONTH))
-        typed = typed.checkpoint(eager=True)
+        typed = materialize(typed, "new-rows")
 
         per_file = typed.groupBy("file_id").agg(F.count(F.lit(1)).alias("inserted"),
                                                 F.sum("bad_cells").cast("long").alias("bad_cells"))
@@ -215,6 +215,6 @@ def merge_rows(rows: DataFrame, store: SnapshotStore, cells: list[str], order: s
         fresh = new_rows(winners, store.keys(months))
     store.ensure_columns(cells)
     typed = to_store_rows(coerce_types(fresh, cells, bad_cells=None), store.columns)
-    typed = typed.checkpoint(eager=True)
+    typed = materialize(typed, "new-rows")
     store.append(typed)
     return typed

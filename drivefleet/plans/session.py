@@ -69,3 +69,16 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def materialize(df, label: str):
+    """Write `df` as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage like checkpoint(), so later steps (an append and a report
+    from the same rows) see exactly one computation of the data, but it writes
+    columnar files instead of serialised rows and survives the loss of executors.
+    """
+    spark = df.sparkSession
+    path = work_location(spark, label) + "/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

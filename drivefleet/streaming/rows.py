@@ -19,6 +19,7 @@ from drivefleet.functions.cells import clean, is_iso_date, month_of, whole_numbe
 from drivefleet.operators.prepare import dedup_first, drop_incomplete, new_rows
 from drivefleet.plans.load import merge_rows
 from drivefleet.plans.store import SnapshotStore
+from drivefleet.plans.session import materialize
 from drivefleet.schema import KEY, MONTH
 
 
@@ -59,7 +60,7 @@ def first_line_stream(stream: DataFrame, first_lines: str, checkpoint: str, orde
         stored = _read_if_present(spark, first_lines)
         if stored is not None:
             winners = new_rows(winners, stored.where(F.col(MONTH).isin(months)))
-        winners = winners.withColumn(MONTH, month_of("date")).checkpoint(eager=True)
+        winners = materialize(winners.withColumn(MONTH, month_of("date")), "first-lines")
         winners.write.mode("append").partitionBy(MONTH).parquet(first_lines)
 
     return _start(stream, keep_first, checkpoint, available_now)
