@@ -19,7 +19,7 @@ from drivefleet.operators import fleet, lifetimes, prepare, quality, rates, reli
 from drivefleet.plans.load import align_lines, load_file_tree, merge_rows, repartition_files
 from drivefleet.plans.session import checkpoint_root, unique_name, work_location
 from drivefleet.plans.store import SnapshotStore, write_clustered as write_clustered_files
-from drivefleet.schema import FLEET_COLUMNS, FLEET_INTEGER_COLUMNS, FLEET_SMART, KEY, MONTH
+from drivefleet.schema import FLEET_COLUMNS, FLEET_INTEGER_COLUMNS, FLEET_SMART, KEY, MONTH, REQUIRED
 from drivefleet.sources.file_tree import choose_files, discover_files as discover
 from drivefleet.sources.scan import LOADED, parse_files, scan_fields
 
@@ -254,13 +254,18 @@ def _first_lines(spark, tables_dir):
     return prepare.prepare_rows(rows, FLEET_COLUMNS, ["row_id"])
 
 
+def _first_keys(spark, tables_dir):
+    """The winning row_id per key; only the required cells are read."""
+    rows = snapshot_rows(spark, tables_dir).select("row_id", *REQUIRED)
+    return prepare.prepare_rows(rows, REQUIRED, ["row_id"]).select("row_id", *KEY)
+
+
 def dedup_first(spark, tables_dir):
-    return _first_lines(spark, tables_dir).select("row_id", *KEY)
+    return _first_keys(spark, tables_dir)
 
 
 def new_rows(spark, tables_dir):
-    batch = _first_lines(spark, tables_dir)
-    return prepare.new_rows(batch, stored(spark, tables_dir)).select("row_id", *KEY)
+    return prepare.new_rows(_first_keys(spark, tables_dir), stored(spark, tables_dir)).select("row_id", *KEY)
 
 
 # -- files ------------------------------------------------------------------------
