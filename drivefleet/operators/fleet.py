@@ -142,8 +142,8 @@ def smart_attribute_stats(df: DataFrame, attributes: list[str]) -> DataFrame:
     """Per (model, attribute): rows, non-NULL values, min, max and exact mean.
 
     The attributes are unpivoted with `stack` so one aggregation covers all. The mean
-    is computed from an exact DECIMAL sum as quotient plus remainder / count, so
-    neither overflow nor decimal rounding limits its precision.
+    comes from an exact DECIMAL sum as whole quotient plus remainder / count, the
+    fraction kept to 18 places, and is rounded to DOUBLE once at the end.
     """
     pairs = ", ".join(f"'{a}', {a}" for a in attributes)
     long = df.selectExpr("model", f"stack({len(attributes)}, {pairs}) AS (attribute, value)")
@@ -152,9 +152,10 @@ def smart_attribute_stats(df: DataFrame, attributes: list[str]) -> DataFrame:
         F.min("value").alias("min_value"), F.max("value").alias("max_value"),
         F.sum(F.col("value").cast(DEC)).alias("_sum"))
     n = F.col("non_null").cast(DEC)
-    quotient = F.floor(F.col("_sum") / n)
-    remainder = F.col("_sum") - quotient * n
-    mean = quotient.cast("double") + remainder.cast("double") / F.col("non_null").cast("double")
+    quotient = F.floor(F.col("_sum") / n).cast("decimal(19,0)")
+    remainder = (F.col("_sum") - quotient * n).cast("decimal(20,0)")
+    fraction = (remainder / F.col("non_null").cast("decimal(20,0)")).cast("decimal(19,18)")
+    mean = (quotient + fraction).cast("double")
     return agg.select("model", "attribute", "rows", "non_null", "min_value", "max_value",
                       F.when(F.col("non_null") > 0, mean).alias("mean_value"))
 
@@ -211,3 +212,14 @@ SELECT model, count(*) AS failures, quantile_disc(smart_9_raw, 0.5) AS median_ho
        min(smart_9_raw) AS min_hours, max(smart_9_raw) AS max_hours
 FROM stored_stats WHERE failure = 1 AND smart_9_raw IS NOT NULL GROUP BY model
 """
+
+SMART_ATTRIBUTE_STATS_SQL = """
+WITH long AS (
+  SELECT model, attribute, value FROM stored_stats
+  UNPIVOT INCLUDE NULLS (value FOR attribute IN (smart_1_raw, smart_1_normalized, smart_5_raw, smart_5_normalized,
+      smart_9_raw, smart_12_raw, smart_187_raw, smart_188_raw, smart_193_raw, smart_194_raw, smart_197_raw,
+      smart_198_raw, smart_199_raw, smart_241_raw, smart_242_raw)))
+SELECT model, attribute, count(*) AS rows, count(value) AS non_null, min(value) AS min_value,
+       max(value) AS max_value, CAST(sum(CAST(value AS HUGEINT)) AS DOUBLE) / count(value) AS mean_value
+FROM long GROUP BY model, attribute
+"""

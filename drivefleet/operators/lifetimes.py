@@ -199,3 +199,43 @@ SELECT model, serial_number, max(date) AS last_date,
 FROM v GROUP BY model, serial_number
 HAVING coalesce(bool_or(failure = 1), false) = false AND max(date) < (SELECT L FROM l)
 """
+
+DRIVE_MOVES_SQL = f"""
+WITH r AS (SELECT DISTINCT model, serial_number, date,
+                  datacenter || '/' || vault_id || '/' || pod_id || '/' || pod_slot_num AS loc
+           FROM stored_stats WHERE {_ISO} AND datacenter IS NOT NULL AND vault_id IS NOT NULL
+             AND pod_id IS NOT NULL AND pod_slot_num IS NOT NULL),
+l AS (SELECT *, lag(loc) OVER (PARTITION BY model, serial_number ORDER BY date, loc) AS from_location FROM r)
+SELECT model, serial_number, date, from_location, loc AS to_location FROM l
+WHERE from_location IS NOT NULL AND from_location <> loc
+"""
+
+SMART_BEFORE_FAILURE_SQL = f"""
+WITH v AS (SELECT *, CAST(strptime(date, '%Y-%m-%d') AS DATE) AS d FROM stored_stats WHERE {_ISO}),
+f AS (SELECT DISTINCT model, serial_number, date AS failure_date, d, smart_5_raw, smart_187_raw, smart_197_raw,
+             smart_198_raw FROM v WHERE failure = 1),
+p AS (SELECT f.model, f.serial_number, f.failure_date, max(v.d) AS pd
+      FROM f LEFT JOIN v ON v.model = f.model AND v.serial_number = f.serial_number AND v.d <= f.d - INTERVAL 7 DAY
+      GROUP BY 1, 2, 3)
+SELECT DISTINCT f.model, f.serial_number, f.failure_date, strftime(p.pd, '%Y-%m-%d') AS prior_date,
+       f.smart_5_raw AS smart_5_at_failure, f.smart_187_raw AS smart_187_at_failure,
+       f.smart_197_raw AS smart_197_at_failure, f.smart_198_raw AS smart_198_at_failure,
+       v.smart_5_raw AS smart_5_prior, v.smart_187_raw AS smart_187_prior, v.smart_197_raw AS smart_197_prior,
+       v.smart_198_raw AS smart_198_prior
+FROM f JOIN p USING (model, serial_number, failure_date)
+LEFT JOIN v ON v.model = f.model AND v.serial_number = f.serial_number AND v.d = p.pd
+"""
+
+SMART_WARNING_DRIVES_SQL = f"""
+WITH v AS (SELECT *, CAST(coalesce(smart_5_raw, 0) AS DECIMAL(38,0)) + coalesce(smart_187_raw, 0)
+                  + coalesce(smart_197_raw, 0) + coalesce(smart_198_raw, 0) AS error_sum
+           FROM stored_stats WHERE {_ISO}),
+l AS (SELECT max(date) AS L FROM v),
+today AS (SELECT DISTINCT model, serial_number, error_sum FROM v WHERE date = (SELECT L FROM l) AND failure = 0),
+prev AS (SELECT model, serial_number, arg_max(error_sum, date) AS previous_sum, max(date) AS previous_date
+         FROM v WHERE date < (SELECT L FROM l) GROUP BY 1, 2)
+SELECT t.model, t.serial_number, CAST(t.error_sum AS DECIMAL(38,0)) AS error_sum,
+       CAST(p.previous_sum AS DECIMAL(38,0)) AS previous_sum, p.previous_date
+FROM today t JOIN prev p USING (model, serial_number)
+WHERE t.error_sum > 0 AND t.error_sum > p.previous_sum
+"""

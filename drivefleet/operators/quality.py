@@ -169,6 +169,9 @@ def _clean_sql(col: str) -> str:
     return clean_sql(col)
 
 
+_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
 CONFLICTING_DUPLICATES_SQL = f"""
 WITH c AS ({_clean_rows_sql()})
 SELECT date, model, serial_number, count(*) AS lines,
@@ -203,3 +206,24 @@ UNION ALL SELECT 'failure_domain', count(*) FILTER (WHERE failure IS NULL OR fai
 UNION ALL SELECT 'date_format', count(*) FILTER (WHERE NOT coalesce({_ISO}, false)) FROM stored_stats
 UNION ALL SELECT 'capacity_nonpositive', count(*) FILTER (WHERE capacity_bytes <= 0) FROM stored_stats) c
 """
+
+MODEL_NAME_VARIANTS_SQL = f"""
+WITH t AS (SELECT model FROM stored_stats UNION ALL
+           SELECT {_clean_sql("model")} AS model FROM snapshot_rows),
+c AS (SELECT model, count(*) AS rows FROM t WHERE model IS NOT NULL GROUP BY model),
+f AS (SELECT lower(regexp_replace(model, '^{_WS}+|{_WS}+$', '', 'g')) AS folded, model, rows FROM c)
+SELECT folded, model, rows FROM f WHERE folded IN (SELECT folded FROM f GROUP BY folded HAVING count(*) >= 2)
+"""
+
+DATE_FORMAT_ISSUES_SQL = f"""
+WITH t AS (SELECT 'stored_stats' AS source, date FROM stored_stats UNION ALL
+           SELECT 'snapshot_rows', {_clean_sql("date")} FROM snapshot_rows),
+bad AS (SELECT source, date, count(*) AS rows FROM t WHERE date IS NOT NULL AND NOT {_ISO} GROUP BY 1, 2)
+SELECT source, date, rows,
+       strftime(coalesce(
+         CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}}')
+              THEN try_strptime(date, '%Y-%m-%d') END,
+         CASE WHEN regexp_full_match(date, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+              THEN try_strptime(date, '%m/%d/%Y') END), '%Y-%m-%d') AS iso_date
+FROM bad
+"""

@@ -44,6 +44,12 @@ CASES = {
     "drop_incomplete": (jobs.drop_incomplete, prepare.DROP_INCOMPLETE_SQL),
     "dedup_first": (jobs.dedup_first, prepare.DEDUP_FIRST_SQL),
     "new_rows": (jobs.new_rows, prepare.NEW_ROWS_SQL),
+    "smart_attribute_stats": (jobs.smart_attribute_stats, fleet.SMART_ATTRIBUTE_STATS_SQL),
+    "drive_moves": (jobs.drive_moves, lifetimes.DRIVE_MOVES_SQL),
+    "smart_before_failure": (jobs.smart_before_failure, lifetimes.SMART_BEFORE_FAILURE_SQL),
+    "smart_warning_drives": (jobs.smart_warning_drives, lifetimes.SMART_WARNING_DRIVES_SQL),
+    "model_name_variants": (jobs.model_name_variants, quality.MODEL_NAME_VARIANTS_SQL),
+    "date_format_issues": (jobs.date_format_issues, quality.DATE_FORMAT_ISSUES_SQL),
 }
 
 TABLES = ["stored_stats", "snapshot_rows", "snapshot_files", "events"]
