@@ -5,15 +5,14 @@ checks; explodes only files that load into lines; lines up each file's fields by
 header name; cleans the cells; drops incomplete lines; keeps the first line per key
 (one shuffle on the key); skips keys the store holds (reading only the months the
 batch touches); converts integers; and appends clustered by month and model. The
-new rows are checkpointed before the append, so the load report counts them from
-the same data that is written rather than seeing them as duplicates afterwards.
+new rows are written once as Parquet before the append, so the load report counts
+them from the same data that is stored rather than seeing them as duplicates.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,19 +38,19 @@ class LoadResult:
 
 
 def header_columns(files: DataFrame, known: list[str] | None = None) -> list[str]:
-    """Store columns named in any file's header, in store order.
+    """Store columns named in the header of any file whose header is all known names.
 
-    Only the first record of each text is tokenised, and the answer holds at most
-    one entry per store column, so it is a small, bounded result.
+    Only the first record of each text is tokenised (a cheap pass that does not parse
+    the data lines), and the answer holds at most one entry per store column.
     """
     known = known or STORE_COLUMNS
+    known_arr = F.array(*[F.lit(c) for c in known])
     first = F.regexp_extract(F.col("body"), r"\A[\r\n]*(" + RECORD_PATTERN + ")", 1)
-    names = (files.where(F.col("body").isNotNull())
-             .select(F.explode(csv_fields(first)).alias("n"))
-             .select(normalize_header_name("n").alias("n"))
-             .where(F.col("n").isin(known))
-             .distinct()
-             .collect())
+    heads = files.where(F.col("body").isNotNull()).select(
+        F.transform(csv_fields(first), normalize_header_name).alias("names"))
+    good = F.forall("names", lambda n: F.array_contains(known_arr, n)) & (
+        F.size(F.array_distinct("names")) == F.size("names"))
+    names = heads.where(good).select(F.explode("names").alias("n")).distinct().collect()
     found = {r.n for r in names}
     return [c for c in known if c in found]
 
@@ -99,14 +98,6 @@ def _incomplete_in_file(columns: list[str]) -> Column:
     return F.aggregate("lines", F.lit(0).cast("long"), lambda acc, line: acc + missing(line).cast("long"))
 
 
-def _batch_months(parsed: DataFrame) -> list[str]:
-    """Months the loaded lines fall in (a short list), to read only those partitions."""
-    at = F.col("_at_date")
-    months = (parsed.where(at > 0)
-              .select(F.explode(F.transform("lines", lambda line: month_of(clean(line[at - 1])))).alias("m")))
-    return sorted(r.m for r in months.distinct().collect())
-
-
 def repartition_files(files: DataFrame) -> DataFrame:
     """Spread file rows over the cluster when the input has fewer partitions than cores.
 
@@ -127,62 +118,60 @@ def load_file_tree(files: DataFrame, store: SnapshotStore, roots: list[str] | No
     With `replace`, the files' rows replace every stored row; otherwise only keys the
     store lacks are appended, so running the same load again adds nothing. The load
     report is appended to the table `load_report` beside the store.
+
+    Two passes read the file texts: a cheap one over header lines for the column
+    list, and the parse, whose output (aligned, cleaned lines plus one status row per
+    file) is written once as a staging table. Everything after reads that table.
     """
     spark = files.sparkSession
     checkpoint_root(spark)
     tree = choose_files(files, roots, arrival_first)
     chosen = tree.where("chosen").select("file_id", "root", "path", "member", "load_order", "body")
     damaged = tree.where("damaged_archive").select("file_id", "root", "path", "member")
+    columns = header_columns(chosen)
 
     parsed = parse_files(repartition_files(chosen), STORE_COLUMNS)
-    parsed = parsed.select("file_id", "root", "path", "member", "load_order", "status", "rows_read",
-                           "names", F.when(F.col("status") == LOADED, F.col("lines"))
+    parsed = parsed.select("file_id", "root", "path", "member", "load_order", "status", "rows_read", "names",
+                           F.when(F.col("status") == LOADED, F.col("lines"))
                            .otherwise(F.array().cast("array<array<string>>")).alias("lines"))
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # Store columns named by the headers of loadable files: at most one per column.
-        found = (parsed.where(F.col("status") == LOADED).select(F.explode("names").alias("n"))
-                 .distinct().collect())
-        columns = [c for c in STORE_COLUMNS if c in {r.n for r in found}]
-        parsed_at = with_positions(parsed, columns)
-        parsed_at = parsed_at.withColumn(
-            "incomplete", F.when(F.col("status") == LOADED, _incomplete_in_file(columns))
-            .otherwise(F.lit(0).cast("long")))
-
-        lines = parsed_at.where(F.col("status") == LOADED).select(
-            "file_id", "load_order", *[f"_at_{c}" for c in columns], F.posexplode("lines").alias("_pos", "fields"))
-        lines = lines.select("file_id", "load_order", (F.col("_pos") + 1).cast("long").alias("line_no"),
-                             *[clean(F.when(F.col(f"_at_{c}") > 0, F.col("fields")[F.col(f"_at_{c}") - 1])).alias(c)
-                               for c in columns])
-        winners = dedup_first(drop_incomplete(lines), ["load_order", "line_no", "file_id"])
-        if not replace and store.has_rows() and "date" in columns:
-            months = _batch_months(parsed_at.where(F.col("status") == LOADED))
-            winners = new_rows(winners, store.keys(months))
-        typed = coerce_types(winners.drop("load_order", "line_no"), columns)
-        typed = typed.select("file_id", "bad_cells", *columns, month_of("date").alias(MONTH))
-        typed = materialize(typed, "new-rows")
-
-        per_file = typed.groupBy("file_id").agg(F.count(F.lit(1)).alias("inserted"),
-                                                F.sum("bad_cells").cast("long").alias("bad_cells"))
-        files_part = parsed_at.select("file_id", "root", "path", "member", "status", "rows_read", "incomplete")
-        damaged_part = damaged.select("file_id", "root", "path", "member", F.lit(UNREADABLE).alias("status"),
-                                      F.lit(0).cast("long").alias("rows_read"),
-                                      F.lit(0).cast("long").alias("incomplete"))
-        report = (files_part.unionByName(damaged_part)
-                  .join(per_file, "file_id", "left")
-                  .select("file_id",
-                          F.concat_ws("/", F.regexp_replace("root", "/+$", ""), F.col("path")).alias("file"),
-                          "member", "status", *_report_counts()))
-        report = store.append_report(report)
-
-        rows = typed.drop("bad_cells")
-        if replace:
-            store.replace(rows.drop("file_id"))
-        else:
-            store.append(rows.drop("file_id"))
-        return LoadResult(rows=rows, report=report)
-    finally:
-        parsed.unpersist()
+    parsed = with_positions(parsed, columns)
+    parsed = parsed.withColumn("incomplete", F.when(F.col("status") == LOADED, _incomplete_in_file(columns))
+                               .otherwise(F.lit(0).cast("long")))
+    file_cols = ["file_id", "root", "path", "member", "load_order", "status", "rows_read", "incomplete"]
+    exploded = parsed.select(*file_cols, *[f"_at_{c}" for c in columns],
+                             F.posexplode_outer("lines").alias("_pos", "fields"))
+    staged = materialize(exploded.select(
+        *file_cols, (F.col("_pos") + 1).cast("long").alias("line_no"),
+        *[clean(F.when(F.col(f"_at_{c}") > 0, F.col("fields")[F.col(f"_at_{c}") - 1])).alias(c) for c in columns]),
+        "load-staging")
+
+    lines = staged.where(F.col("line_no").isNotNull()).select("file_id", "load_order", "line_no", *columns)
+    winners = dedup_first(drop_incomplete(lines), ["load_order", "line_no", "file_id"])
+    if not replace and "date" in columns and store.has_rows():
+        months = sorted(r.m for r in lines.select(month_of("date").alias("m")).distinct().collect())
+        winners = new_rows(winners, store.keys(months))
+    typed = coerce_types(winners.drop("load_order", "line_no"), columns)
+    typed = materialize(typed.select("file_id", "bad_cells", *columns, month_of("date").alias(MONTH)), "new-rows")
+
+    per_file = typed.groupBy("file_id").agg(F.count(F.lit(1)).alias("inserted"),
+                                            F.sum("bad_cells").cast("long").alias("bad_cells"))
+    files_part = staged.where(F.col("line_no").isNull() | (F.col("line_no") == 1)).select(
+        "file_id", "root", "path", "member", "status", "rows_read", "incomplete")
+    damaged_part = damaged.select("file_id", "root", "path", "member", F.lit(UNREADABLE).alias("status"),
+                                  F.lit(0).cast("long").alias("rows_read"),
+                                  F.lit(0).cast("long").alias("incomplete"))
+    report = (files_part.unionByName(damaged_part)
+              .join(per_file, "file_id", "left")
+              .select("file_id", F.concat_ws("/", F.regexp_replace("root", "/+$", ""), F.col("path")).alias("file"),
+                      "member", "status", *_report_counts()))
+    report = store.append_report(report)
+
+    rows = typed.drop("bad_cells")
+    if replace:
+        store.replace(rows.drop("file_id"))
+    else:
+        store.append(rows.drop("file_id"))
+    return LoadResult(rows=rows, report=report)
 
 
 def _report_counts() -> list[Column]:
