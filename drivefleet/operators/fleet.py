@@ -90,11 +90,12 @@ def drive_counts(df: DataFrame) -> DataFrame:
         F.count_if(_failed()).alias("failures"))
 
 
-def distinct_drives_approx(df: DataFrame, rsd: float = 0.005) -> DataFrame:
+def distinct_drives_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per model: exact drive days and a HyperLogLog++ estimate of distinct drives.
 
-    The sketch has a fixed size per model, so it costs the same however long the
-    history is; rsd=0.005 keeps the error well inside 2%.
+    The sketch has a fixed size per model (16K registers at rsd=0.01), so it costs the
+    same however long the history is and needs no shuffle of serial numbers. Its
+    standard error is about 0.8%; a smaller rsd quadruples the sketch per halving.
     """
     return df.groupBy("model").agg(F.count(F.lit(1)).alias("drive_days"),
                                    F.approx_count_distinct("serial_number", rsd).alias("drives"))
