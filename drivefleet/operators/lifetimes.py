@@ -121,11 +121,14 @@ def smart_before_failure(df: DataFrame, gap_days: int = 7) -> DataFrame:
 
     An as-of join without pairing rows: failures are shifted back by `gap_days` and
     merged into the drive's rows in date order, and a running `last` over the drive's
-    ordinary rows picks the latest one at or before the shifted date.
+    ordinary rows picks the latest one at or before the shifted date. Only failed
+    drives' rows are shuffled into the window.
     """
     counters = [c.replace("_raw", "") for c in ERROR_COUNTERS]
     rows = dated(df)
-    cand = rows.select(*DRIVE, F.col("day").alias("_k"), F.lit(0).alias("_tag"),
+    # Only drives that failed need their history; the rest never reach the window.
+    failed_drives = rows.where(_failed()).select(*DRIVE).distinct()
+    cand = rows.join(failed_drives, DRIVE, "left_semi").select(*DRIVE, F.col("day").alias("_k"), F.lit(0).alias("_tag"),
                        F.struct(F.col("date").alias("date"), *[F.col(c) for c in ERROR_COUNTERS]).alias("_prior"),
                        F.lit(None).cast("string").alias("failure_date"),
                        F.lit(None).cast(rows.select(F.struct(*[F.col(c) for c in ERROR_COUNTERS])).schema[0].dataType)

@@ -62,9 +62,12 @@ def train_risk_model(train: DataFrame, features: list[str]):
     return pipeline.fit(weighted)
 
 
-def failure_risk_scores(df: DataFrame, horizon_days: int = 30) -> DataFrame:
+def failure_risk_scores(df: DataFrame, horizon_days: int = 30, train_days: int | None = None) -> DataFrame:
     """Risk of failing within `horizon_days`, for every working drive on the latest day.
 
+    The model trains on every labelled day, or on the `train_days` days before the
+    last fully observed day when given, which bounds the work on a long history.
+
     Columns: model, serial_number, date, risk_score (probability from the model),
     sorted from the most to the least at risk.
     """
@@ -75,6 +78,8 @@ def failure_risk_scores(df: DataFrame, horizon_days: int = 30) -> DataFrame:
     last_day = feat.agg(F.max("day")).scalar()
     labelled = label_days(feat, horizon_days)
     train = labelled.where(F.col("day") <= last_day - horizon_days)
+    if train_days is not None:
+        train = train.where(F.col("day") > last_day - horizon_days - train_days)
     model = train_risk_model(train, features)
     today = feat.where((F.col("day") == last_day) & (F.col("failure") == 0)).dropDuplicates(DRIVE)
     scored = model.transform(today)
