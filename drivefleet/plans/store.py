@@ -64,8 +64,18 @@ class SnapshotStore:
         return self
 
     def open(self) -> "SnapshotStore":
-        """Register an existing store in this session: table, partitions and views."""
-        self.create()
+        """Register an existing store in this session: table, partitions and views.
+
+        The columns come from the Parquet footers of the stored files (merged), so
+        columns that loads added after the table was first created are kept.
+        """
+        from pyspark.errors import AnalysisException
+
+        try:
+            stored = self.spark.read.option("mergeSchema", "true").parquet(f"{self.location}/{TABLE}").columns
+        except AnalysisException:
+            stored = []
+        self.create([c for c in stored if c in STORE_TYPES])
         self.spark.sql(f"ALTER TABLE {self.table} RECOVER PARTITIONS")
         self.register_views()
         return self
