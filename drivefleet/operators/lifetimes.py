@@ -128,7 +128,10 @@ def smart_before_failure(df: DataFrame, gap_days: int = 7) -> DataFrame:
     rows = dated(df)
     # Only drives that failed need their history; the rest never reach the window.
     failed_drives = rows.where(_failed()).select(*DRIVE).distinct()
-    cand = rows.join(failed_drives, DRIVE, "left_semi").select(*DRIVE, F.col("day").alias("_k"), F.lit(0).alias("_tag"),
+    # One row per drive and day (copies of a key are identical), so repeated
+    # deliveries of one key cannot pile up in one window.
+    history = rows.join(failed_drives, DRIVE, "left_semi").dropDuplicates([*DRIVE, "day"])
+    cand = history.select(*DRIVE, F.col("day").alias("_k"), F.lit(0).alias("_tag"),
                        F.struct(F.col("date").alias("date"), *[F.col(c) for c in ERROR_COUNTERS]).alias("_prior"),
                        F.lit(None).cast("string").alias("failure_date"),
                        F.lit(None).cast(rows.select(F.struct(*[F.col(c) for c in ERROR_COUNTERS])).schema[0].dataType)

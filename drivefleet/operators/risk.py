@@ -9,7 +9,7 @@ every working drive on the latest day. Training and scoring are distributed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from drivefleet.functions.cells import is_iso_date
@@ -30,8 +30,10 @@ def risk_features(df: DataFrame) -> DataFrame:
         F.log1p(F.greatest(F.coalesce(F.col("smart_12_raw").cast("double"), F.lit(0.0)), F.lit(0.0)))
         .alias("f_power_cycles"),
     ]
-    first_fail = F.min(F.when(F.col("failure") == 1, F.col("day"))).over(Window.partitionBy(*DRIVE))
-    return rows.select(*DRIVE, "date", "day", "failure", *cols, first_fail.alias("fail_day"))
+    # First failure day per drive, joined back (an aggregation, not a window over
+    # each drive's rows, so a drive with many repeated rows does not fill one task).
+    fail_day = rows.where(F.col("failure") == 1).groupBy(*DRIVE).agg(F.min("day").alias("fail_day"))
+    return rows.select(*DRIVE, "date", "day", "failure", *cols).join(fail_day, DRIVE, "left")
 
 
 def feature_names(df: DataFrame) -> list[str]:
