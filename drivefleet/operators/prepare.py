@@ -120,7 +120,7 @@ WHERE date IS NOT NULL AND serial_number IS NOT NULL AND model IS NOT NULL
 """
 
 DEDUP_FIRST_SQL = f"""
-SELECT min(row_id) AS row_id, date, model, serial_number FROM ({DROP_INCOMPLETE_SQL}) c
+SELECT min(row_id) AS row_id, date, serial_number, model FROM ({DROP_INCOMPLETE_SQL}) c
 GROUP BY date, model, serial_number
 """
 

@@ -99,7 +99,7 @@ def late_arrivals(rows: DataFrame, max_lag_days: int = 2) -> DataFrame:
     valid = F.when(is_iso_date(d), d)
     agg = rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("lines"), F.min(valid).alias("first_date"), F.max(valid).alias("last_date"),
-        F.min("received_at").alias("received_at"))
+        F.min(F.col("received_at").cast("timestamp")).alias("received_at"))
     lag = F.datediff(F.to_date("received_at"), F.to_date("last_date")).cast("int")
     return agg.where(F.col("last_date").isNotNull()).select(
         "source_file", "lines", "first_date", "last_date", "received_at", lag.alias("lag_days")).where(

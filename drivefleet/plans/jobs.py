@@ -257,7 +257,7 @@ def _first_lines(spark, tables_dir):
 def _first_keys(spark, tables_dir):
     """The winning row_id per key; only the required cells are read."""
     rows = snapshot_rows(spark, tables_dir).select("row_id", *REQUIRED)
-    return prepare.prepare_rows(rows, REQUIRED, ["row_id"]).select("row_id", *KEY)
+    return prepare.prepare_rows(rows, REQUIRED, ["row_id"]).select("row_id", "date", "serial_number", "model")
 
 
 def dedup_first(spark, tables_dir):
@@ -265,7 +265,8 @@ def dedup_first(spark, tables_dir):
 
 
 def new_rows(spark, tables_dir):
-    return prepare.new_rows(_first_keys(spark, tables_dir), stored(spark, tables_dir)).select("row_id", *KEY)
+    fresh = prepare.new_rows(_first_keys(spark, tables_dir), stored(spark, tables_dir))
+    return fresh.select("row_id", "date", "serial_number", "model")
 
 
 # -- files ------------------------------------------------------------------------

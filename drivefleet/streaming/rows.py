@@ -78,8 +78,10 @@ def arrival_stream(stream: DataFrame, out: str, checkpoint: str, max_lag_days: i
     """Per micro-batch, lines and late lines per (hour of received_at, source_file)."""
     def summarise(batch: DataFrame, batch_id: int) -> None:
         d = clean("date")
-        late = is_iso_date(d) & (F.datediff(F.to_date("received_at"), F.to_date(d)) > max_lag_days)
-        hourly = batch.groupBy(F.window("received_at", "1 hour").start.alias("window_start"), "source_file").agg(
+        late = is_iso_date(d) & (F.datediff(F.to_date(F.col("received_at").cast("timestamp")), F.to_date(d))
+                                 > max_lag_days)
+        received = F.col("received_at").cast("timestamp")
+        hourly = batch.groupBy(F.window(received, "1 hour").start.alias("window_start"), "source_file").agg(
             F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"))
         (hourly.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(out))
