@@ -137,6 +137,26 @@ def failure_rate_window(df: DataFrame, days: int | None) -> DataFrame:
     return rolled.select("model", "date", *rate_columns(F.col("drive_days"), F.col("failures")))
 
 
+def quarterly_failure_rates(df: DataFrame) -> DataFrame:
+    """Per (quarter, model): drives on the quarter's last reported day, drive days,
+    failures and the annual failure rate, for models with a failure in the quarter.
+
+    This is the usual quarterly reliability table of a fleet. Rows whose date is not
+    a valid yyyy-MM-dd date are left out; quarters are written like '2024-Q1'.
+    """
+    rows = df.where(is_iso_date("date")).withColumn(
+        "quarter", F.concat(F.substring("date", 1, 4), F.lit("-Q"), F.quarter(F.to_date("date")).cast("string")))
+    counts = rows.groupBy("quarter", "model").agg(
+        F.count(F.lit(1)).alias("drive_days"), F.count_if(_failed()).alias("failures"),
+        F.max("date").alias("_last"))
+    last_day = rows.select("quarter", "model", "date", "serial_number").join(
+        counts.select("quarter", "model", F.col("_last").alias("date")), ["quarter", "model", "date"], "left_semi")
+    drives = last_day.groupBy("quarter", "model").agg(F.count_distinct("serial_number").alias("drives"))
+    return counts.where(F.col("failures") > 0).join(drives, ["quarter", "model"], "left").select(
+        "quarter", "model", F.coalesce("drives", F.lit(0)).alias("drives"),
+        *rate_columns(F.col("drive_days"), F.col("failures")))
+
+
 def rolling_failure_rate(df: DataFrame, days: int = 30) -> DataFrame:
     """Trailing `days`-day annual failure rate per model for each day it has rows."""
     return failure_rate_window(df, days)
@@ -240,6 +260,18 @@ SELECT model, date, CAST(drive_days AS BIGINT) AS drive_days, CAST(failures AS B
        (100.0::DOUBLE * failures) / (drive_days / 365.0::DOUBLE) AS annual_failure_rate FROM w
 """
 
+QUARTERLY_FAILURE_RATES_SQL = f"""
+WITH v AS (SELECT *, substr(date, 1, 4) || '-Q' || CAST(quarter(CAST(date AS DATE)) AS VARCHAR) AS quarter
+           FROM stored_stats WHERE {ISO_DATE_SQL}),
+c AS (SELECT quarter, model, count(*) AS drive_days, count(*) FILTER (WHERE failure = 1) AS failures,
+             max(date) AS last FROM v GROUP BY 1, 2),
+d AS (SELECT v.quarter, v.model, count(DISTINCT v.serial_number) AS drives
+      FROM v JOIN c ON v.quarter = c.quarter AND v.model = c.model AND v.date = c.last GROUP BY 1, 2)
+SELECT c.quarter, c.model, d.drives, c.drive_days, c.failures,
+       (100.0::DOUBLE * c.failures) / (c.drive_days / 365.0::DOUBLE) AS annual_failure_rate
+FROM c JOIN d USING (quarter, model) WHERE c.failures > 0
+"""
+
 SMART_FAILURE_LIFT_SQL = """
 WITH long AS (
   SELECT failure, a.attribute, a.value FROM stored_stats,

@@ -100,6 +100,10 @@ def afr_by_temperature(spark, tables_dir):
     return rates.afr_by_temperature(stored(spark, tables_dir))
 
 
+def quarterly_failure_rates(spark, tables_dir):
+    return rates.quarterly_failure_rates(stored(spark, tables_dir))
+
+
 def rolling_failure_rate(spark, tables_dir):
     return rates.rolling_failure_rate(stored(spark, tables_dir), 30)
 

@@ -22,6 +22,7 @@ CASES = {
     "afr_by_power_on_years": (jobs.afr_by_power_on_years, rates.AFR_BY_POWER_ON_YEARS_SQL),
     "afr_by_temperature": (jobs.afr_by_temperature, rates.AFR_BY_TEMPERATURE_SQL),
     "rolling_failure_rate": (jobs.rolling_failure_rate, rates.ROLLING_FAILURE_RATE_SQL),
+    "quarterly_failure_rates": (jobs.quarterly_failure_rates, rates.QUARTERLY_FAILURE_RATES_SQL),
     "cumulative_failure_rate": (jobs.cumulative_failure_rate, rates.CUMULATIVE_FAILURE_RATE_SQL),
     "smart_failure_lift": (jobs.smart_failure_lift, rates.SMART_FAILURE_LIFT_SQL),
     "daily_failure_counts": (jobs.daily_failure_counts, fleet.DAILY_FAILURE_COUNTS_SQL),
