@@ -131,7 +131,7 @@ def header_layouts(chosen: DataFrame) -> DataFrame:
 
 def unknown_columns(chosen: DataFrame, known: list[str] | None = None) -> DataFrame:
     """Header names that are not store columns ('unknown') or occur twice ('repeated')."""
-    known_arr = F.array(*[F.lit(c) for c in (known or STORE_COLUMNS)])
+    known_arr = F.lit(list(known or STORE_COLUMNS))
     names = _headers(chosen).select("file_id", F.posexplode("names").alias("_p", "name"))
     per = names.groupBy("file_id", "name").agg(F.min("_p").alias("_first"), F.count(F.lit(1)).alias("_n"))
     reasons = F.filter(F.array(F.when(~F.array_contains(known_arr, F.col("name")), F.lit("unknown")),

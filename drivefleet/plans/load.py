@@ -44,7 +44,7 @@ def header_columns(files: DataFrame, known: list[str] | None = None) -> list[str
     the data lines), and the answer holds at most one entry per store column.
     """
     known = known or STORE_COLUMNS
-    known_arr = F.array(*[F.lit(c) for c in known])
+    known_arr = F.lit(list(known))
     first = F.regexp_extract(F.col("body"), r"\A[\r\n]*(" + RECORD_PATTERN + ")", 1)
     heads = files.where(F.col("body").isNotNull()).select(
         F.transform(csv_fields(first), normalize_header_name).alias("names"))

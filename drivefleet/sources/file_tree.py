@@ -45,7 +45,7 @@ def default_root_rank(root: Column) -> Column:
 def _root_rank(roots: list[str] | None) -> Column:
     if roots is None:
         return default_root_rank(F.col("root"))
-    return F.array_position(F.array(*[F.lit(r) for r in roots]), F.col("root"))
+    return F.array_position(F.lit(list(roots)), F.col("root"))
 
 
 def load_order(root_rank: Column, path: Column, member_index: Column, arrived_at: Column | None = None) -> Column:
@@ -53,13 +53,15 @@ def load_order(root_rank: Column, path: Column, member_index: Column, arrived_at
 
     Paths compare segment by segment, bytewise, so 'a/x.csv' precedes 'a.csv' as in a
     directory walk; entries of one archive follow their order in the archive. With
-    `arrived_at`, files are loaded in arrival order first.
+    `arrived_at`, files are loaded in arrival order first. The separator is replaced
+    by U+0000, which sorts below every other character, so comparing the resulting
+    text equals comparing the segments one by one.
     """
     return F.struct(
         (arrived_at if arrived_at is not None else F.lit(None).cast("timestamp")).alias("arrived_at"),
         root_rank.alias("root_rank"),
         F.col("root").alias("root"),
-        F.split(path, "/").alias("segments"),
+        F.replace(path, F.lit("/"), F.lit("\u0000")).alias("walk_key"),
         F.coalesce(member_index, F.lit(-1)).alias("member_index"),
     )
 
@@ -94,14 +96,21 @@ def choose_files(files: DataFrame, roots: list[str] | None = None, arrival_first
 def dense_rank_by(df: DataFrame, order: Column, name: str) -> DataFrame:
     """Number the rows 1..n by `order` with a distributed sort (no single-task window).
 
-    The sort range-partitions the rows; each partition's count gives its offset, so
-    every row gets its global position without moving all rows to one task.
+    The rows are range-partitioned and sorted; each row's position within its
+    partition comes from monotonically_increasing_id, and each partition's offset
+    from a per-partition count, one row per partition, which is all that is joined
+    back. The sorted frame is written once so both uses see the same partitioning.
     """
-    spark = df.sparkSession
-    ordered = df.orderBy(order)
-    schema = T.StructType(ordered.schema.fields + [T.StructField(name, T.LongType(), False)])
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (*pair[0], pair[1] + 1))
-    return spark.createDataFrame(indexed, schema)
+    from drivefleet.plans.session import materialize
+
+    ordered = df.repartitionByRange(order).sortWithinPartitions(order)
+    tagged = materialize(ordered.select("*", F.spark_partition_id().alias("_part"),
+                                        F.monotonically_increasing_id().alias("_mid")), "ranked")
+    local = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
+    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
+    ranked = tagged.join(F.broadcast(offsets), "_part").withColumn(name, F.col("_offset") + local + 1)
+    return ranked.drop("_part", "_mid", "_offset")
 
 
 def discover_files(files: DataFrame, roots: list[str] | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ def parse_files(files: DataFrame, known_columns: list[str] | None = None) -> Dat
     'malformed' (a line whose field count differs from the header's), 'no_rows'
     (no data line, or no line at all) or 'loaded'.
     """
-    known = F.array(*[F.lit(c) for c in (known_columns or STORE_COLUMNS)])
+    known = F.lit(list(known_columns or STORE_COLUMNS))
     cols = files.columns
     parsed = evaluate_once(files, F.transform(csv_records("body"), csv_fields), "_records")
     n = F.size("_records")

@@ -49,3 +49,11 @@ def test_rates_from_files_use_loaded_store(spark, tables, expected):
     want = sorted((m, days[m], fails[m]) for m in fails)
     got = [(r.model, r.drive_days, r.failures) for r in jobs.rates_from_files(spark, tables).collect()]
     assert got == want
+
+
+def test_discover_files_order_and_rank(spark, tables):
+    files = [r.asDict() for r in spark.read.parquet(f"{tables}/snapshot_files.parquet").collect()]
+    picked = sorted((r for r in files if brute.chosen(r)), key=brute.order_key)
+    got = sorted(jobs.discover_files(spark, tables).collect(), key=lambda r: r.load_rank)
+    assert [r.load_rank for r in got] == list(range(1, len(picked) + 1))
+    assert [r.file_id for r in got] == [r["file_id"] for r in picked]
