@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from drivefleet.functions.cells import clean, month_of, whole_number, whole_number_is_bad
+from drivefleet.functions.cells import clean, month_of, whole_number
 from drivefleet.schema import KEY, MONTH, REQUIRED, STORE_TYPES
 
 

@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from drivefleet.functions.cells import month_of
 from drivefleet.operators import fleet, lifetimes, prepare, quality, rates, reliability
 from drivefleet.plans.load import align_lines, load_file_tree, merge_rows, repartition_files
-from drivefleet.plans.session import checkpoint_root, unique_name, work_location
+from drivefleet.plans.session import unique_name, work_location
 from drivefleet.plans.store import SnapshotStore, write_clustered as write_clustered_files
-from drivefleet.schema import FLEET_COLUMNS, FLEET_INTEGER_COLUMNS, FLEET_SMART, KEY, MONTH, REQUIRED
+from drivefleet.schema import FLEET_COLUMNS, FLEET_INTEGER_COLUMNS, FLEET_SMART, MONTH, REQUIRED
 from drivefleet.sources.file_tree import choose_files, discover_files as discover
 from drivefleet.sources.scan import LOADED, parse_files, scan_fields
 
@@ -320,12 +321,13 @@ def duplicate_deliveries(spark, tables_dir):
     return quality.duplicate_deliveries(_chosen(spark, tables_dir))
 
 
-def _new_store(spark, name):
+def new_store(spark, name):
+    """An empty store in a new database and folder."""
     return SnapshotStore(spark, unique_name(name), work_location(spark, name)).create()
 
 
 def _load(spark, tables_dir, name):
-    store = _new_store(spark, name)
+    store = new_store(spark, name)
     result = load_file_tree(snapshot_files(spark, tables_dir), store)
     store.register_views()
     return store, result
@@ -346,22 +348,21 @@ def rates_from_files(spark, tables_dir):
     return rates.failure_rates(store.read())
 
 
-def _seeded_store(spark, tables_dir, name):
+def seeded_store(spark, tables_dir, name):
     """A new store holding the rows of stored_stats."""
-    store = _new_store(spark, name)
+    store = new_store(spark, name)
     seed = stored(spark, tables_dir)
-    store.append(seed.select(*seed.columns, prepare_month(seed)))
+    store.append(with_month(seed))
     return store
 
 
-def prepare_month(df):
-    from drivefleet.functions.cells import month_of
-
-    return month_of("date").alias(MONTH)
+def with_month(df):
+    """Stored rows with their partition column."""
+    return df.select(*df.columns, month_of("date").alias(MONTH))
 
 
 def rebuild_load(spark, tables_dir):
-    store = _seeded_store(spark, tables_dir, "rebuild_load")
+    store = seeded_store(spark, tables_dir, "rebuild_load")
     store.register_views()
     store.drop_views()
     load_file_tree(snapshot_files(spark, tables_dir), store, replace=True)
@@ -370,14 +371,14 @@ def rebuild_load(spark, tables_dir):
 
 
 def merge_rows_into_store(spark, tables_dir):
-    store = _seeded_store(spark, tables_dir, "merge_rows")
+    store = seeded_store(spark, tables_dir, "merge_rows")
     rows = snapshot_rows(spark, tables_dir).select("row_id", *FLEET_COLUMNS)
     appended = merge_rows(rows, store, FLEET_COLUMNS)
     return appended.select(*STORE_VIEW_COLUMNS)
 
 
 def register_views(spark, tables_dir):
-    store = _seeded_store(spark, tables_dir, "register_views")
+    store = seeded_store(spark, tables_dir, "register_views")
     store.register_views()
     rows = snapshot_rows(spark, tables_dir).select("row_id", *FLEET_COLUMNS)
     merge_rows(rows, store, FLEET_COLUMNS)
@@ -387,13 +388,13 @@ def register_views(spark, tables_dir):
 def write_clustered(spark, tables_dir):
     path = work_location(spark, "write_clustered") + "/drive_stats"
     seed = stored(spark, tables_dir)
-    write_clustered_files(seed.select(*seed.columns, prepare_month(seed)), path)
+    write_clustered_files(with_month(seed), path)
     return spark.read.parquet(path).select(*STORE_VIEW_COLUMNS)
 
 
 def adhoc_sql(spark, tables_dir):
     """The store and its views queried in SQL: failure rate beside mean temperature."""
-    store = _seeded_store(spark, tables_dir, "adhoc_sql")
+    store = seeded_store(spark, tables_dir, "adhoc_sql")
     store.register_views()
     return spark.sql(
         f"SELECT r.model, r.drive_days, r.failures, r.annual_failure_rate, t.mean_temperature "

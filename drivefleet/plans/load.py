@@ -21,7 +21,7 @@ from drivefleet.functions.csv_text import RECORD_PATTERN, csv_fields, normalize_
 from drivefleet.operators.prepare import coerce_types, dedup_first, drop_incomplete, new_rows, to_store_rows
 from drivefleet.plans.session import checkpoint_root, materialize
 from drivefleet.plans.store import SnapshotStore
-from drivefleet.schema import KEY, MONTH, REQUIRED, STORE_COLUMNS
+from drivefleet.schema import MONTH, REQUIRED, STORE_COLUMNS
 from drivefleet.sources.file_tree import choose_files
 from drivefleet.sources.scan import LOADED, UNREADABLE, evaluate_once, parse_files
 

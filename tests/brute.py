@@ -8,7 +8,7 @@ import io
 import re
 from decimal import Decimal, InvalidOperation
 
-from drivefleet.schema import FLEET_COLUMNS, REQUIRED, STORE_COLUMNS, STORE_TYPES
+from drivefleet.schema import FLEET_COLUMNS, REQUIRED, STORE_TYPES
 
 # Characters with the Unicode White_Space property.
 WHITE_SPACE = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))

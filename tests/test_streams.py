@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from drivefleet.plans.load import load_file_tree, merge_rows
 from drivefleet.plans.session import unique_name
 from drivefleet.plans.store import SnapshotStore
-from drivefleet.schema import FLEET_COLUMNS
 from drivefleet.sources.file_tree import list_file_tree
 from drivefleet.streaming.files import stream_file_tree
 from drivefleet.streaming.rows import (arrival_stream, arrival_volume, first_line_counts, first_line_stream,
