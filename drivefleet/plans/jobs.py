@@ -39,8 +39,11 @@ def spread(df: DataFrame) -> DataFrame:
     A small table may be a single Parquet split, which would leave all per-cell text
     work to one task; a large table already has many splits and is left alone.
     """
-    want = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= want else df.repartition(want)
+    from drivefleet.plans.session import default_parallelism, partition_count
+
+    want = default_parallelism(df.sparkSession)
+    have = partition_count(df)
+    return df if have is None or have >= want else df.repartition(want)
 
 
 def snapshot_rows(spark, tables_dir):

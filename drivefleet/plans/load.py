@@ -104,9 +104,11 @@ def repartition_files(files: DataFrame) -> DataFrame:
     A small table of large file texts may arrive as one split; a large one already
     has many splits and is left as it is, so raw data is never shuffled needlessly.
     """
-    spark = files.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= want:
+    from drivefleet.plans.session import default_parallelism, partition_count
+
+    want = default_parallelism(files.sparkSession)
+    have = partition_count(files)
+    if have is None or have >= want:
         return files
     return files.repartition(want, "file_id")
 

@@ -28,6 +28,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """The cluster's default parallelism, or the shuffle partition count without a context."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def partition_count(df) -> int | None:
+    """How many partitions a DataFrame's plan has, or None where that is not visible."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
 def work_location(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the shared checkpoint folder for one job's output."""
     root = checkpoint_root(spark)
