@@ -161,7 +161,7 @@ def smart_attribute_stats(df: DataFrame, attributes: list[str]) -> DataFrame:
                       F.when(F.col("non_null") > 0, mean).alias("mean_value"))
 
 
-# Reference statements in DuckDB's dialect over a `stored_stats` table, for the tests.
+# The same results stated in DuckDB's SQL dialect over a `stored_stats` table, for the tests.
 _ISO = "(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL)"
 _POSITIVE_BYTES = ("CAST(coalesce(sum(CAST(capacity_bytes AS DECIMAL(38,0))) FILTER (WHERE capacity_bytes > 0), 0) "
                    "AS DECIMAL(38,0))")

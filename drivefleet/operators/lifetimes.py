@@ -168,7 +168,7 @@ def smart_warning_drives(df: DataFrame) -> DataFrame:
         *DRIVE, "error_sum", F.col("previous_sum").cast(DEC).alias("previous_sum"), "previous_date")
 
 
-# Reference statements in DuckDB's dialect over a `stored_stats` table, for the tests.
+# The same results stated in DuckDB's SQL dialect over a `stored_stats` table, for the tests.
 _ISO = "(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL)"
 
 DRIVE_LIFETIMES_SQL = f"""

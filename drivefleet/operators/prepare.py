@@ -95,7 +95,7 @@ def prepare_rows(df: DataFrame, cells: list[str], order: list[str]) -> DataFrame
     return dedup_first(drop_incomplete(clean_cells(df, cells)), order)
 
 
-# Reference statements in DuckDB's dialect over a `snapshot_rows` table (and
+# The same results stated in DuckDB's SQL dialect over a `snapshot_rows` table (and
 # `stored_stats` for new rows), for the tests. White space is the Unicode
 # White_Space property, spelled out for DuckDB's regular expressions.
 _WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"

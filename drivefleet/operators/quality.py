@@ -153,7 +153,7 @@ def duplicate_deliveries(chosen: DataFrame) -> DataFrame:
     return agg.where(F.col("copies") >= 2).select("first_file_id", "copies", "file_ids")
 
 
-# Reference statements in DuckDB's dialect, for the tests.
+# The same results stated in DuckDB's SQL dialect, for the tests.
 _ISO = "(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL)"
 
 

@@ -180,7 +180,7 @@ def smart_failure_lift(df: DataFrame, attributes: list[str] | None = None) -> Da
     return rates_by(long, "attribute", "nonzero", keep_zero=True)
 
 
-# Reference statements in DuckDB's dialect over a `stored_stats` table, used by the
+# The same results stated in DuckDB's SQL dialect over a `stored_stats` table, used by the
 # tests to check the DataFrame operators above.
 ISO_DATE_SQL = "(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL)"
 RATE_SQL = "(100.0::DOUBLE * count(*) FILTER (WHERE failure = 1)) / (count(*) / 365.0::DOUBLE)"

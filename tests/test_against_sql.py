@@ -1,4 +1,4 @@
-"""Each query with a reference statement gives the same rows as DuckDB over the same tables."""
+"""Each query with an SQL statement of its result gives the same rows as DuckDB over the same tables."""
 
 import math
 import os

@@ -17,6 +17,7 @@ def one_col(spark, values, name="v"):
 
 
 def test_clean_trims_unicode_white_space_only(spark):
+    # Made-up cells for the test: tab, U+3000, a trailing U+200B, blanks and NULL-like text.
     values = ["  a b ", "\tx ", "　y　", "z​", "   ", "", None, "NULL", " n/a "]
     got = [r[0] for r in one_col(spark, values).select(clean("v")).collect()]
     assert got == ["a b", "x", "y", "z​", None, None, None, "NULL", "n/a"]

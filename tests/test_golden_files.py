@@ -11,6 +11,8 @@ from drivefleet.plans.session import unique_name
 from drivefleet.plans.store import SnapshotStore
 from drivefleet.sources.file_tree import list_file_tree
 
+# Made-up snapshot files for the test: a narrow early layout, a wider reordered one
+# with loose numbers, a later day and a ragged file.
 EARLY = """date,serial_number,model,capacity_bytes,failure,smart_1_normalized,smart_1_raw
 2013-04-10,A1,ALPHA,4000,0,100,7
 2013-04-10,A2,ALPHA,4000,1,,

@@ -7,6 +7,7 @@ from drivefleet.plans.session import unique_name
 from drivefleet.plans.store import SnapshotStore, write_clustered
 
 SCHEMA = "date string, serial_number string, model string, capacity_bytes long, failure smallint, smart_9_raw long"
+# Made-up snapshots for the test, one with an unpadded date and a failure flag of 2.
 ROWS = [("2024-01-01", "A", "M", 1, 0, 5), ("2024-01-02", "A", "M", 1, 1, 6), ("2024-02-01", "B", "N", 1, 0, None),
         ("2024-1-5", "C", "N", 1, 2, 7)]
 
