@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from drivefleet.functions.cells import clean, month_of
-from drivefleet.functions.csv_text import RECORD_PATTERN, csv_fields, normalize_header_name
 from drivefleet.operators.prepare import coerce_types, dedup_first, drop_incomplete, new_rows, to_store_rows
 from drivefleet.plans.session import checkpoint_root, materialize
 from drivefleet.plans.store import SnapshotStore
@@ -37,24 +36,6 @@ class LoadResult:
     report: DataFrame
 
 
-def header_columns(files: DataFrame, known: list[str] | None = None) -> list[str]:
-    """Store columns named in the header of any file whose header is all known names.
-
-    Only the first record of each text is tokenised (a cheap pass that does not parse
-    the data lines), and the answer holds at most one entry per store column.
-    """
-    known = known or STORE_COLUMNS
-    known_arr = F.lit(list(known))
-    first = F.regexp_extract(F.col("body"), r"\A[\r\n]*(" + RECORD_PATTERN + ")", 1)
-    heads = files.where(F.col("body").isNotNull()).select(
-        F.transform(csv_fields(first), normalize_header_name).alias("names"))
-    good = F.forall("names", lambda n: F.array_contains(known_arr, n)) & (
-        F.size(F.array_distinct("names")) == F.size("names"))
-    names = heads.where(good).select(F.explode("names").alias("n")).distinct().collect()
-    found = {r.n for r in names}
-    return [c for c in known if c in found]
-
-
 def _position_columns(columns: list[str]) -> list[Column]:
     return [F.array_position(F.col("names"), F.lit(c)).cast("int").alias(f"_at_{c}") for c in columns]
 
@@ -83,14 +64,14 @@ def align_lines(parsed: DataFrame, columns: list[str], *keep: str) -> DataFrame:
 
 
 def _incomplete_in_file(columns: list[str]) -> Column:
-    """Per file row: its data lines lacking a required value after cleaning."""
-    present = [c for c in REQUIRED if c in columns]
-    if len(present) < len(REQUIRED):
-        return F.size("lines").cast("long")
+    """Per file row: its data lines lacking a required value after cleaning.
 
+    `columns` must include the required columns' `_at_` positions; a required column
+    missing from the header (position 0) makes every line incomplete.
+    """
     def missing(line):
         cond = F.lit(False)
-        for c in present:
+        for c in REQUIRED:
             at = F.col(f"_at_{c}")
             cond = cond | F.when(at > 0, clean(line[at - 1])).isNull()
         return cond
@@ -121,33 +102,40 @@ def load_file_tree(files: DataFrame, store: SnapshotStore, roots: list[str] | No
     store lacks are appended, so running the same load again adds nothing. The load
     report is appended to the table `load_report` beside the store.
 
-    Two passes read the file texts: a cheap one over header lines for the column
-    list, and the parse, whose output (aligned, cleaned lines plus one status row per
-    file) is written once as a staging table. Everything after reads that table.
+    The file texts are read once: the parse keeps each file in one row for the
+    whole-file checks, then writes a staging table with one row per data line (its
+    cells keyed by header name) and one status row per file. The column list, the
+    first row per key, the report and the append all read that table.
     """
     spark = files.sparkSession
     checkpoint_root(spark)
     tree = choose_files(files, roots, arrival_first)
     chosen = tree.where("chosen").select("file_id", "root", "path", "member", "load_order", "body")
     damaged = tree.where("damaged_archive").select("file_id", "root", "path", "member")
-    columns = header_columns(chosen)
 
+    loaded = F.col("status") == LOADED
     parsed = parse_files(repartition_files(chosen), STORE_COLUMNS)
     parsed = parsed.select("file_id", "root", "path", "member", "load_order", "status", "rows_read", "names",
-                           F.when(F.col("status") == LOADED, F.col("lines"))
-                           .otherwise(F.array().cast("array<array<string>>")).alias("lines"))
-    parsed = with_positions(parsed, columns)
-    parsed = parsed.withColumn("incomplete", F.when(F.col("status") == LOADED, _incomplete_in_file(columns))
+                           F.when(loaded, F.col("lines")).otherwise(F.array().cast("array<array<string>>"))
+                           .alias("lines"))
+    parsed = with_positions(parsed, REQUIRED)
+    parsed = parsed.withColumn("incomplete", F.when(loaded, _incomplete_in_file(REQUIRED))
                                .otherwise(F.lit(0).cast("long")))
     file_cols = ["file_id", "root", "path", "member", "load_order", "status", "rows_read", "incomplete"]
-    exploded = parsed.select(*file_cols, *[f"_at_{c}" for c in columns],
-                             F.posexplode_outer("lines").alias("_pos", "fields"))
+    exploded = parsed.select(*file_cols, "names", F.posexplode_outer("lines").alias("_pos", "fields"))
+    first_of_file = F.col("_pos").isNull() | (F.col("_pos") == 0)
     staged = materialize(exploded.select(
         *file_cols, (F.col("_pos") + 1).cast("long").alias("line_no"),
-        *[clean(F.when(F.col(f"_at_{c}") > 0, F.col("fields")[F.col(f"_at_{c}") - 1])).alias(c) for c in columns]),
+        F.when(first_of_file & loaded, F.col("names")).alias("names"),
+        F.when(F.col("fields").isNotNull(), F.map_from_arrays("names", "fields")).alias("cells")),
         "load-staging")
 
-    lines = staged.where(F.col("line_no").isNotNull()).select("file_id", "load_order", "line_no", *columns)
+    # Store columns named by loaded files' headers: at most one entry per column.
+    found = staged.where(F.col("names").isNotNull()).select(F.explode("names").alias("n")).distinct().collect()
+    columns = [c for c in STORE_COLUMNS if c in {r.n for r in found}]
+
+    lines = staged.where(F.col("line_no").isNotNull()).select(
+        "file_id", "load_order", "line_no", *[clean(F.col("cells")[c]).alias(c) for c in columns])
     winners = dedup_first(drop_incomplete(lines), ["load_order", "line_no", "file_id"])
     if not replace and "date" in columns and store.has_rows():
         months = sorted(r.m for r in lines.select(month_of("date").alias("m")).distinct().collect())
