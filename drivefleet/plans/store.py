@@ -13,6 +13,7 @@ it as NULL. Writing hundreds of always-NULL columns would cost time on every row
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,10 +152,39 @@ class SnapshotStore:
         """Append typed rows (with `month`), clustered for reads by month, model, failure."""
         clustered_rows(self._aligned(rows)).write.insertInto(self.table)
 
+    def compact(self, months: list[str]) -> None:
+        """Rewrite the given month partitions as few, clustered files.
+
+        Streaming appends leave small files per micro-batch; this rewrites only the
+        listed months (dynamic partition overwrite), with the same rows. The rows are
+        first copied under the checkpoint folder, since a table cannot be overwritten
+        while it is being read.
+        """
+        from drivefleet.plans.session import materialize
+
+        if not months:
+            return
+        rows = materialize(self.read().where(F.col(MONTH).isin(months)), "compact")
+        with _overwrite_mode(self.spark, "dynamic"):
+            clustered_rows(self._aligned(rows)).write.insertInto(self.table, overwrite=True)
+        self.spark.catalog.refreshTable(self.table)
+
     def replace(self, rows: DataFrame) -> None:
         """Replace every stored row by `rows` in one overwrite of all partitions."""
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-        clustered_rows(self._aligned(rows)).write.insertInto(self.table, overwrite=True)
+        with _overwrite_mode(self.spark, "static"):
+            clustered_rows(self._aligned(rows)).write.insertInto(self.table, overwrite=True)
+
+
+@contextmanager
+def _overwrite_mode(spark: SparkSession, mode: str):
+    """Run a partition overwrite in `mode`, restoring the session's setting after."""
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key, "static")
+    spark.conf.set(key, mode)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
 
 
 def clustered_rows(rows: DataFrame) -> DataFrame:

@@ -37,6 +37,17 @@ def test_views_follow_appends_and_survive_reregistration(spark, scratch):
     assert "smart_9_raw" in reopened.columns
 
 
+def test_compact_keeps_rows_and_other_months(spark, scratch):
+    store = SnapshotStore(spark, unique_name("compact"), os.path.join(scratch, "c")).create()
+    for r in ROWS:
+        store.append(rows(spark, [r]))
+    before = sorted(map(tuple, store.read().collect()))
+    files_before = len(store.read().inputFiles())
+    store.compact(["2024-01"])
+    assert sorted(map(tuple, store.read().collect())) == before
+    assert len(store.read().inputFiles()) < files_before
+
+
 def test_month_filter_reads_one_partition(spark, scratch):
     path = os.path.join(scratch, "clustered")
     write_clustered(rows(spark), path)
