@@ -181,13 +181,18 @@ def list_file_tree(spark: SparkSession, roots: list[str]) -> DataFrame:
     """
     import os
 
+    from pyspark.errors import AnalysisException
+
     parts = []
     for root in roots:
         base = root.rstrip("/")
         if "://" not in base and not os.path.exists(base):
             continue
-        binary = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                  .option("pathGlobFilter", CSV_OR_ZIP).load(base))
+        try:
+            binary = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+                      .option("pathGlobFilter", CSV_OR_ZIP).load(base))
+        except AnalysisException:
+            continue
         parts.append(file_tree_from_binary(binary, root))
     if not parts:
         return spark.createDataFrame([], FILE_TREE_SCHEMA)
