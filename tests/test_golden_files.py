@@ -128,3 +128,10 @@ def test_first_root_wins_and_walk_order_puts_subfolder_first(spark, scratch):
     store2 = SnapshotStore(spark, unique_name("golden"), os.path.join(scratch, "store2")).create()
     load_file_tree(list_file_tree(spark, [a]), store2, [a])
     assert [r.capacity_bytes for r in store2.read().collect()] == [1]
+
+
+def test_missing_root_is_skipped(spark, scratch, tree):
+    missing = os.path.join(scratch, "no-such-root")
+    store = new_store(spark, scratch)
+    load_file_tree(list_file_tree(spark, [missing, tree]), store, [missing, tree])
+    assert store.read().count() == 9
