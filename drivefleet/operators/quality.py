@@ -19,10 +19,11 @@ def conflicting_duplicates(rows: DataFrame, cells: list[str], order: str = "row_
     """Keys on two or more complete lines whose other cells differ (NULLs equal)."""
     others = [c for c in cells if c not in KEY]
     lines = drop_incomplete(clean_cells(rows.select(order, *cells), cells))
-    agg = lines.groupBy(*KEY).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct(F.struct(*others)).alias("variants"),
-        F.min(order).alias("first_row_id"))
+    # Lines per distinct variant first (grouping treats NULLs as equal), then per key;
+    # both steps aggregate partially before their shuffle.
+    per_variant = lines.groupBy(*KEY, *others).agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_first"))
+    agg = per_variant.groupBy(*KEY).agg(
+        F.sum("_n").alias("lines"), F.count(F.lit(1)).alias("variants"), F.min("_first").alias("first_row_id"))
     return agg.where(F.col("variants") >= 2).select("date", "model", "serial_number", "lines", "variants",
                                                     "first_row_id")
 
