@@ -167,9 +167,10 @@ def fit_word_scores(labelled: DataFrame, costs: np.ndarray, max_docs: int = TRAI
     sample = [labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id", "toxic").limit(max_docs) for label in (0, 1)]
     chosen = sample[0].union(sample[1]).select(F.col("doc_id").alias("chosen_id")).distinct()
     texts = labelled.join(chosen, F.col("doc_id") == F.col("chosen_id")).select("text", "toxic")
-    # copies of a text share the long word with the least hash; one of them is enough
-    long_words = F.filter(F.split(F.lower("text"), r"\s+"), lambda w: F.length(w) > 7)
-    texts = texts.withColumn("copy_of", F.coalesce(F.array_min(F.transform(long_words, lambda w: F.xxhash64(w))), F.xxhash64("text")))
+    # copies of a text share the three long words with the least hashes; one copy is enough
+    long_words = F.array_distinct(F.filter(F.split(F.lower("text"), r"\s+"), lambda w: F.length(w) > 7))
+    rarest = F.slice(F.array_sort(F.transform(long_words, lambda w: F.xxhash64(w))), 1, 3)
+    texts = texts.withColumn("copy_of", F.when(F.size(rarest) == 3, F.xxhash64(rarest)).otherwise(F.xxhash64("text")))
     texts = materialize(texts.dropDuplicates(["copy_of", "toxic"]).drop("copy_of"), "toxicity-training")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
