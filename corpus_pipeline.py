@@ -16,9 +16,8 @@ from drivefleet.plans.session import materialize, ship_package
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half."""
-    ship_package(spark)
-    labelled = jobs.labelled_texts(docs, jobs.read_table(spark, tables_dir, "labels"))
-    return toxicity.score_toxicity(docs, labelled).where("NOT is_toxic").select(*docs.columns)
+    labels = jobs.training_labels(jobs.read_table(spark, tables_dir, "labels"))
+    return toxicity.score_toxicity(docs, labels).where("NOT is_toxic").select(*docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -71,14 +71,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity score of every document, learned outside the held-out fold."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
-    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), labelled_texts(docs, labels))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), training_labels(labels))
     held_out = F.coalesce(fold(5) == 0, F.lit(False))
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), F.col("is_toxic").cast("int").alias("predicted"))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts to learn toxicity from; every fifth document is held out."""
-    return labels.where((fold(5) != 0) & F.col("toxic").isNotNull()).select("doc_id", "toxic").join(docs.select("doc_id", "text"), "doc_id")
+def training_labels(labels: DataFrame) -> DataFrame:
+    """Labels to learn toxicity from; every fifth document is held out."""
+    return labels.where(fold(5) != 0).select("doc_id", "toxic")
 
 
 def digest_robustness(spark: SparkSession, tables_dir: str) -> DataFrame:

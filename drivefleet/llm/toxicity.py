@@ -155,18 +155,19 @@ class Speller(dict):
         return found
 
 
-def fit_word_scores(labelled: DataFrame, costs: np.ndarray, max_docs: int = TRAINING_DOCS) -> dict[str, float]:
+def fit_word_scores(docs: DataFrame, labels: DataFrame, costs: np.ndarray, max_docs: int = TRAINING_DOCS) -> dict[str, float]:
     """Weight of evidence, in nats, of the words and beginnings that toxic texts prefer.
 
-    `labelled` has doc_id, text and toxic (0 or 1). At most `max_docs` documents of each
-    label are used, drawn by hash. Parts that toxic texts prefer are candidates. Those
-    that clean texts all but avoid, far beyond chance, are taken. The others must explain
-    toxic texts that no earlier choice does: ordinary words that merely occur in toxic
-    texts explain nothing new.
+    `docs` has doc_id and text, `labels` doc_id and toxic (0 or 1). At most `max_docs`
+    documents of each label are used, drawn by hash. Parts that toxic texts prefer are
+    candidates. Those that clean texts all but avoid, far beyond chance, are taken. The
+    others must explain toxic texts that no earlier choice does: ordinary words that
+    merely occur in toxic texts explain nothing new.
     """
-    sample = [labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").select("doc_id", "toxic").limit(max_docs) for label in (0, 1)]
-    chosen = sample[0].union(sample[1]).select(F.col("doc_id").alias("chosen_id")).distinct()
-    texts = labelled.join(chosen, F.col("doc_id") == F.col("chosen_id")).select("text", "toxic")
+    sample = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_docs) for label in (0, 1)]
+    chosen = sample[0].union(sample[1]).select(F.col("doc_id").alias("chosen_id"), "toxic")
+    # at most twice max_docs ids are sent to where the texts are; no text is shuffled for it
+    texts = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id")).select("text", "toxic")
     # copies of a text share the three long words with the least hashes; one copy is enough
     long_words = F.array_distinct(F.filter(F.split(F.lower("text"), r"\s+"), lambda w: F.length(w) > 7))
     rarest = F.slice(F.array_sort(F.transform(long_words, lambda w: F.xxhash64(w))), 1, 3)
@@ -231,18 +232,19 @@ def score_text(words: Iterable[str], speller: Speller, prior: float) -> float:
     return 1 - clean
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, training: DataFrame | None = None) -> DataFrame:
     """`docs` with the columns toxicity (0 to 1) and, from 0.5 on, is_toxic.
 
-    Learns from `labelled` (doc_id, text, toxic; rows with a null are left out); scores
-    see the text alone. Null and empty texts get the low score of a text without any
-    telling word. Without labels of both kinds no text is toxic. Rows keep their other
-    columns, whatever their names; repeated rows are scored alike.
+    Learns from `labels` (doc_id, toxic) and the texts of `training`, by default `docs`;
+    rows with a null are left out, and scores see the text alone. Null and empty texts get
+    the low score of a text without any telling word. Without labels of both kinds no text
+    is toxic. Rows keep their other columns, whatever their names; repeated rows are
+    scored alike.
     """
-    labelled = labelled.dropna(subset=["doc_id", "text", "toxic"]).select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
+    labels = labels.dropna(subset=["doc_id", "toxic"]).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     costs = character_costs(count_trigrams(docs))
-    odds = fit_word_scores(labelled, costs)
-    rate = labelled.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
+    odds = fit_word_scores(docs if training is None else training, labels, costs)
+    rate = labels.agg(F.coalesce(F.avg("toxic"), F.lit(0.0))).first()[0]
     prior = min(max(rate, 0.01), 0.5)
     shared = docs.sparkSession.sparkContext.broadcast((costs, odds))
     at = docs.columns.index("text")

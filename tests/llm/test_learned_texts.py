@@ -60,11 +60,11 @@ def insults(spark):
 def test_disguised_insults_are_found(spark, insults, odd_docs, no_docs):
     docs = ["you grumbler", "you gr0mbl3r no", "a st1nker!", "such a s t i n k e r", "s.t.i.n.k.e.r", "stiiiinker", "$t!nker", "you are fine", "", None, "grub not", "5 stars, 100% mail@me.com"]
     table = spark.createDataFrame([(i, t) for i, t in enumerate(docs)], "doc_id long, text string")
-    rows = sorted(toxicity.score_toxicity(table.union(insults.select("doc_id", "text").where("doc_id >= 100")), insults).where("doc_id < 100").collect())
+    rows = sorted(toxicity.score_toxicity(table.union(insults.select("doc_id", "text").where("doc_id >= 100")), insults, insults).where("doc_id < 100").collect())
     assert [r.doc_id for r in rows if r.is_toxic] == [0, 2, 3, 4, 5, 6]
-    clean = toxicity.score_toxicity(odd_docs, insults)
+    clean = toxicity.score_toxicity(odd_docs, insults, insults)
     assert clean.columns == [*odd_docs.columns, "toxicity", "is_toxic"] and clean.where("NOT is_toxic").count() == odd_docs.count()
-    assert toxicity.score_toxicity(no_docs, insults).count() == 0
+    assert toxicity.score_toxicity(no_docs, insults, insults).count() == 0
     assert toxicity.score_toxicity(odd_docs, insults.limit(0)).where("is_toxic").count() == 0
 
 
