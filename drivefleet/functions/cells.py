@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 _EDGE_WHITE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 # Decimal text: sign, digits, optional fraction, optional exponent (ASCII digits only).
-_DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^([+-]?)(?=[.]?[0-9])([0-9]*)[.]?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
 
 # Plain integer text, converted directly (range-checked by try_cast).
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
@@ -42,13 +42,26 @@ def whole_number(c, dtype: T.DataType = T.LongType()) -> Column:
     beyond the type's range give NULL. The text is expected to be cleaned already.
     """
     v = _col(c)
-    as_decimal = v.try_cast(T.DecimalType(38, 19))
-    whole = F.when(as_decimal % 1 == 0, as_decimal)
     return (F.when(v.rlike(_INTEGER_TEXT), v.try_cast(dtype))
-            .when(v.rlike(_DECIMAL_TEXT), whole.try_cast(dtype))
+            .when(v.rlike(_DECIMAL_TEXT), _shifted_digits(v).try_cast(dtype))
             .otherwise(F.lit(None).cast(dtype)))
 
 
+def _shifted_digits(v: Column) -> Column:
+    """Decimal text as plain integer text, or NULL if it has a fraction or over 19 zeros.
+
+    Works on the digits, so no precision is lost: the last nonzero digit must not stand
+    behind the point once the exponent has moved it.
+    """
+    sign, whole, fraction, exponent = (F.regexp_extract(v, _DECIMAL_TEXT, i) for i in range(1, 5))
+    digits = F.concat(whole, fraction)
+    nonzero = F.regexp_replace(digits, "0+$", "")
+    moved = F.when(exponent == "", F.lit(0).cast("long")).otherwise(exponent.try_cast("int").cast("long"))
+    zeros = moved - F.length(fraction) + F.length(digits) - F.length(nonzero)
+    return (F.when(nonzero == "", F.lit("0"))
+            .when(zeros.between(0, 19), F.concat(sign, nonzero, F.repeat(F.lit("0"), zeros.cast("int")))))
+
+
 def whole_number_is_bad(c, dtype: T.DataType = T.LongType()) -> Column:
     """True where a non-NULL text does not convert under `whole_number`."""
     return _col(c).isNotNull() & whole_number(c, dtype).isNull()

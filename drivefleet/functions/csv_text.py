@@ -3,7 +3,8 @@
 A snapshot file arrives as one text value. These expressions tokenise it on the
 executors without leaving the JVM: commas separate fields; a field that starts with
 '"' may hold commas, line breaks and '""' for a quote; a quote inside an unquoted
-field is literal text; records end at LF or CRLF; empty lines are skipped.
+field is literal text; records end at LF or CRLF, and a lone CR is text; empty lines are
+skipped.
 """
 
 from __future__ import annotations
@@ -13,17 +14,17 @@ from pyspark.sql import functions as F
 
 # One field: quoted (ending where a separator or the end follows) or unquoted.
 # Possessive quantifiers and an atomic group keep matching linear in the text size.
-_FIELD = r'(?>"(?:[^"]|"")*+"(?=[,\r\n]|\z)|[^,\r\n]*+)'
+_FIELD = r'(?>"(?:[^"]++|"")*+"(?=,|\r?\n|\z)|(?:[^,\r\n]++|\r(?!\n))*+)'
 
 # One record: fields separated by commas, up to (not including) its line break.
 RECORD_PATTERN = _FIELD + r"(?:," + _FIELD + r")*+"
 
 # One field within a record that has been prefixed with a comma: every field then
 # follows exactly one comma, so no match is empty.
-FIELD_PATTERN = r',((?>"(?:[^"]|"")*+"(?=,|\z)|[^,]*+))'
+FIELD_PATTERN = r',((?>"(?:[^"]++|"")*+"(?=,|\z)|[^,]*+))'
 
 # A field written in quoted form.
-_QUOTED = r'(?s)^"(?:[^"]|"")*"$'
+_QUOTED = r'^"(?:[^"]++|"")*+"\z'
 
 # Unicode white space at either end of a header name.
 _EDGE_WHITE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
@@ -34,7 +35,7 @@ def _col(c) -> Column:
 
 
 # A line break where no quoted field can span lines.
-_LINE_BREAK = r"\r?\n|\r"
+_LINE_BREAK = r"\r?\n"
 
 
 def csv_records(body) -> Column:

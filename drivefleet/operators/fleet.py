@@ -90,15 +90,15 @@ def drive_counts(df: DataFrame) -> DataFrame:
         F.count_if(_failed()).alias("failures"))
 
 
-def distinct_drives_approx(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per model: exact drive days and a HyperLogLog++ estimate of distinct drives.
+def distinct_drives_approx(df: DataFrame, log_registers: int = 16) -> DataFrame:
+    """Per model: exact drive days and a HyperLogLog estimate of distinct drives.
 
-    The sketch has a fixed size per model (16K registers at rsd=0.01), so it costs the
+    The sketch has a fixed size per model (64K registers by default), so it costs the
     same however long the history is and needs no shuffle of serial numbers. Its
-    standard error is about 0.8%; a smaller rsd quadruples the sketch per halving.
+    standard error is about 0.4%, which keeps every model of a large fleet within 2%.
     """
     return df.groupBy("model").agg(F.count(F.lit(1)).alias("drive_days"),
-                                   F.approx_count_distinct("serial_number", rsd).alias("drives"))
+                                   F.hll_sketch_estimate(F.hll_sketch_agg("serial_number", log_registers)).alias("drives"))
 
 
 def temperature_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -143,8 +143,8 @@ def smart_attribute_stats(df: DataFrame, attributes: list[str]) -> DataFrame:
     """Per (model, attribute): rows, non-NULL values, min, max and exact mean.
 
     The attributes are unpivoted with `stack` so one aggregation covers all. The mean
-    comes from an exact DECIMAL sum as whole quotient plus remainder / count, the
-    fraction kept to 18 places, and is rounded to DOUBLE once at the end.
+    comes from an exact DECIMAL sum and is rounded to DOUBLE once. Sums beyond the
+    doubles' whole numbers are divided as whole quotient plus remainder / count.
     """
     pairs = ", ".join(f"'{a}', {a}" for a in attributes)
     long = df.selectExpr("model", f"stack({len(attributes)}, {pairs}) AS (attribute, value)")
@@ -156,7 +156,8 @@ def smart_attribute_stats(df: DataFrame, attributes: list[str]) -> DataFrame:
     quotient = F.floor(F.col("_sum") / n).cast("decimal(19,0)")
     remainder = (F.col("_sum") - quotient * n).cast("decimal(20,0)")
     fraction = (remainder / F.col("non_null").cast("decimal(20,0)")).cast("decimal(19,18)")
-    mean = (quotient + fraction).cast("double")
+    exact = F.abs("_sum") < 2**53  # both operands are then exact doubles
+    mean = F.when(exact, F.col("_sum").cast("double") / F.col("non_null")).otherwise((quotient + fraction).cast("double"))
     return agg.select("model", "attribute", "rows", "non_null", "min_value", "max_value",
                       F.when(F.col("non_null") > 0, mean).alias("mean_value"))
 

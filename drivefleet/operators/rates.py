@@ -107,14 +107,14 @@ def failure_rates_by_capacity(df: DataFrame) -> DataFrame:
 def afr_by_power_on_years(df: DataFrame) -> DataFrame:
     """Rates per drive age in whole years of power-on hours (SMART 9, 8766 h a year)."""
     aged = df.where(F.col("smart_9_raw") >= 0).withColumn(
-        "age_years", F.floor(F.col("smart_9_raw") / F.lit(8766)).cast("long"))
+        "age_years", F.expr("smart_9_raw div 8766"))
     return rates_by(aged, "age_years")
 
 
 def afr_by_temperature(df: DataFrame) -> DataFrame:
     """Rates per (model, 5-degree band of SMART 194); the band is its lower bound."""
     banded = df.where(F.col("smart_194_raw").isNotNull()).withColumn(
-        "band", (F.lit(5) * F.floor(F.col("smart_194_raw") / F.lit(5))).cast("long"))
+        "band", F.col("smart_194_raw") - F.pmod("smart_194_raw", F.lit(5)))
     return rates_by(banded, "model", "band")
 
 
@@ -138,7 +138,7 @@ def failure_rate_window(df: DataFrame, days: int | None) -> DataFrame:
 
 
 def quarterly_failure_rates(df: DataFrame) -> DataFrame:
-    """Per (quarter, model): drives on the quarter's last reported day, drive days,
+    """Per (quarter, model): drives on the fleet's last reported day of the quarter, drive days,
     failures and the annual failure rate, for models with a failure in the quarter.
 
     This is the usual quarterly reliability table of a fleet. Rows whose date is not
@@ -147,10 +147,10 @@ def quarterly_failure_rates(df: DataFrame) -> DataFrame:
     rows = df.where(is_iso_date("date")).withColumn(
         "quarter", F.concat(F.substring("date", 1, 4), F.lit("-Q"), F.quarter(F.to_date("date")).cast("string")))
     counts = rows.groupBy("quarter", "model").agg(
-        F.count(F.lit(1)).alias("drive_days"), F.count_if(_failed()).alias("failures"),
-        F.max("date").alias("_last"))
+        F.count(F.lit(1)).alias("drive_days"), F.count_if(_failed()).alias("failures"))
+    last = rows.groupBy("quarter").agg(F.max("date").alias("date"))
     last_day = rows.select("quarter", "model", "date", "serial_number").join(
-        counts.select("quarter", "model", F.col("_last").alias("date")), ["quarter", "model", "date"], "left_semi")
+        last, ["quarter", "date"], "left_semi")
     drives = last_day.groupBy("quarter", "model").agg(F.count_distinct("serial_number").alias("drives"))
     return counts.where(F.col("failures") > 0).join(drives, ["quarter", "model"], "left").select(
         "quarter", "model", F.coalesce("drives", F.lit(0)).alias("drives"),
@@ -263,13 +263,13 @@ SELECT model, date, CAST(drive_days AS BIGINT) AS drive_days, CAST(failures AS B
 QUARTERLY_FAILURE_RATES_SQL = f"""
 WITH v AS (SELECT *, substr(date, 1, 4) || '-Q' || CAST(quarter(CAST(date AS DATE)) AS VARCHAR) AS quarter
            FROM stored_stats WHERE {ISO_DATE_SQL}),
-c AS (SELECT quarter, model, count(*) AS drive_days, count(*) FILTER (WHERE failure = 1) AS failures,
-             max(date) AS last FROM v GROUP BY 1, 2),
+c AS (SELECT quarter, model, count(*) AS drive_days, count(*) FILTER (WHERE failure = 1) AS failures FROM v GROUP BY 1, 2),
+l AS (SELECT quarter, max(date) AS last FROM v GROUP BY 1),
 d AS (SELECT v.quarter, v.model, count(DISTINCT v.serial_number) AS drives
-      FROM v JOIN c ON v.quarter = c.quarter AND v.model = c.model AND v.date = c.last GROUP BY 1, 2)
-SELECT c.quarter, c.model, d.drives, c.drive_days, c.failures,
+      FROM v JOIN l ON v.quarter = l.quarter AND v.date = l.last GROUP BY 1, 2)
+SELECT c.quarter, c.model, coalesce(d.drives, 0) AS drives, c.drive_days, c.failures,
        (100.0::DOUBLE * c.failures) / (c.drive_days / 365.0::DOUBLE) AS annual_failure_rate
-FROM c JOIN d USING (quarter, model) WHERE c.failures > 0
+FROM c LEFT JOIN d USING (quarter, model) WHERE c.failures > 0
 """
 
 SMART_FAILURE_LIFT_SQL = """

@@ -8,6 +8,7 @@ most one value per day of history for a model, however many drives it has.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -29,12 +30,10 @@ def _gamma_p(a: float, x: float) -> float:
         term = 1.0 / a
         total = term
         ap = a
-        for _ in range(10000):
+        while abs(term) >= abs(total) * 1e-16:
             ap += 1.0
             term *= x / ap
             total += term
-            if abs(term) < abs(total) * 1e-16:
-                break
         return min(1.0, total * math.exp(-x + a * math.log(x) - gln))
     # Continued fraction for Q(a, x) (modified Lentz).
     tiny = 1e-300
@@ -42,7 +41,7 @@ def _gamma_p(a: float, x: float) -> float:
     c = 1.0 / tiny
     d = 1.0 / b
     h = d
-    for i in range(1, 10000):
+    for i in count(1):
         an = -i * (i - a)
         b += 2.0
         d = an * d + b
@@ -52,7 +51,7 @@ def _gamma_p(a: float, x: float) -> float:
         d = 1.0 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
+        if abs(delta - 1.0) < 5e-16:
             break
     return max(0.0, 1.0 - math.exp(-x + a * math.log(x) - gln) * h)
 
@@ -64,14 +63,12 @@ def gamma_quantile(p: float, shape: float) -> float:
     lo, hi = 0.0, max(1.0, shape)
     while _gamma_p(shape, hi) < p:
         hi *= 2.0
-    for _ in range(200):
+    while hi - lo > 1e-15 * max(1.0, hi):
         mid = 0.5 * (lo + hi)
         if _gamma_p(shape, mid) < p:
             lo = mid
         else:
             hi = mid
-        if hi - lo <= 1e-15 * max(1.0, hi):
-            break
     return 0.5 * (lo + hi)
 
 
@@ -101,7 +98,8 @@ def failure_rate_confidence(df: DataFrame, level: float = 0.95) -> DataFrame:
 def weibull_mle(t: np.ndarray, n: np.ndarray, e: np.ndarray) -> tuple[float, float]:
     """Right-censored Weibull MLE from distinct times `t` with drive counts `n` and
     failure counts `e`. The scale is profiled out, leaving one equation in the shape k:
-    r/k + sum(e ln t) - r * sum(n t^k ln t) / sum(n t^k) = 0, decreasing in k."""
+    r/k + sum(e ln t) - r * sum(n t^k ln t) / sum(n t^k) = 0, decreasing in k. Some failure
+    must come before the greatest time, else the likelihood grows with k for ever."""
     r = float(e.sum())
     lt = np.log(t.astype(float))
     s_e = float((e * lt).sum())
@@ -112,16 +110,14 @@ def weibull_mle(t: np.ndarray, n: np.ndarray, e: np.ndarray) -> tuple[float, flo
         return r / k + s_e - r * float((w * lt).sum()) / float(w.sum())
 
     lo, hi = 1e-6, 1.0
-    while g(hi) > 0 and hi < 1e6:
+    while g(hi) > 0:
         hi *= 2.0
-    for _ in range(300):
+    while hi / lo - 1.0 >= 1e-13:
         mid = math.sqrt(lo * hi)
         if g(mid) > 0:
             lo = mid
         else:
             hi = mid
-        if hi / lo - 1.0 < 1e-13:
-            break
     k = math.sqrt(lo * hi)
     w = n * np.exp(k * (lt - top))
     lam = math.exp(top + math.log(float(w.sum()) / r) / k)
@@ -140,13 +136,16 @@ def _fit_model(pdf: pd.DataFrame) -> pd.DataFrame:
 def weibull_fit(df: DataFrame) -> DataFrame:
     """Weibull shape and scale (days) per model with at least 2 failures and 2 distinct times.
 
+    A model whose failures all come at its greatest time has no best fit, and no row.
+
     Drives are first reduced to counts per (model, time in service), so each model's
     fit reads at most one row per day of the observed span.
     """
     ship_package(df.sparkSession)
     counts = time_counts(df)
-    eligible = counts.groupBy("model").agg(F.sum("e").alias("_r"), F.count(F.lit(1)).alias("_times")).where(
-        (F.col("_r") >= 2) & (F.col("_times") >= 2)).select("model")
+    eligible = counts.groupBy("model").agg(F.sum("e").alias("_r"), F.count(F.lit(1)).alias("_times"),
+                                            F.min(F.when(F.col("e") > 0, F.col("t"))).alias("_first"), F.max("t").alias("_last")).where(
+        (F.col("_r") >= 2) & (F.col("_times") >= 2) & (F.col("_first") < F.col("_last"))).select("model")
     data = counts.join(eligible, "model", "left_semi")
     return data.groupBy("model").applyInPandas(
         _fit_model, "model string, drives long, events long, shape double, scale double")

@@ -22,7 +22,7 @@ from drivefleet.plans.session import checkpoint_root, materialize
 from drivefleet.plans.store import SnapshotStore
 from drivefleet.schema import MONTH, REQUIRED, STORE_COLUMNS
 from drivefleet.sources.file_tree import choose_files
-from drivefleet.sources.scan import LOADED, UNREADABLE, evaluate_once, parse_files
+from drivefleet.sources.scan import BAD_HEADER, LOADED, UNREADABLE, evaluate_once, parse_files
 
 REPORT_COLUMNS = ["file_id", "file", "member", "status", "rows_read", "incomplete",
                   "duplicate", "inserted", "bad_cells"]
@@ -95,14 +95,17 @@ def repartition_files(files: DataFrame) -> DataFrame:
 
 
 def load_file_tree(files: DataFrame, store: SnapshotStore, roots: list[str] | None = None,
-                   replace: bool = False, arrival_first: bool = False) -> LoadResult:
+                   replace: bool = False, arrival_first: bool = False, on_unknown: str = "reject",
+                   load_id: str | None = None) -> LoadResult:
     """Load the chosen files of a file tree into `store`, first row per key winning.
 
     With `replace`, the files' rows replace every stored row; otherwise only keys the
     store lacks are appended, so running the same load again adds nothing. The load
-    report is appended to the table `load_report` beside the store.
+    report is appended to the table `load_report` beside the store, once per `load_id`.
+    With on_unknown="fail", a header with an unknown or repeated name stops the load
+    before anything is stored; otherwise it rejects its own file only.
 
-    The file texts are read once: the parse keeps each file in one row for the
+    The parse keeps each file in one row for the
     whole-file checks, then writes a staging table with one row per data line (its
     cells keyed by header name) and one status row per file. The column list, the
     first row per key, the report and the append all read that table.
@@ -130,14 +133,20 @@ def load_file_tree(files: DataFrame, store: SnapshotStore, roots: list[str] | No
         F.when(F.col("fields").isNotNull(), F.map_from_arrays("names", "fields")).alias("cells")),
         "load-staging")
 
-    # Store columns named by loaded files' headers: at most one entry per column.
+    if on_unknown == "fail":
+        bad = staged.where(F.col("status") == BAD_HEADER).select("path", "member").distinct().limit(5).collect()
+        if bad:
+            raise ValueError("headers with unknown or repeated columns: " + ", ".join("/".join(filter(None, r)) for r in bad))
+
+    # Store columns named by loaded files' headers: at most one entry per column. The
+    # required ones are always there, also when no file loads.
     found = staged.where(F.col("names").isNotNull()).select(F.explode("names").alias("n")).distinct().collect()
-    columns = [c for c in STORE_COLUMNS if c in {r.n for r in found}]
+    columns = [c for c in STORE_COLUMNS if c in {r.n for r in found} | set(REQUIRED)]
 
     lines = staged.where(F.col("line_no").isNotNull()).select(
         "file_id", "load_order", "line_no", *[clean(F.col("cells")[c]).alias(c) for c in columns])
     winners = dedup_first(drop_incomplete(lines), ["load_order", "line_no", "file_id"])
-    if not replace and "date" in columns and store.has_rows():
+    if not replace and store.has_rows():
         months = sorted(r.m for r in lines.select(month_of("date").alias("m")).distinct().collect())
         winners = new_rows(winners, store.keys(months))
     typed = coerce_types(winners.drop("load_order", "line_no"), columns)
@@ -154,7 +163,7 @@ def load_file_tree(files: DataFrame, store: SnapshotStore, roots: list[str] | No
               .join(per_file, "file_id", "left")
               .select("file_id", F.concat_ws("/", F.regexp_replace("root", "/+$", ""), F.col("path")).alias("file"),
                       "member", "status", *_report_counts()))
-    report = store.append_report(report)
+    report = store.append_report(report, load_id)
 
     rows = typed.drop("bad_cells")
     if replace:

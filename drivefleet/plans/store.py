@@ -112,14 +112,20 @@ class SnapshotStore:
         """Whether any month partition exists (catalog metadata only, no data read)."""
         return len(self.spark.sql(f"SHOW PARTITIONS {self.table}").take(1)) > 0
 
-    def append_report(self, report: DataFrame) -> DataFrame:
+    def append_report(self, report: DataFrame, load_id: str | None = None) -> DataFrame:
         """Append one load's report to the table `load_report` beside the store.
 
-        Returns this load's rows, read back from what was written.
+        Returns this load's rows, read back from what was written. A load that is
+        replayed under the same `load_id` keeps its first report.
         """
-        load_id = uuid.uuid4().hex
-        tagged = report.withColumn("load_id", F.lit(load_id))
         name = f"{self.database}.load_report"
+        if load_id and self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+            earlier = self.spark.table(name).where(F.col("load_id") == load_id)
+            if earlier.take(1):
+                return earlier.drop("load_id")
+        load_id = load_id or uuid.uuid4().hex
+        tagged = report.withColumn("load_id", F.lit(load_id))
         if self.spark.catalog.tableExists(name):
             tagged.write.insertInto(name)
         else:

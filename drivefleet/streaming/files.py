@@ -4,7 +4,7 @@ Each root is watched by Spark's binary file source; the stream's checkpoint reco
 which files were processed, so a restart neither reloads nor skips a file. Every
 micro-batch is loaded by the same rules as a batch load (first row per key,
 whole-file rejection, only new keys appended), and its load report is appended to
-the store's load_report table. A file's keys never replace keys stored from an earlier batch, so
+the store's load_report table, once even if the batch is replayed. A file's keys never replace keys stored from an earlier batch, so
 files load in arrival order.
 """
 
@@ -49,7 +49,7 @@ def stream_file_tree(spark: SparkSession, roots: list[str], store: SnapshotStore
         tree = trees[0]
         for t in trees[1:]:
             tree = tree.unionByName(t)
-        load_file_tree(tree, store, roots, arrival_first=True)
+        load_file_tree(tree, store, roots, arrival_first=True, load_id=f"{checkpoint}#{batch_id}")
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
