@@ -90,6 +90,12 @@ def failure_rates_by_month(df: DataFrame) -> DataFrame:
     return rates_by(df.withColumn("month", month), "month", "model")
 
 
+def failure_rate_by_vault_month(df: DataFrame) -> DataFrame:
+    """Rates per (vault, month), to find racks with cooling or vibration problems."""
+    month = F.col("month") if "month" in df.columns else month_of("date")
+    return rates_by(df.withColumn("month", month), "vault_id", "month")
+
+
 def failure_rates_by_datacenter(df: DataFrame) -> DataFrame:
     """Rates per (datacenter, model); a NULL datacenter is a group of its own."""
     return rates_by(df, "datacenter", "model")
@@ -260,6 +266,12 @@ SELECT model, date, CAST(drive_days AS BIGINT) AS drive_days, CAST(failures AS B
        (100.0::DOUBLE * failures) / (drive_days / 365.0::DOUBLE) AS annual_failure_rate FROM w
 """
 
+FAILURE_RATE_BY_VAULT_MONTH_SQL = f"""
+SELECT vault_id, CASE WHEN {ISO_DATE_SQL} THEN substr(date, 1, 7) ELSE 'unknown' END AS month, count(*) AS drive_days,
+       count(*) FILTER (WHERE failure = 1) AS failures, {RATE_SQL} AS annual_failure_rate
+FROM stored_stats GROUP BY 1, 2 HAVING count(*) FILTER (WHERE failure = 1) > 0
+"""
+
 QUARTERLY_FAILURE_RATES_SQL = f"""
 WITH v AS (SELECT *, substr(date, 1, 4) || '-Q' || CAST(quarter(CAST(date AS DATE)) AS VARCHAR) AS quarter
            FROM stored_stats WHERE {ISO_DATE_SQL}),

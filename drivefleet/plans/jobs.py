@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivefleet.functions.cells import month_of
-from drivefleet.operators import fleet, lifetimes, prepare, quality, rates, reliability
+from drivefleet.operators import fleet, history, lifetimes, prepare, quality, rates, reliability
 from drivefleet.plans.load import align_lines, load_file_tree, merge_rows, repartition_files
 from drivefleet.plans.session import unique_name, work_location
 from drivefleet.plans.store import SnapshotStore, write_clustered as write_clustered_files
@@ -88,6 +88,14 @@ def failure_rates_by_month(spark, tables_dir):
     return rates.failure_rates_by_month(stored(spark, tables_dir))
 
 
+def failure_rate_by_vault_month(spark, tables_dir):
+    return rates.failure_rate_by_vault_month(stored(spark, tables_dir))
+
+
+def load_history(spark, tables_dir):
+    return history.load_history(spark.read.parquet(f"{tables_dir}/load_reports.parquet"))
+
+
 def failure_rates_by_datacenter(spark, tables_dir):
     return rates.failure_rates_by_datacenter(stored(spark, tables_dir))
 
