@@ -25,19 +25,19 @@ AROUND = (
     '<section id="comments"><article><p>{some}</p></article><article><p>{many}</p></article></section>',
     '<section class="related"><h3>{few}</h3>{list}</section>', '<div class="share social">{links}</div>',
     "<footer><p>{some}</p></footer>", "<footer>{few} {links}</footer>", '<div class="footer"><p>{some}</p>{list}</div>', '<div id="copyright">{few}</div>',
-)
+)
 #: What holds the content; most pages also have wrappers around it.
 HOLDERS = (
     ("<article>", "</article>"), ("<article>", "</article>"), ("<main>", "</main>"), ("<main><article>", "</article></main>"), ('<div class="content">', "</div>"),
     ('<div id="main"><div class="post">', "</div></div>"), ('<div class="article-body">', "</div>"), ('<div class="entry-content">', "</div>"),
     ('<section class="story">', "</section>"), ('<div class="text">', "</div>"), ("<div>", "</div>"),
-)
+)
 #: Blocks of content.
 WITHIN = (
     "<p>{many}</p>", "<p>{many}</p>", "<p>{some}</p>", "<p>{few}</p>", "<h2>{few}</h2>", "<ul><li>{some}</li><li>{few}</li></ul>", "<ol><li>{some}</li></ol>",
     "<blockquote><p>{some}</p></blockquote>", "<pre>{some}</pre>", "<table><tr><td>{few}</td><td>{few}</td></tr></table>", "<figure><figcaption>{few}</figcaption></figure>",
     "<div>{many}</div>", "<div><p>{some}</p></div>", "<section><h3>{few}</h3><p>{many}</p></section>", "<p>{some} {links}</p>", "<header><h1>{few}</h1></header>",
-)
+)
 
 
 def compose_pages(count: int = 400, seed: int = 11) -> list[str]:
@@ -67,7 +67,7 @@ def _fill(part: str, draw: random.Random) -> str:
     fillers: dict[str, Callable[[], str]] = {
         "{few}": lambda: words(1, 8), "{some}": lambda: words(4, 30), "{many}": lambda: words(20, 200), "{links}": links,
         "{list}": lambda: "<ul>" + "".join(f'<li><a href="#">{words(1, 4)}</a></li>' for _ in range(draw.randint(2, 8))) + "</ul>",
-    }
+    }
     for name, filler in fillers.items():
         while name in part:
             part = part.replace(name, filler(), 1)

@@ -88,7 +88,7 @@ def fit_language_model(spans: np.ndarray, labels: np.ndarray, languages: tuple[s
     weights = [
         draw.normal(0, 0.3, (2, 3 * hidden, 256)), draw.normal(0, hidden**-0.5, (2, 3 * hidden, hidden)),
         draw.normal(0, 0.3, (len(languages), 2 * hidden)), np.zeros((len(languages), 1)),
-    ]
+    ]
     weights = [w.astype(np.float32) for w in weights]
     mean, square = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
     for step in range(1, steps + 1):
@@ -110,7 +110,10 @@ def training_spans(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> tuple[np.n
     """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL AND doc_id IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_docs)
+    # a draw that surely holds enough documents keeps common languages small before the ranking
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
+    drawn = labelled.select("doc_id", "lang").join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(4.0 * max_docs * (1 << 30)) / F.col("size"))
+    chosen = drawn.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_docs)
     chosen = chosen.select(F.col("doc_id").alias("chosen_id")).distinct()
     room = F.greatest(F.char_length("text") - SPAN, F.lit(1))
     cuts = F.transform(F.sequence(F.lit(1), F.lit(TRAINING_SPANS)), lambda i: F.substring("text", F.pmod(F.xxhash64("doc_id", i), room).cast("int") + 1, F.lit(SPAN)))

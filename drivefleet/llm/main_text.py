@@ -33,7 +33,7 @@ REGIONS = frozenset("article aside footer form header main nav".split())
 IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-}
+}
 #: Stems that names of page parts are made of.
 STEMS = (
     "nav menu breadcrumb header masthead head foot side aside widget related recommend share social comment repl discuss cookie consent "

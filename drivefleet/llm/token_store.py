@@ -63,7 +63,7 @@ def pack_ids(ids: np.ndarray) -> bytes:
         HEADER.pack(MAGIC, n, blocks, len(block)),
         least.astype("<u4"), width, starts[:-1].astype("<u8"), wide.sum(axis=1).astype("<u2"),
         packed, place.astype(np.uint8), above[block, place].astype("<u4"),
-    ]
+    ]
     return b"".join(p if isinstance(p, bytes) else p.tobytes() for p in parts)
 
 
@@ -179,7 +179,7 @@ def _segment_row(shard: int, number: int, segment: _Segment) -> pa.RecordBatch:
         pa.array([shard], pa.int32()), pa.array([number], pa.int32()), pa.array([len(ids)], pa.int64()),
         pa.array([segment.doc_ids], pa.list_(pa.int64())), pa.array([segment.sizes], pa.list_(pa.int32())),
         pa.array([pack_ids(ids)], pa.binary()),
-    ]
+    ]
     return pa.RecordBatch.from_arrays(columns, ["shard", "segment", "n_ids", "doc_ids", "doc_sizes", "ids"])
 
 

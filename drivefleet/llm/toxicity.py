@@ -24,7 +24,7 @@ from drivefleet.plans.session import materialize
 LOOK_ALIKES = {
     "0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "€": "e", "¡": "i", "*": "aeiou",
-}
+}
 #: Costs, in nats, of the channel's changes.
 DROP_SIGN, DROP_MASK, DROP_DIGIT, DROP_REPEAT, LOOK_ALIKE = 0.5, 4.0, 9.0, 0.5, 0.3
 OUTER = ".,;:!?\"'()[]{}<>%&#*$-_=|/\\~`…»«“”‘’"

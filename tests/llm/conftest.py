@@ -11,7 +11,7 @@ def odd_docs(spark):
         "a b c", "abc", "a  b\nc", "abc ", None, "", " \t\n", LONG, LONG + "x", "x", "x", "UPPER case", "upper case", "Ünïcode ñ 漢字", "<|endoftext|> isn't it",
         "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen",
         "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen.",
-    ]
+    ]
     rows = [(i, t, [None, "en", "de"][i % 3], [None, "s1", "s2", "s3"][i % 4], i, "q", 1.5, i) for i, t in enumerate(texts)]
     rows += [rows[3], rows[3], rows[7]]
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, run string, size double, key int").repartition(3)

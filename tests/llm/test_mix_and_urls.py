@@ -63,7 +63,7 @@ def test_odd_urls(spark):
     assert found == [
         ("", "", None), ("", "", None), ("", "", None), ("a.net", "", None), ("a.net", "/", "net/"), ("x", "", None), ("h", "", None),
         ("Äb.example.com", "/de/", "example.com/de/"), ("example.net", "/en/a", "example.net/en/"), ("badexample.net", "/en/a", "net/"),
-    ]
+    ]
     assert url_filter.judge_urls(pages.limit(0), jobs.SITE_RULES).count() == 0
 
 
