@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 # Characters with the Unicode White_Space property at either end of a value.
 # U+200B (zero width space) has no such property and is kept.
-_EDGE_WHITE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+_WHITE_SPACE = ("\t\n\v\f\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+                "\u2028\u2029\u202f\u205f\u3000")
 
 # Decimal text: sign, digits, optional fraction, optional exponent (ASCII digits only).
 _DECIMAL_TEXT = r"^([+-]?)(?=[.]?[0-9])([0-9]*)[.]?([0-9]*)(?:[eE]([+-]?[0-9]+))?$"
@@ -30,8 +31,7 @@ def _col(c) -> Column:
 
 def clean(c) -> Column:
     """Trim Unicode white space at both ends; an empty result becomes NULL."""
-    trimmed = F.regexp_replace(_col(c), _EDGE_WHITE_SPACE, "")
-    return F.nullif(trimmed, F.lit(""))
+    return F.nullif(F.btrim(_col(c), F.lit(_WHITE_SPACE)), F.lit(""))
 
 
 def whole_number(c, dtype: T.DataType = T.LongType()) -> Column:

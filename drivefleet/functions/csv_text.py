@@ -69,6 +69,12 @@ def csv_fields(record) -> Column:
     return F.when(F.instr(r, '"') == 0, F.split(r, ",", -1)).otherwise(F.transform(raw, unquote))
 
 
+def csv_header(body) -> Column:
+    """Field values of the first non-empty record of a CSV text, or NULL if it has none."""
+    record = F.nullif(F.regexp_extract(_col(body), r"\A(?:\r?\n)*+(" + RECORD_PATTERN + ")", 1), F.lit(""))
+    return F.when(record.isNotNull(), csv_fields(record))
+
+
 def normalize_header_name(name) -> Column:
     """A header name as matched against store columns: trimmed and lower-cased."""
     return F.lower(F.regexp_replace(_col(name), _EDGE_WHITE_SPACE, ""))

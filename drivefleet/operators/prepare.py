@@ -63,20 +63,32 @@ def new_rows(batch: DataFrame, stored_keys: DataFrame) -> DataFrame:
     return batch.join(stored_keys.select(*KEY), KEY, "left_anti")
 
 
+def _converter(dtype: T.DataType):
+    return lambda text: whole_number(text, dtype)
+
+
 def coerce_types(df: DataFrame, cells: list[str], bad_cells: str | None = "bad_cells") -> DataFrame:
     """Convert the integer columns among `cells` to their store types.
 
     An unconvertible non-NULL cell becomes NULL and the row stays; `bad_cells` counts
-    such cells per row. Each cell is converted once; the count then compares the
-    converted value with the text, so the conversion is not repeated.
+    such cells per row. Cells of one type are converted as one array, so the plan states
+    the conversion once per type, not once for each of hundreds of columns.
     """
-    ints = [c for c in cells if not isinstance(STORE_TYPES[c], T.StringType)]
-    converted = df.select(*df.columns, *[whole_number(c, STORE_TYPES[c]).alias(f"_int_{c}") for c in ints])
-    out = [F.col(f"_int_{c}").alias(c) if c in ints else F.col(c) for c in df.columns]
+    places, texts, numbers = {}, [], []
+    by_type: dict = {}
+    for c in cells:
+        if not isinstance(STORE_TYPES[c], T.StringType):
+            by_type.setdefault(STORE_TYPES[c], []).append(c)
+    for i, (dtype, names) in enumerate(by_type.items()):
+        texts.append(F.array(*names).alias(f"_text_{i}"))
+        numbers.append(F.transform(f"_text_{i}", _converter(dtype)).alias(f"_int_{i}"))
+        places.update({c: F.col(f"_int_{i}")[at] for at, c in enumerate(names)})
+    converted = df.select("*", *texts).select("*", *numbers)
+    out = [places[c].alias(c) if c in places else F.col(c) for c in df.columns]
     if bad_cells:
         bad = F.lit(0)
-        for c in ints:
-            bad = bad + (F.col(c).isNotNull() & F.col(f"_int_{c}").isNull()).cast("int")
+        for i in range(len(by_type)):
+            bad = bad + F.size(F.array_compact(f"_text_{i}")) - F.size(F.array_compact(f"_int_{i}"))
         out.append(bad.cast("int").alias(bad_cells))
     return converted.select(*out)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from drivefleet.functions.cells import clean, is_iso_date, whole_number_is_bad
-from drivefleet.functions.csv_text import RECORD_PATTERN, csv_fields, normalize_header_name
+from drivefleet.functions.csv_text import csv_header, normalize_header_name
 from drivefleet.operators.prepare import clean_cells, drop_incomplete
 from drivefleet.schema import KEY, REQUIRED, STORE_COLUMNS, STORE_TYPES
 
@@ -109,16 +109,9 @@ def late_arrivals(rows: DataFrame, max_lag_days: int = 2) -> DataFrame:
 
 # -- files ----------------------------------------------------------------------------
 
-def header_record(body) -> "F.Column":
-    """The first non-empty record of a text, tokenised into raw header names."""
-    return csv_fields(F.regexp_extract(body, r"\A[\r\n]*(" + RECORD_PATTERN + ")", 1))
-
-
 def _headers(chosen: DataFrame) -> DataFrame:
-    has_header = F.col("body").isNotNull() & F.col("body").rlike(r"[^\r\n]")
-    return chosen.where(has_header).select("file_id", "load_order",
-                                           F.transform(header_record(F.col("body")), normalize_header_name)
-                                           .alias("names"))
+    names = F.transform(csv_header("body"), normalize_header_name)
+    return chosen.select("file_id", "load_order", names.alias("names")).where("names IS NOT NULL")
 
 
 def header_layouts(chosen: DataFrame) -> DataFrame:

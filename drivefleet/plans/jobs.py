@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 
 from drivefleet.functions.cells import month_of
 from drivefleet.operators import fleet, history, lifetimes, prepare, quality, rates, reliability
-from drivefleet.plans.load import align_lines, load_file_tree, merge_rows, repartition_files
-from drivefleet.plans.session import unique_name, work_location
+from drivefleet.plans.load import load_file_tree, merge_rows, repartition_files
+from drivefleet.plans.session import materialize, unique_name, work_location
 from drivefleet.plans.store import SnapshotStore, write_clustered as write_clustered_files
 from drivefleet.schema import FLEET_COLUMNS, FLEET_INTEGER_COLUMNS, FLEET_SMART, MONTH, REQUIRED
 from drivefleet.sources.file_tree import choose_files, discover_files as discover
-from drivefleet.sources.scan import LOADED, parse_files, scan_fields
+from drivefleet.sources.scan import LOADED, check_files, parse_lines, scan_fields, with_cells
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -297,27 +297,28 @@ def discover_files(spark, tables_dir):
 
 def scan_csv(spark, tables_dir):
     loose = _chosen(spark, tables_dir).where(F.col("member").isNull())
-    return scan_fields(parse_files(loose))
+    return scan_fields(loose)
 
 
 def scan_zip(spark, tables_dir):
     entries = _chosen(spark, tables_dir).where(F.col("member").isNotNull())
-    return scan_fields(parse_files(entries))
+    return scan_fields(entries)
 
 
-def _loaded_files(spark, tables_dir):
-    return parse_files(_chosen(spark, tables_dir)).where(F.col("status") == LOADED)
+def _loaded_lines(spark, tables_dir):
+    """Written lines of all files, and the files that load."""
+    lines = materialize(parse_lines(_chosen(spark, tables_dir).select("file_id", "body")), "lines")
+    return lines.where("line_no > 0"), check_files(lines).where(F.col("status") == LOADED)
 
 
 def reject_bad_files(spark, tables_dir):
-    loaded = _loaded_files(spark, tables_dir)
-    return loaded.select("file_id", F.posexplode("lines").alias("_p", "_l")).select(
-        "file_id", (F.col("_p") + 1).cast("long").alias("line_no"))
+    lines, loaded = _loaded_lines(spark, tables_dir)
+    return lines.join(loaded, "file_row", "left_semi").select("file_id", "line_no")
 
 
 def align_schema(spark, tables_dir):
-    loaded = _loaded_files(spark, tables_dir)
-    return align_lines(loaded, FLEET_COLUMNS, "file_id")
+    lines, loaded = _loaded_lines(spark, tables_dir)
+    return with_cells(lines.select("file_row", "file_id", "line_no", "fields"), loaded, FLEET_COLUMNS).drop("file_row")
 
 
 def header_layouts(spark, tables_dir):

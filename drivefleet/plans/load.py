@@ -1,12 +1,11 @@
 """Loads into the store: file trees (CSV files and archives) and rows of text cells.
 
-A file-tree load runs, per file and without any shuffle, the parse and the whole-file
-checks; explodes only files that load into lines; lines up each file's fields by
-header name; cleans the cells; drops incomplete lines; keeps the first line per key
-(one shuffle on the key); skips keys the store holds (reading only the months the
-batch touches); converts integers; and appends clustered by month and model. The
-new rows are written once as Parquet before the append, so the load report counts
-them from the same data that is stored rather than seeing them as duplicates.
+A file-tree load writes the lines of all files once, with their file's number; adds up
+the whole-file checks; keeps the first complete line per key (one shuffle on the key);
+skips keys the store holds (reading only the months the batch touches); and only then
+picks the cells by header name, cleans and converts them, and appends clustered by month
+and model. The new rows are written once as Parquet before the append, so the load report
+counts them from the same data that is stored rather than seeing them as duplicates.
 """
 
 from __future__ import annotations
@@ -20,9 +19,9 @@ from drivefleet.functions.cells import clean, month_of
 from drivefleet.operators.prepare import coerce_types, dedup_first, drop_incomplete, new_rows, to_store_rows
 from drivefleet.plans.session import checkpoint_root, materialize
 from drivefleet.plans.store import SnapshotStore
-from drivefleet.schema import MONTH, REQUIRED, STORE_COLUMNS
+from drivefleet.schema import KEY, MONTH, REQUIRED, STORE_COLUMNS
 from drivefleet.sources.file_tree import choose_files
-from drivefleet.sources.scan import BAD_HEADER, LOADED, UNREADABLE, evaluate_once, parse_files
+from drivefleet.sources.scan import BAD_HEADER, LOADED, check_files, parse_lines, with_cells
 
 REPORT_COLUMNS = ["file_id", "file", "member", "status", "rows_read", "incomplete",
                   "duplicate", "inserted", "bad_cells"]
@@ -36,49 +35,6 @@ class LoadResult:
     report: DataFrame
 
 
-def _position_columns(columns: list[str]) -> list[Column]:
-    return [F.array_position(F.col("names"), F.lit(c)).cast("int").alias(f"_at_{c}") for c in columns]
-
-
-def with_positions(parsed: DataFrame, columns: list[str]) -> DataFrame:
-    """Add `_at_<column>`: the 1-based header position of each column (0 if absent),
-    computed once per file."""
-    if not columns:
-        return parsed
-    pos = evaluate_once(parsed, F.struct(*_position_columns(columns)), "_positions")
-    return pos.select(*parsed.columns, "_positions.*")
-
-
-def align_lines(parsed: DataFrame, columns: list[str], *keep: str) -> DataFrame:
-    """One row per data line with a column per name in `columns`, matched by header name.
-
-    Each file's header positions are looked up once per file, before its lines are
-    exploded; a column the header lacks is NULL. Values are never bound by position
-    across files. Values stay raw (untrimmed) text.
-    """
-    with_pos = with_positions(parsed.select(*keep, "names", "lines"), columns)
-    pos_cols = [f"_at_{c}" for c in columns]
-    lines = with_pos.select(*keep, *pos_cols, F.posexplode("lines").alias("_pos", "fields"))
-    picked = [F.when(F.col(p) > 0, F.col("fields")[F.col(p) - 1]).alias(c) for c, p in zip(columns, pos_cols)]
-    return lines.select(*keep, (F.col("_pos") + 1).cast("long").alias("line_no"), *picked)
-
-
-def _incomplete_in_file(columns: list[str]) -> Column:
-    """Per file row: its data lines lacking a required value after cleaning.
-
-    `columns` must include the required columns' `_at_` positions; a required column
-    missing from the header (position 0) makes every line incomplete.
-    """
-    def missing(line):
-        cond = F.lit(False)
-        for c in REQUIRED:
-            at = F.col(f"_at_{c}")
-            cond = cond | F.when(at > 0, clean(line[at - 1])).isNull()
-        return cond
-
-    return F.aggregate("lines", F.lit(0).cast("long"), lambda acc, line: acc + missing(line).cast("long"))
-
-
 def repartition_files(files: DataFrame) -> DataFrame:
     """Spread file rows over the cluster when the input has fewer partitions than cores.
 
@@ -105,67 +61,48 @@ def load_file_tree(files: DataFrame, store: SnapshotStore, roots: list[str] | No
     With on_unknown="fail", a header with an unknown or repeated name stops the load
     before anything is stored; otherwise it rejects its own file only.
 
-    The parse keeps each file in one row for the
-    whole-file checks, then writes a staging table with one row per data line (its
-    cells keyed by header name) and one status row per file. The column list, the
-    first row per key, the report and the append all read that table.
+    The files are read and parsed once, into a staging table with one row per line; the
+    file checks, the first row per key and the report read the columns they need from it.
+    Cells are picked from their line by header position, and only for lines that are new.
     """
     spark = files.sparkSession
     checkpoint_root(spark)
-    tree = choose_files(files, roots, arrival_first)
-    chosen = tree.where("chosen").select("file_id", "root", "path", "member", "load_order", "body")
-    damaged = tree.where("damaged_archive").select("file_id", "root", "path", "member")
-
-    loaded = F.col("status") == LOADED
-    parsed = parse_files(repartition_files(chosen), STORE_COLUMNS)
-    parsed = parsed.select("file_id", "root", "path", "member", "load_order", "status", "rows_read", "names",
-                           F.when(loaded, F.col("lines")).otherwise(F.array().cast("array<array<string>>"))
-                           .alias("lines"))
-    parsed = with_positions(parsed, REQUIRED)
-    parsed = parsed.withColumn("incomplete", F.when(loaded, _incomplete_in_file(REQUIRED))
-                               .otherwise(F.lit(0).cast("long")))
-    file_cols = ["file_id", "root", "path", "member", "load_order", "status", "rows_read", "incomplete"]
-    exploded = parsed.select(*file_cols, "names", F.posexplode_outer("lines").alias("_pos", "fields"))
-    first_of_file = F.col("_pos").isNull() | (F.col("_pos") == 0)
-    staged = materialize(exploded.select(
-        *file_cols, (F.col("_pos") + 1).cast("long").alias("line_no"),
-        F.when(first_of_file & loaded, F.col("names")).alias("names"),
-        F.when(F.col("fields").isNotNull(), F.map_from_arrays("names", "fields")).alias("cells")),
-        "load-staging")
+    tree = choose_files(files, roots, arrival_first).where("chosen OR damaged_archive")
+    file_cols = ["file_id", "root", "path", "member"]
+    parsed = parse_lines(repartition_files(tree).select(*file_cols, "load_order", "body"))
+    staged = materialize(parsed, "load-lines")
+    checked = materialize(check_files(staged, *file_cols), "load-files")
+    loaded = checked.where(F.col("status") == LOADED)
 
     if on_unknown == "fail":
-        bad = staged.where(F.col("status") == BAD_HEADER).select("path", "member").distinct().limit(5).collect()
+        bad = checked.where(F.col("status") == BAD_HEADER).select("path", "member").limit(5).collect()
         if bad:
             raise ValueError("headers with unknown or repeated columns: " + ", ".join("/".join(filter(None, r)) for r in bad))
 
     # Store columns named by loaded files' headers: at most one entry per column. The
     # required ones are always there, also when no file loads.
-    found = staged.where(F.col("names").isNotNull()).select(F.explode("names").alias("n")).distinct().collect()
+    found = loaded.select(F.explode("names").alias("n")).distinct().collect()
     columns = [c for c in STORE_COLUMNS if c in {r.n for r in found} | set(REQUIRED)]
 
-    lines = staged.where(F.col("line_no").isNotNull()).select(
-        "file_id", "load_order", "line_no", *[clean(F.col("cells")[c]).alias(c) for c in columns])
-    winners = dedup_first(drop_incomplete(lines), ["load_order", "line_no", "file_id"])
+    lines = drop_incomplete(staged.where("line_no > 0").join(loaded.select("file_row"), "file_row", "left_semi"))
+    order = ["load_order", "line_no", "file_id"]
+    winners = dedup_first(lines.select(*order, *KEY, "file_row", "fields"), order)
     if not replace and store.has_rows():
         months = sorted(r.m for r in lines.select(month_of("date").alias("m")).distinct().collect())
         winners = new_rows(winners, store.keys(months))
-    typed = coerce_types(winners.drop("load_order", "line_no"), columns)
-    typed = materialize(typed.select("file_id", "bad_cells", *columns, month_of("date").alias(MONTH)), "new-rows")
-
-    per_file = typed.groupBy("file_id").agg(F.count(F.lit(1)).alias("inserted"),
-                                            F.sum("bad_cells").cast("long").alias("bad_cells"))
-    files_part = staged.where(F.col("line_no").isNull() | (F.col("line_no") == 1)).select(
-        "file_id", "root", "path", "member", "status", "rows_read", "incomplete")
-    damaged_part = damaged.select("file_id", "root", "path", "member", F.lit(UNREADABLE).alias("status"),
-                                  F.lit(0).cast("long").alias("rows_read"),
-                                  F.lit(0).cast("long").alias("incomplete"))
-    report = (files_part.unionByName(damaged_part)
-              .join(per_file, "file_id", "left")
+    cells = with_cells(winners.select("file_id", "file_row", "fields"), loaded, columns, clean)
+    typed = coerce_types(cells, columns)
+    typed = materialize(typed.select("file_id", "file_row", "bad_cells", *columns, month_of("date").alias(MONTH)),
+                        "new-rows")
+
+    per_file = typed.groupBy("file_row").agg(F.count(F.lit(1)).alias("inserted"),
+                                             F.sum("bad_cells").cast("long").alias("bad_cells"))
+    report = (checked.join(per_file, "file_row", "left")
               .select("file_id", F.concat_ws("/", F.regexp_replace("root", "/+$", ""), F.col("path")).alias("file"),
                       "member", "status", *_report_counts()))
     report = store.append_report(report, load_id)
 
-    rows = typed.drop("bad_cells")
+    rows = typed.drop("bad_cells", "file_row")
     if replace:
         store.replace(rows.drop("file_id"))
     else:

@@ -14,9 +14,12 @@ file texts, and every later step treats both alike.
 from __future__ import annotations
 
 import io
+import warnings
 import zipfile
+import zlib
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,50 +126,57 @@ def discover_files(files: DataFrame, roots: list[str] | None = None) -> DataFram
 
 
 def _expand_archives(batches):
-    """Open each ZIP archive and emit one row per entry (NULL body if unreadable)."""
+    """Open each ZIP archive and emit its entries one at a time (NULL body if unreadable)."""
+    columns = ["root", "path", "member", "member_index", "arrived_at", "byte_size", "body"]
     for pdf in batches:
-        out = []
         for root, path, mtime, content in zip(pdf["root"], pdf["path"], pdf["modificationTime"], pdf["content"]):
-            try:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for index, info in enumerate(zf.infolist()):
-                        body = None
-                        size = info.file_size
-                        if not info.is_dir():
-                            try:
-                                body = zf.read(info).decode("utf-8")
-                            except (zipfile.BadZipFile, UnicodeDecodeError, OSError, EOFError, ValueError):
-                                body = None
-                        out.append((root, path, info.filename, index, mtime, size, body))
-            except (zipfile.BadZipFile, OSError, EOFError, ValueError):
-                out.append((root, path, None, None, mtime, len(content), None))
-        yield pd.DataFrame(out, columns=["root", "path", "member", "member_index", "arrived_at", "byte_size", "body"])
-
-
-CSV_OR_ZIP = "{*.[cC][sS][vV],*.[zZ][iI][pP]}"
-
-
-def file_tree_from_binary(binary: DataFrame, root: str) -> DataFrame:
-    """Turn rows of Spark's binary file source under `root` into a file-tree frame.
-
-    Loose CSV files become one row each; ZIP archives are opened on the executors,
-    one row per entry. Paths are made relative to `root`.
-    """
-    from drivefleet.plans.session import ship_package
+            for member, index, size, body in _entries(content):
+                yield pd.DataFrame([(root, path, member, index, mtime, size, body)], columns=columns)
+
+
+def _entries(content: bytes):
+    """Name, position, size and text of each entry; one nameless entry for a damaged archive."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+    except (zipfile.BadZipFile, OSError, EOFError, ValueError):
+        yield None, None, len(content), None
+        return
+    with archive:
+        for index, info in enumerate(archive.infolist()):
+            body = None
+            if info.filename.lower().endswith(".csv"):
+                try:
+                    body = archive.read(info).decode("utf-8")
+                except (zipfile.BadZipFile, zlib.error, OSError, EOFError, ValueError, RuntimeError):
+                    body = None
+            yield info.filename, index, info.file_size, body
+
+
+CSV_FILES, ZIP_FILES = "*.[cC][sS][vV]", "*.[zZ][iI][pP]"
 
-    ship_package(binary.sparkSession)
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(_uri_tail(root.rstrip("/"))) + "/", "")
-    raw = binary.select(F.lit(root).alias("root"), rel.alias("path"), "modificationTime", "length", "content")
-    is_zip = F.lower(F.col("path")).endswith(".zip")
-    archives = raw.where(is_zip).select("root", "path", "modificationTime", "content").mapInPandas(
+
+def read_file_tree(reader, root: str) -> DataFrame:
+    """The CSV files and archive entries under `root` as a file-tree frame.
+
+    `reader` is a batch or stream reader of Spark's binary file source. Loose files and
+    archives are listed by their own patterns, so each file is read once. Archives are
+    opened on the executors, one row per entry. Paths are made relative to `root`.
+    """
+    base = root.rstrip("/")
+    reader = reader.option("recursiveFileLookup", "true")
+    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(_uri_tail(base)) + "/", "")
+    csv, archives = (reader.option("pathGlobFilter", pattern).load(base).select(
+        F.lit(root).alias("root"), rel.alias("path"), "modificationTime", "length", "content")
+        for pattern in (CSV_FILES, ZIP_FILES))
+    entries = archives.drop("length").mapInPandas(
         _expand_archives,
         "root string, path string, member string, member_index int, arrived_at timestamp, byte_size long, "
         "body string")
-    loose = raw.where(~is_zip).select(
+    loose = csv.select(
         "root", "path", F.lit(None).cast("string").alias("member"), F.lit(None).cast("int").alias("member_index"),
         F.col("modificationTime").alias("arrived_at"), F.col("length").alias("byte_size"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
-    tree = loose.unionByName(archives)
+    tree = loose.unionByName(entries)
     file_id = F.xxhash64("root", "path", F.coalesce(F.col("member"), F.lit("")))
     return tree.select(file_id.alias("file_id"), *[f.name for f in FILE_TREE_SCHEMA.fields[1:]])
 
@@ -174,31 +184,21 @@ def file_tree_from_binary(binary: DataFrame, root: str) -> DataFrame:
 def list_file_tree(spark: SparkSession, roots: list[str]) -> DataFrame:
     """Read the CSV files and ZIP archives under `roots` into a file-tree frame.
 
-    Files are listed by Spark's binary file source (recursively, any letter case of
-    the extension); archives are opened on the executors, one entry per row. A root
-    that does not exist is skipped. Spark's listing hides names starting with '_' or
+    Files are found at any depth and in any letter case of the extension. A root that does
+    not exist is skipped with a warning. Spark's listing hides names starting with '_' or
     '.', and a file larger than 2 GiB cannot be read as one value.
     """
-    import os
-
-    from pyspark.errors import AnalysisException
+    from drivefleet.plans.session import ship_package
 
-    parts = []
+    ship_package(spark)
+    tree = spark.createDataFrame([], FILE_TREE_SCHEMA)
     for root in roots:
-        base = root.rstrip("/")
-        if "://" not in base and not os.path.exists(base):
-            continue
         try:
-            binary = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                      .option("pathGlobFilter", CSV_OR_ZIP).load(base))
-        except AnalysisException:
-            continue
-        parts.append(file_tree_from_binary(binary, root))
-    if not parts:
-        return spark.createDataFrame([], FILE_TREE_SCHEMA)
-    tree = parts[0]
-    for p in parts[1:]:
-        tree = tree.unionByName(p)
+            tree = tree.unionByName(read_file_tree(spark.read.format("binaryFile"), root))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            warnings.warn(f"skipped {root}: no such folder")
     return tree
 
 

@@ -10,14 +10,16 @@ files load in arrival order.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from drivefleet.plans.load import load_file_tree
+from drivefleet.plans.session import ship_package
 from drivefleet.plans.store import SnapshotStore
-from drivefleet.sources.file_tree import CSV_OR_ZIP, file_tree_from_binary
+from drivefleet.sources.file_tree import read_file_tree
 
 
 # The fixed schema of Spark's binary file source.
@@ -32,24 +34,12 @@ BINARY_FILE_SCHEMA = T.StructType([
 def stream_file_tree(spark: SparkSession, roots: list[str], store: SnapshotStore, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
     """Load CSV files and ZIP archives landing under `roots` into `store`."""
-    streams = []
-    for i, root in enumerate(roots):
-        s = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-             .option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", CSV_OR_ZIP).load(root.rstrip("/"))
-             .withColumn("_root_index", F.lit(i)))
-        streams.append(s)
-    stream = streams[0]
-    for s in streams[1:]:
-        stream = stream.unionByName(s)
+    ship_package(spark)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+    stream = reduce(DataFrame.unionByName, [read_file_tree(reader, root) for root in roots])
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        trees = [file_tree_from_binary(batch.where(F.col("_root_index") == i).drop("_root_index"), root)
-                 for i, root in enumerate(roots)]
-        tree = trees[0]
-        for t in trees[1:]:
-            tree = tree.unionByName(t)
-        load_file_tree(tree, store, roots, arrival_first=True, load_id=f"{checkpoint}#{batch_id}")
+        load_file_tree(batch, store, roots, arrival_first=True, load_id=f"{checkpoint}#{batch_id}")
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -3,6 +3,8 @@
 import os
 
 from drivefleet.plans import jobs
+from drivefleet.sources.file_tree import choose_files, list_file_tree
+from drivefleet.sources.scan import parse_lines
 
 
 def plan(df):
@@ -30,3 +32,18 @@ def test_new_rows_reads_only_required_cells(spark, data_root):
 def test_file_parse_runs_in_the_jvm(spark, data_root):
     text = plan(jobs.align_schema(spark, os.path.join(data_root, "sf0.01")))
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_file_tree_reads_each_kind_of_file_once_per_root(spark, scratch):
+    roots = [os.path.join(scratch, name) for name in ("daily", "backfill")]
+    for root in roots:
+        os.makedirs(root)
+    text = plan(choose_files(list_file_tree(spark, roots), roots))
+    assert text.count("Scan binaryFile") == 4
+
+
+def test_line_parse_keeps_no_parsed_file_in_a_row(spark):
+    files = spark.createDataFrame([(1, "date,model\n2023-07-01,M\n")], "file_id long, body string")
+    lines = parse_lines(files)
+    assert lines.count() == 2
+    assert not any("array<array" in kind for _, kind in lines.dtypes)
