@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from drivefleet.functions.cells import clean, is_iso_date, whole_number_is_bad
 from drivefleet.functions.csv_text import csv_header, normalize_header_name
-from drivefleet.operators.prepare import clean_cells, drop_incomplete
+from drivefleet.operators.prepare import clean_cells, coerce_types, drop_incomplete
 from drivefleet.schema import KEY, REQUIRED, STORE_COLUMNS, STORE_TYPES
 
 
@@ -147,6 +147,22 @@ def duplicate_deliveries(chosen: DataFrame) -> DataFrame:
     return agg.where(F.col("copies") >= 2).select("first_file_id", "copies", "file_ids")
 
 
+def ignored_corrections(rows: DataFrame, stored: DataFrame, cells: list[str], order: str = "row_id") -> DataFrame:
+    """Delivered values that differ from the stored row with the same key, which stays as it is.
+
+    One row per complete line and differing column. A delivered NULL corrects nothing; a
+    stored NULL differs from any value. Integers are compared as numbers.
+    """
+    lines = drop_incomplete(clean_cells(rows.select(order, *cells), cells))
+    delivered = coerce_types(lines, cells, bad_cells=None)
+    others = [c for c in cells if c not in KEY]
+    both = delivered.join(stored.select(*KEY, F.struct(*others).alias("stored")), KEY)
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"stored.{c}").cast("string").alias("stored_value"),
+                                F.col(c).cast("string").alias("delivered_value")) for c in others])
+    differs = lambda v: v["delivered_value"].isNotNull() & ~v["delivered_value"].eqNullSafe(v["stored_value"])
+    return both.select(order, *KEY, F.inline(F.filter(values, differs)))
+
+
 # The same results stated in DuckDB's SQL dialect, for the tests.
 _ISO = "(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(date, '%Y-%m-%d') IS NOT NULL)"
 

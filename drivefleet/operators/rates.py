@@ -117,6 +117,45 @@ def afr_by_power_on_years(df: DataFrame) -> DataFrame:
     return rates_by(aged, "age_years")
 
 
+def counts_by_age(df: DataFrame) -> DataFrame:
+    """drive_days and failures per (model, age_years), rows without sound power-on hours left out."""
+    aged = df.where(F.col("smart_9_raw") >= 0).withColumn("age_years", F.expr("smart_9_raw div 8766"))
+    return aged.groupBy("model", "age_years").agg(
+        F.count(F.lit(1)).alias("drive_days"), F.count_if(_failed()).alias("failures"))
+
+
+def age_adjusted_failures(df: DataFrame) -> DataFrame:
+    """Each model's failures against those expected if its drives failed like the fleet's of the same age.
+
+    A ratio above 1 means that the model fails more often than its age explains. It is
+    NULL where no drive of the fleet failed at the model's ages.
+    """
+    counts = counts_by_age(df)
+    fleet = counts.groupBy("age_years").agg((F.sum("failures") / F.sum("drive_days")).alias("daily_rate"))
+    per_model = counts.join(fleet, "age_years").groupBy("model").agg(
+        F.sum("drive_days").alias("drive_days"), F.sum("failures").alias("failures"),
+        F.sum(F.col("drive_days") * F.col("daily_rate")).alias("expected_failures"))
+    return per_model.withColumn("ratio", F.try_divide(F.col("failures").cast("double"), "expected_failures"))
+
+
+def drive_age_at_failure_by_model(df: DataFrame) -> DataFrame:
+    """Per model with a failure and drive age: its share of the model's failures and of the fleet's rows.
+
+    Failures that lean towards young ages beside the fleet's age mix mean infant
+    mortality, towards old ages wear-out. The windows see one row per model and age.
+    """
+    from pyspark.sql import Window
+
+    counts = counts_by_age(df)
+    fleet = counts.groupBy("age_years").agg(F.sum("drive_days").alias("rows"))
+    fleet = fleet.select("age_years", (F.col("rows") / F.sum("rows").over(Window.partitionBy())).alias("fleet_share"))
+    all_failures = F.sum("failures").over(Window.partitionBy("model"))
+    failed = counts.withColumn("all_failures", all_failures).where("all_failures > 0")
+    return failed.join(fleet, "age_years").select(
+        "model", "age_years", "drive_days", "failures",
+        (F.col("failures") / F.col("all_failures")).alias("failure_share"), "fleet_share")
+
+
 def afr_by_temperature(df: DataFrame) -> DataFrame:
     """Rates per (model, 5-degree band of SMART 194); the band is its lower bound."""
     banded = df.where(F.col("smart_194_raw").isNotNull()).withColumn(
@@ -297,3 +336,26 @@ SELECT attribute, value <> 0 AS nonzero, count(*) AS drive_days, count(*) FILTER
        (100.0::DOUBLE * count(*) FILTER (WHERE failure = 1)) / (count(*) / 365.0::DOUBLE) AS annual_failure_rate
 FROM long WHERE value IS NOT NULL GROUP BY 1, 2
 """
+
+_COUNTS_BY_AGE_SQL = """
+SELECT model, smart_9_raw // 8766 AS age_years, count(*) AS drive_days, count(*) FILTER (WHERE failure = 1) AS failures
+FROM stored_stats WHERE smart_9_raw >= 0 GROUP BY ALL
+"""
+
+AGE_ADJUSTED_FAILURES_SQL = f"""
+WITH counts AS ({_COUNTS_BY_AGE_SQL}),
+fleet AS (SELECT age_years, sum(failures) / sum(drive_days) AS daily_rate FROM counts GROUP BY age_years)
+SELECT model, CAST(sum(drive_days) AS BIGINT) AS drive_days, CAST(sum(failures) AS BIGINT) AS failures,
+       sum(drive_days * daily_rate) AS expected_failures,
+       sum(failures) / nullif(sum(drive_days * daily_rate), 0) AS ratio
+FROM counts JOIN fleet USING (age_years) GROUP BY model
+"""
+
+DRIVE_AGE_AT_FAILURE_BY_MODEL_SQL = f"""
+WITH counts AS ({_COUNTS_BY_AGE_SQL})
+SELECT model, age_years, drive_days, failures,
+       failures / (SELECT sum(m.failures) FROM counts m WHERE m.model = c.model) AS failure_share,
+       (SELECT sum(a.drive_days) FROM counts a WHERE a.age_years = c.age_years)
+         / (SELECT sum(drive_days) FROM counts) AS fleet_share
+FROM counts c WHERE model IN (SELECT model FROM counts WHERE failures > 0)
+"""

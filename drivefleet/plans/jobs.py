@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivefleet.functions.cells import month_of
-from drivefleet.operators import fleet, history, lifetimes, prepare, quality, rates, reliability
+from drivefleet.operators import families, fleet, history, lifetimes, prepare, quality, rates, reliability
 from drivefleet.plans.load import load_file_tree, merge_rows, repartition_files
+from drivefleet.plans.preflight import load_preflight as preflight
 from drivefleet.plans.session import materialize, unique_name, work_location
 from drivefleet.plans.store import SnapshotStore, write_clustered as write_clustered_files
 from drivefleet.schema import FLEET_COLUMNS, FLEET_INTEGER_COLUMNS, FLEET_SMART, MONTH, REQUIRED
@@ -108,6 +109,18 @@ def afr_by_power_on_years(spark, tables_dir):
     return rates.afr_by_power_on_years(stored(spark, tables_dir))
 
 
+def age_adjusted_failures(spark, tables_dir):
+    return rates.age_adjusted_failures(stored(spark, tables_dir))
+
+
+def drive_age_at_failure_by_model(spark, tables_dir):
+    return rates.drive_age_at_failure_by_model(stored(spark, tables_dir))
+
+
+def failure_rates_by_model_family(spark, tables_dir):
+    return families.failure_rates_by_model_family(stored(spark, tables_dir))
+
+
 def afr_by_temperature(spark, tables_dir):
     return rates.afr_by_temperature(stored(spark, tables_dir))
 
@@ -246,6 +259,10 @@ def late_arrivals(spark, tables_dir):
     return quality.late_arrivals(snapshot_rows(spark, tables_dir), 2)
 
 
+def ignored_corrections(spark, tables_dir):
+    return quality.ignored_corrections(snapshot_rows(spark, tables_dir), stored(spark, tables_dir), FLEET_COLUMNS)
+
+
 # -- row preparation ---------------------------------------------------------------
 
 def clean_cells(spark, tables_dir):
@@ -333,6 +350,13 @@ def duplicate_deliveries(spark, tables_dir):
     return quality.duplicate_deliveries(_chosen(spark, tables_dir))
 
 
+def load_preflight(spark, tables_dir):
+    """Check every landing folder in the file tables, and one that no file has landed in."""
+    files = snapshot_files(spark, tables_dir).unionByName(table(spark, tables_dir, "wide_files"))
+    roots = sorted(r.root for r in files.select("root").distinct().collect())
+    return preflight(repartition_files(files), [*roots, "/landing/absent/daily"])
+
+
 def new_store(spark, name):
     """An empty store in a new database and folder."""
     return SnapshotStore(spark, unique_name(name), work_location(spark, name)).create()
@@ -389,6 +413,18 @@ def merge_rows_into_store(spark, tables_dir):
     return appended.select(*STORE_VIEW_COLUMNS)
 
 
+def compact_store(spark, tables_dir):
+    """A store fed by four appends, read back after its crowded months were compacted."""
+    store = seeded_store(spark, tables_dir, "compact_store")
+    rows = snapshot_rows(spark, tables_dir).select("row_id", *FLEET_COLUMNS)
+    cuts = rows.approxQuantile("row_id", [0.25, 0.5, 0.75], 0.01)
+    delivery = sum(((F.col("row_id") > cut).cast("int") for cut in cuts), F.lit(0))
+    for n in range(4):
+        merge_rows(rows.where(delivery == n), store, FLEET_COLUMNS)
+    store.compact()
+    return store.read().select(*STORE_VIEW_COLUMNS)
+
+
 def register_views(spark, tables_dir):
     store = seeded_store(spark, tables_dir, "register_views")
     store.register_views()

@@ -22,6 +22,8 @@ from drivefleet.schema import BASE_COLUMNS, KEY, MONTH, STORE_COLUMNS, STORE_TYP
 
 TABLE = "drive_stats"
 VIEWS = ("drive_days", "failures", "failure_rates")
+#: Size of the files that compaction aims at.
+COMPACT_FILE_BYTES = 128 * 1024 * 1024
 
 # The three views, over the store table named by {table}.
 VIEW_SQL = {
@@ -158,25 +160,63 @@ class SnapshotStore:
         """Append typed rows (with `month`), clustered for reads by month, model, failure."""
         clustered_rows(self._aligned(rows)).write.insertInto(self.table)
 
-    def compact(self, months: list[str]) -> None:
-        """Rewrite the given month partitions as few, clustered files.
+    def crowded_months(self) -> list[str]:
+        """Months with more files than compaction would leave for their size."""
+        files = self.read().select(MONTH, "_metadata.file_path", "_metadata.file_size").distinct()
+        wanted = F.ceil(F.sum("file_size") / COMPACT_FILE_BYTES)
+        months = files.groupBy(MONTH).agg((F.count(F.lit(1)) > 2 * wanted + 1).alias("crowded"))
+        return sorted(r[MONTH] for r in months.where("crowded").collect())
 
-        Streaming appends leave small files per micro-batch; this rewrites only the
-        listed months (dynamic partition overwrite), with the same rows. The rows are
-        first copied under the checkpoint folder, since a table cannot be overwritten
-        while it is being read.
-        """
-        from drivefleet.plans.session import materialize
+    def compact(self, months: list[str] | None = None) -> list[str]:
+        """Rewrite month partitions as few, clustered files; returns the months rewritten.
 
-        if not months:
-            return
-        rows = materialize(self.read().where(F.col(MONTH).isin(months)), "compact")
+        Without `months`, those with many small files are taken and the others left alone.
+        The rows are first copied under the checkpoint folder, and the copy is noted beside
+        the store until the months are rewritten. If a run stops in between, the next one
+        puts back what the copy holds, beside rows appended since.
+        """
+        from drivefleet.plans.session import work_location
+
+        unfinished = self._unfinished_copies()
+        copies = [self.spark.read.parquet(path) for path in unfinished]
+        chosen = set(self.crowded_months() if months is None else months)
+        for copy in copies:
+            chosen |= {r[MONTH] for r in copy.select(MONTH).distinct().collect()}
+        if not chosen:
+            return []
+        rows = self.read().where(F.col(MONTH).isin(sorted(chosen)))
+        for copy in copies:
+            rows = copy.unionByName(rows.join(copy.select(*KEY), KEY, "left_anti"), allowMissingColumns=True)
+        path = work_location(self.spark, "compact") + "/data"
+        rows.write.parquet(path)
+        self._note_copies([path], finished=False)
+        copy = self.spark.read.parquet(path)
+        size = copy.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0] or 0
         with _overwrite_mode(self.spark, "dynamic"):
-            clustered_rows(self._aligned(rows)).write.insertInto(self.table, overwrite=True)
+            laid_out = clustered_rows(self._aligned(copy), size // COMPACT_FILE_BYTES + 1)
+            laid_out.write.insertInto(self.table, overwrite=True)
+        self._note_copies([path, *unfinished], finished=True)
         self.spark.catalog.refreshTable(self.table)
+        return sorted(chosen)
+
+    def _note_copies(self, paths: list[str], finished: bool) -> None:
+        if paths:
+            notes = self.spark.range(1).select(F.explode(F.lit(paths)).alias("copy"), F.lit(finished).alias("finished"))
+            notes.write.mode("append").parquet(f"{self.location}/compaction_log")
+
+    def _unfinished_copies(self) -> list[str]:
+        """Copies of runs that stopped before their months were rewritten."""
+        from pyspark.errors import AnalysisException
+
+        try:
+            notes = self.spark.read.parquet(f"{self.location}/compaction_log")
+        except AnalysisException:  # never compacted
+            return []
+        return [r["copy"] for r in notes.groupBy("copy").agg(F.bool_or("finished").alias("done")).where("NOT done").collect()]
 
     def replace(self, rows: DataFrame) -> None:
         """Replace every stored row by `rows` in one overwrite of all partitions."""
+        self._note_copies(self._unfinished_copies(), finished=True)
         with _overwrite_mode(self.spark, "static"):
             clustered_rows(self._aligned(rows)).write.insertInto(self.table, overwrite=True)
 
@@ -193,7 +233,7 @@ def _overwrite_mode(spark: SparkSession, mode: str):
         spark.conf.set(key, previous)
 
 
-def clustered_rows(rows: DataFrame) -> DataFrame:
+def clustered_rows(rows: DataFrame, partitions: int | None = None) -> DataFrame:
     """Lay rows out so filters on month, model and failure read less.
 
     Range partitioning on (month, model, serial_number) gives each task a contiguous
@@ -201,7 +241,8 @@ def clustered_rows(rows: DataFrame) -> DataFrame:
     sorting by (month, model, failure) within each task keeps Parquet's min/max
     statistics on model and failure tight, so row groups can be skipped.
     """
-    return (rows.repartitionByRange(MONTH, "model", "serial_number")
+    layout = [MONTH, "model", "serial_number"]
+    return (rows.repartitionByRange(*([partitions] if partitions else []), *layout)
             .sortWithinPartitions(MONTH, "model", "failure"))
 
 

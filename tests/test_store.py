@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from drivefleet.functions.cells import month_of
 from drivefleet.plans.session import unique_name
 from drivefleet.plans.store import SnapshotStore, write_clustered
@@ -48,6 +50,31 @@ def test_compact_keeps_rows_and_other_months(spark, scratch):
     assert len(store.read().inputFiles()) < files_before
 
 
+def test_compact_takes_crowded_months_and_survives_a_stop(spark, scratch, monkeypatch):
+    store = SnapshotStore(spark, unique_name("compact"), os.path.join(scratch, "d")).create()
+    january = [r for r in ROWS if r[0].startswith("2024-01")][0]
+    for n in range(5):
+        store.append(rows(spark, [(january[0], f"s{n}", *january[2:])]))
+    before = sorted(map(tuple, store.read().collect()), key=repr)
+
+    aligned = store._aligned
+
+    def stop_midway(_):
+        aligned(rows(spark, [(january[0], "s0", *january[2:])])).write.insertInto(store.table, overwrite=True)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "_aligned", stop_midway)
+        with pytest.raises(RuntimeError):
+            store.compact()
+    assert store.read().count() == 1
+    store.append(rows(spark, [(january[0], "later", *january[2:])]))
+    assert store.compact() == ["2024-01"]
+    after = sorted(map(tuple, store.read().collect()), key=repr)
+    assert [r for r in after if "later" not in r] == before and len(after) == len(before) + 1
+    assert store.compact() == []
+
+
 def test_month_filter_reads_one_partition(spark, scratch):
     path = os.path.join(scratch, "clustered")
     write_clustered(rows(spark), path)
