@@ -72,24 +72,43 @@ def find_duplicates(docs: DataFrame) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """`docs` without the rows that `find_duplicates` drops; same columns."""
-    kept = find_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    once = Window.partitionBy("_kept_id").orderBy(F.col("_kept_id"))
+    kept = find_duplicates(docs).where("kept").select("doc_id", F.unhex("text_sha256").alias("digest"))
+    return take_rows(docs, kept, _digest(_bare(F.col("text"))))
+
+
+def take_rows(docs: DataFrame, kept: DataFrame, digest: Column) -> DataFrame:
+    """The rows of `docs` that `kept` names by doc_id and digest, which `digest` works out
+    for `docs`. Ids may be null or stand for several texts. Of rows alike in both, only one
+    with the longest text is returned.
+    """
+    # nulls within structs are equal, so one key serves the join and the window
+    named = kept.select(F.struct("doc_id", "digest").alias("_kept_row"))
+    keyed = docs.withColumn("_row", F.struct(F.col("doc_id"), digest.alias("digest")))
+    once = Window.partitionBy("_row").orderBy(F.desc(F.char_length(F.coalesce("text", F.lit("")))))
     return (
-        docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")))
+        keyed.join(named, F.col("_row") == F.col("_kept_row"))
         .withColumn("_copy", F.row_number().over(once))
         .where("_copy = 1")
         .select(*[docs[c] for c in docs.columns])
     )
 
 
+def _bare(text: Column) -> Column:
+    return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, "")
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
 def _digest_rows(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    bare = F.regexp_replace(text, WHITE_SPACE, "")
+    bare = _bare(F.col("text"))
     run = F.spark_partition_id() * RUNS_PER_PARTITION + F.pmod(F.xxhash64("doc_id"), F.lit(RUNS_PER_PARTITION)).cast("int")
     return docs.select(
         "doc_id",
         F.char_length(text).alias("n_chars"),
-        F.unhex(F.sha2(bare, 256)).alias("digest"),
+        _digest(bare).alias("digest"),
         F.char_length(bare).alias("n_kept_chars"),
         run.alias("run"),
     )

@@ -59,6 +59,13 @@ def test_exact_duplicates_of_odd_rows(odd_docs, no_docs):
     assert left.count() == len(groups)
 
 
+def test_texts_without_an_id_of_their_own_stay(spark):
+    """Made-up rows: null ids, and one id on two texts."""
+    rows = [(None, "a b"), (None, "ab"), (None, "c"), (None, "c"), (None, None), (1, "d"), (1, "e"), (1, "e "), (2, "d")]
+    left = exact_dedup.drop_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=repr) == sorted([(None, "a b"), (None, "c"), (None, None), (1, "d"), (1, "e ")], key=repr)
+
+
 def test_tree_merge_over_many_runs(spark, monkeypatch):
     monkeypatch.setattr(exact_dedup, "FAN_IN", 2)
     docs = spark.range(400).selectExpr("id AS doc_id", "CASE WHEN id % 3 = 0 THEN 'same' ELSE concat('t', id % 50) END AS text").repartition(7)
