@@ -13,10 +13,11 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
+from drivefleet.llm.exact_dedup import take_rows
 from drivefleet.plans.session import materialize
 
 SHINGLE_WORDS = 3
@@ -47,16 +48,19 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(hashes)).tobytes(), "big")
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id and fingerprint (a signed 64-bit integer) of every whole text."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, digests: bool = False) -> DataFrame:
+    """doc_id and fingerprint (a signed 64-bit integer) of every whole text; with
+    `digests` also its SHA-256, as digest."""
 
     def hash_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.array([simhash(t.as_buffer().to_pybytes(), shingle_words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "fingerprint"])
+            columns = [batch.column(0), pa.array(prints.view(np.int64)), *batch.columns[2:]]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "fingerprint", "digest"][: len(columns)])
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(hash_texts, "doc_id long, fingerprint long")
+    text = F.coalesce("text", F.lit("")).cast("binary").alias("text")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, *([_digest().alias("digest")] if digests else []))
+    return texts.mapInArrow(hash_texts, "doc_id long, fingerprint long" + ", digest binary" * digests)
 
 
 def near_links(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
@@ -125,23 +129,38 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     Reads doc_id and text only. An empty table gives no rows.
 
     Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id of
-    the group.
+    the group; null if no document of the group has an id.
     """
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
-    roots = connect(near_links(nodes, max_distance))
-    groups = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return prints.join(groups, "fingerprint").select(
+    least = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
+    groups = materialize(least.join(_roots(prints, max_distance), "fingerprint"), "near-groups")
+    named = groups.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return prints.join(groups.drop("doc_id").join(named, "root"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """`docs` with only the first document of each group of near copies; same columns."""
-    kept = near_duplicates(docs).where("doc_id <=> component_id").select(F.col("doc_id").alias("_kept_id")).distinct()
-    once = Window.partitionBy("_kept_id").orderBy("_kept_id")
-    joined = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept_id")))
-    return joined.withColumn("_copy", F.row_number().over(once)).where("_copy = 1").select(*[docs[c] for c in docs.columns])
+    """`docs` with only the first document of each group of near copies; same columns.
+
+    Documents without an id come last. Ids may stand for several texts.
+    """
+    prints = materialize(fingerprints(docs, digests=True), "fingerprints")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "digest")).alias("first")
+    firsts = prints.groupBy("fingerprint").agg(first)
+    kept = firsts.join(_roots(prints, MAX_DISTANCE), "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
+    return take_rows(docs, kept.select("first.doc_id", "first.digest"), _digest())
+
+
+def _roots(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each distinct fingerprint and the least one of its group, root."""
+    distinct = prints.select("fingerprint").distinct()
+    roots = connect(near_links(distinct.withColumn("node", F.col("fingerprint")), max_distance))
+    return distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select("fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
 def _signed(bits: int) -> int:
@@ -169,7 +188,7 @@ def _links(rows: pa.Table, radius: int) -> Iterator[pa.RecordBatch]:
         left = slice(a, a + TILE)
         for b in range(a, len(node), TILE):
             right = slice(b, b + TILE)
-            if group[b] > group[left][-1] or (group[b] == group[a] and int(ones[b]) - int(ones[left][-1]) > radius):
+            if group[b] > group[left][-1] or (group[b] == group[left][-1] and int(ones[b]) - int(ones[left][-1]) > radius):
                 break
             near = np.bitwise_count(prints[left, None] ^ prints[None, right]) <= radius
             near &= (group[left, None] == group[None, right]) & (label[left, None] != label[None, right])

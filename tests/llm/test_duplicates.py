@@ -111,3 +111,16 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     left = simhash.keep_one_per_group(odd_docs)
     assert left.columns == odd_docs.columns
     assert left.count() == len({r.component_id for r in rows})
+
+
+def test_near_groups_without_ids_of_their_own(spark):
+    """Made-up rows: two texts under one id, and near copies without any id."""
+    one, two, three = ("".join(f"{w}{i} " for i in range(300)) for w in ("red", "blue", "green"))
+    rows = [(1, one), (1, two), (2, one), (3, two), (None, three), (None, three + "end0 end1 end2 end3"), (None, "alone")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    groups = simhash.near_duplicates(docs).collect()
+    assert len(groups) == len(rows)
+    assert len({r.fingerprint for r in groups if r.doc_id is None}) == 3
+    assert {r.component_id for r in groups if r.doc_id is None} == {None}
+    left = [r.text for r in simhash.keep_one_per_group(docs).collect()]
+    assert len(left) == 4 and {one, two, "alone"} < set(left)
