@@ -25,8 +25,11 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hgroup html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul".split()
 )
-#: Elements whose text is never shown as text of the page.
-HIDDEN = frozenset("button datalist head iframe math noscript object option script select style svg template textarea title".split())
+#: Elements whose text is never shown as text of the page. The head is not one of them: its
+#: tags may be left out, and what may stand in it is hidden by itself.
+HIDDEN = frozenset("annotation annotation-xml button datalist iframe noscript object option script select style svg template textarea title".split())
+#: Elements that a slash at the end of the start tag closes.
+SELF_CLOSING = frozenset("annotation annotation-xml math svg".split())
 #: Elements that say what everything within them is for.
 REGIONS = frozenset("article aside footer form header main nav".split())
 #: An element that starts ends an open element of these kinds, unless one of the others holds it.
@@ -56,7 +59,7 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if self.hidden:
-            if tag == "body":  # a head that was never closed
+            if tag == "body":  # an element of the head that was never closed
                 self.hidden = ""
             else:
                 self.hidden_depth += tag == self.hidden
@@ -86,7 +89,8 @@ class Page(HTMLParser):
             self.texts.append((self.open[-1][1], " "))
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)  # a slash does not close an HTML element
+        if tag not in SELF_CLOSING:  # a slash does not close an HTML element
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if self.hidden:

@@ -115,6 +115,13 @@ def test_page_texts(spark, small_tables):
     assert all(r.n_chars == len(r.text) > 0 for r in jobs.page_texts(spark, small_tables).collect())
 
 
+def test_pages_with_tags_left_out_and_formulas():
+    shown = lambda html: " ".join("".join(text for _, text in main_text.read_page(html).texts).split())
+    assert shown("<html><head><title>T</title><meta charset=utf-8><p>First<p>Second") == "First Second"
+    assert shown('<article><p>One <svg width="1"/>two</p><p>three <svg><svg/><text>no</text></svg>four</p></article>') == "One two three four"
+    assert shown("<p>If <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math> holds") == "If x=1 holds"
+
+
 def test_marginals_are_exact_and_held_out_pages_are_read():
     model = main_text.fit_tree_model(labelled_pages.compose_pages(300))
     pages = [main_text.read_page(h) for h in labelled_pages.compose_pages(100, seed=5)]
