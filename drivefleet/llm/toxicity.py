@@ -27,8 +27,10 @@ LOOK_ALIKES = {
 }
 #: Costs, in nats, of the channel's changes.
 DROP_SIGN, DROP_MASK, DROP_DIGIT, DROP_REPEAT, LOOK_ALIKE = 0.5, 4.0, 9.0, 0.5, 0.3
+#: Double letters are common in clean spelling too.
+DROP_DOUBLE = 1.5
 OUTER = ".,;:!?\"'()[]{}<>%&#*$-_=|/\\~`…»«“”‘’"
-REPEATED = re.compile(r"(.)\1\1")
+DOUBLED, REPEATED = re.compile(r"(.)\1"), re.compile(r"(.)\1\1")
 WORDLIKE = re.compile(r"[^\W\d_]")
 
 #: Character classes of the language model: other, a to z, letters beyond ASCII.
@@ -92,13 +94,14 @@ def restore(word: str, costs: list) -> str:
     """
     word = word.lower()
     if word.isalpha() and not REPEATED.search(word):
-        return word
+        return DOUBLED.sub(lambda double: _read_double(double, costs), word)
     best: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}
     run = 0
     for i, char in enumerate(word):
         run = run + 1 if i and word[i - 1] == char else 1
         if char.isalpha():
-            readings, drop = [(char, 0.0)], DROP_REPEAT if run > 1 and word[i - run + 1 : i - run + 4] == char * 3 else None
+            repeat = DROP_REPEAT if word[i - run + 1 : i - run + 4] == char * 3 else DROP_DOUBLE
+            readings, drop = [(char, 0.0)], repeat if run > 1 else None
         else:
             readings = [(c, LOOK_ALIKE) for c in LOOK_ALIKES.get(char, "")]
             drop = DROP_DIGIT if char.isdigit() else DROP_MASK if char == "*" else DROP_SIGN
@@ -120,6 +123,18 @@ def restore(word: str, costs: list) -> str:
     return "".join(reversed(letters))
 
 
+def _class_of(letter: str) -> int:
+    return ord(letter) - 96 if "a" <= letter <= "z" else 0 if letter in " " else CLASSES - 1
+
+
+def _read_double(double: re.Match, costs: list) -> str:
+    """One or both of two equal letters. With only letters around them, the lattice's best
+    path depends on their neighbours alone."""
+    word, (start, end) = double.string, double.span()
+    a, b, c = (_class_of(word[i:j]) for i, j in ((max(start - 1, 0), start), (start, start + 1), (end, end + 1)))
+    return double[1] if DROP_DOUBLE + costs[a][b][c] < costs[a][b][b] + costs[b][b][c] else double[0]
+
+
 def parts_of(word: str) -> list[str]:
     """A restored word and its beginnings, as the scores know them."""
     return [word + "$", *(word[:n] for n in BEGINNINGS if n <= len(word))]
@@ -137,6 +152,8 @@ class Speller(dict):
             self.clear()
         core = word if word.isalpha() else word.strip(OUTER)
         readings = {restore(core, self.costs)} if WORDLIKE.search(core) else set()
+        if core.isalpha():
+            readings.add(core)  # a double letter may be meant
         if core != word and (word[0] in LOOK_ALIKES or word[-1] in LOOK_ALIKES) and WORDLIKE.search(word) and not word.startswith(core):
             readings.add(restore(word, self.costs))
         self[word] = found = self.value(readings)

@@ -68,6 +68,11 @@ def test_disguised_insults_are_found(spark, insults, odd_docs, no_docs):
     assert toxicity.score_toxicity(odd_docs, insults.limit(0)).where("is_toxic").count() == 0
 
 
+def test_doubled_letters_are_read_as_one():
+    costs = toxicity.character_costs(np.zeros(toxicity.CLASSES**3)).tolist()
+    assert [toxicity.restore(w, costs) for w in ("stinnker", "ggrumbler", "stinkerr")] == ["stinker", "grumbler", "stinker"]
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     rows = jobs.document_toxicity(spark, f"{data_root}/sf0.1").join(labels, "doc_id").where("held_out AND toxic IS NOT NULL").collect()
