@@ -27,8 +27,8 @@ LOOK_ALIKES = {
 }
 #: Costs, in nats, of the channel's changes.
 DROP_SIGN, DROP_MASK, DROP_DIGIT, DROP_REPEAT, LOOK_ALIKE = 0.5, 4.0, 9.0, 0.5, 0.3
-#: Double letters are common in clean spelling too.
-DROP_DOUBLE = 1.5
+#: Double letters and spaces are common in clean spelling too.
+DROP_DOUBLE, DROP_SPACE = 1.5, 1.0
 OUTER = ".,;:!?\"'()[]{}<>%&#*$-_=|/\\~`…»«“”‘’"
 DOUBLED, REPEATED = re.compile(r"(.)\1"), re.compile(r"(.)\1\1")
 WORDLIKE = re.compile(r"[^\W\d_]")
@@ -87,10 +87,11 @@ def character_costs(trigrams: np.ndarray) -> np.ndarray:
 
 
 def restore(word: str, costs: list) -> str:
-    """The likeliest clean reading of a word, lower-cased letters only.
+    """The likeliest clean reading of a word, in lower-cased letters.
 
-    `costs` is `character_costs` as nested lists. Plain words have one reading and come
-    back as they are.
+    `costs` is `character_costs` as nested lists. Plain words without a double letter have
+    one reading and come back as they are. Pieces with spaces between them may be read as
+    one word or several; a space then stands at each word's end.
     """
     word = word.lower()
     if word.isalpha() and not REPEATED.search(word):
@@ -102,6 +103,8 @@ def restore(word: str, costs: list) -> str:
         if char.isalpha():
             repeat = DROP_REPEAT if word[i - run + 1 : i - run + 4] == char * 3 else DROP_DOUBLE
             readings, drop = [(char, 0.0)], repeat if run > 1 else None
+        elif char == " ":
+            readings, drop = [(char, 0.0)], DROP_SPACE
         else:
             readings = [(c, LOOK_ALIKE) for c in LOOK_ALIKES.get(char, "")]
             drop = DROP_DIGIT if char.isdigit() else DROP_MASK if char == "*" else DROP_SIGN
@@ -110,7 +113,7 @@ def restore(word: str, costs: list) -> str:
             if drop is not None and ((a, b) not in after or cost + drop < after[a, b][0]):
                 after[a, b] = (cost + drop, path)
             for letter, change in readings:
-                c = ord(letter) - 96 if "a" <= letter <= "z" else CLASSES - 1
+                c = _class_of(letter)
                 total = cost + change + costs[a][b][c]
                 if (b, c) not in after or total < after[b, c][0]:
                     after[b, c] = (total, (path, letter))
@@ -135,6 +138,15 @@ def _read_double(double: re.Match, costs: list) -> str:
     return double[1] if DROP_DOUBLE + costs[a][b][c] < costs[a][b][b] + costs[b][b][c] else double[0]
 
 
+def doubtful_spaces(costs: np.ndarray) -> np.ndarray:
+    """Whether a space is likelier to split a word than to end one, by the classes of the
+    two characters before it and the two after it."""
+    a, b, c, d = np.ogrid[:CLASSES, :CLASSES, :CLASSES, :CLASSES]
+    doubtful = DROP_SPACE + costs[a, b, c] + costs[b, c, d] < costs[a, b, 0] + costs[b, 0, c] + costs[0, c, d]
+    doubtful[:, 0] = doubtful[:, :, 0] = False  # signs end words
+    return doubtful
+
+
 def parts_of(word: str) -> list[str]:
     """A restored word and its beginnings, as the scores know them."""
     return [word + "$", *(word[:n] for n in BEGINNINGS if n <= len(word))]
@@ -146,29 +158,44 @@ class Speller(dict):
     def __init__(self, costs: np.ndarray, value):
         super().__init__()
         self.costs, self.value = costs.tolist(), value
+        self.doubtful, self.classes = doubtful_spaces(costs), class_table()
 
     def __missing__(self, word: str):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        core = word if word.isalpha() else word.strip(OUTER)
-        readings = {restore(core, self.costs)} if WORDLIKE.search(core) else set()
+        if word.isalpha():
+            self[word] = found = self.value({word, restore(word, self.costs)})  # a double letter may be meant
+            return found
+        core = word.strip(OUTER)
+        read = restore(core, self.costs).split() if WORDLIKE.search(core) else []
+        # words end in doubt within a run of letters, so up to three are also read as one
+        readings = {"".join(read[i : i + n]) for i in range(len(read)) for n in (1, 2, 3)}
         if core.isalpha():
-            readings.add(core)  # a double letter may be meant
+            readings.add(core)
         if core != word and (word[0] in LOOK_ALIKES or word[-1] in LOOK_ALIKES) and WORDLIKE.search(word) and not word.startswith(core):
             readings.add(restore(word, self.costs))
         self[word] = found = self.value(readings)
         return found
 
     def words(self, text: str) -> set[str]:
-        """The words of a text; letters set apart by spaces are put together again."""
+        """The words of a text, and the runs of pieces that words may have been split into."""
         words = text.lower().split()
-        single = np.fromiter(map(len, words), np.int64, len(words)) == 1
         found = set(words)
-        if len(words) > 3 and (single[3:] & single[2:-1] & single[1:-2] & single[:-3]).any():
-            edges = np.flatnonzero(np.diff(single, prepend=False, append=False))
-            for start, end in zip(edges[::2].tolist(), edges[1::2].tolist()):
-                # a stray one-letter word may stand before the spaced one
-                found.update("".join(words[i:end]) for i in range(start, min(start + 3, end - 3)))
+        if len(words) < 2:
+            return found
+        single = np.fromiter(map(len, words), np.int64, len(words)) == 1
+        held = np.frombuffer(f"  {' '.join(words)}  ".encode(), np.uint8)
+        spaces = np.flatnonzero(held[2:-2] == 32) + 2
+        around = self.classes[held]
+        split = self.doubtful[around[spaces - 2], around[spaces - 1], around[spaces + 1], around[spaces + 2]] | (single[1:] & single[:-1])
+        found.update([words[i] + words[i + 1] for i in np.flatnonzero(split).tolist()])
+        edges = np.flatnonzero(np.diff(split, prepend=False, append=False))
+        starts, ends = edges[::2], edges[1::2]
+        longer = ends - starts > 1
+        for start, end in zip(starts[longer].tolist(), ends[longer].tolist()):
+            # only among single letters does one space depend on the next
+            between = " " if (single[start:end] & single[start + 1 : end + 1]).any() else ""
+            found.add(between.join(words[start : end + 1]))
         return found
 
 

@@ -73,6 +73,14 @@ def test_doubled_letters_are_read_as_one():
     assert [toxicity.restore(w, costs) for w in ("stinnker", "ggrumbler", "stinkerr")] == ["stinker", "grumbler", "stinker"]
 
 
+def test_split_and_doubled_insults_are_found(spark, insults):
+    """Made-up disguises: letters and pieces set apart, and one letter doubled."""
+    docs = ["b a d a s t i n k e r g o", "stin ker", "stinnker", "grrumbler", "s tinker", "b a d o", "grub on"]
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(docs)], "doc_id long, text string")
+    rows = toxicity.score_toxicity(table.union(insults.select("doc_id", "text").where("doc_id >= 100")), insults, insults).where("doc_id < 100").collect()
+    assert sorted(r.doc_id for r in rows if r.is_toxic) == [0, 1, 2, 3, 4]
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     rows = jobs.document_toxicity(spark, f"{data_root}/sf0.1").join(labels, "doc_id").where("held_out AND toxic IS NOT NULL").collect()
