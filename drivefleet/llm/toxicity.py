@@ -10,7 +10,7 @@ and word beginnings that labelled toxic documents use and clean ones don't.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -42,8 +42,6 @@ TRAINING_DOCS = 20_000
 MIN_PRECISION, MIN_TEXTS = 0.85, 3
 #: Strength of evidence, on the chi-square scale, of words that need no further reason.
 CERTAIN = 30
-#: Candidates for telling words that are weighed against each other at most.
-MAX_CANDIDATES = 2_000
 #: Lengths of the word beginnings that are scored beside whole words.
 BEGINNINGS = range(4, 9)
 #: Words whose score each Python worker remembers.
@@ -239,7 +237,8 @@ def fit_word_scores(docs: DataFrame, labels: DataFrame, costs: np.ndarray, max_d
     odds = F.log((F.col("toxic") / sizes[1]) / ((F.col("clean") + 0.5) / sizes[0]))
     # 15 on the chi-square scale: about one part in ten thousand gets there by chance
     preferred = parts.where((F.col("toxic") / (n + 0.5) > MIN_PRECISION) & (strength > 15))
-    found = preferred.orderBy(F.desc(strength), "part").limit(MAX_CANDIDATES).select("part", "clean", "toxic", odds.alias("odds"), strength.alias("strength")).collect()
+    found = preferred.select("part", "clean", "toxic", odds.alias("odds"), strength.alias("strength")).collect()
+    found.sort(key=lambda r: (-r["strength"], r["part"]))
     place = {r["part"]: i for i, r in enumerate(found)}
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,22 +247,24 @@ def fit_word_scores(docs: DataFrame, labels: DataFrame, costs: np.ndarray, max_d
             held = [sorted({p for w in speller.words(t.as_py()) for p in speller[w]}) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.int32()))], ["held"])
 
-    toxic = texts.where("toxic = 1").select("text").mapInArrow(locate, "held array<int>").collect()
-    holds = np.zeros((len(toxic), len(found)), bool)
-    for row, r in zip(holds, toxic):
-        row[r["held"]] = True
     clean = np.array([r["clean"] for r in found])
-    certain = [i for i, r in enumerate(found) if r["strength"] > CERTAIN and r["toxic"] > 50 * r["clean"]]
+    certain = {i for i, r in enumerate(found) if r["strength"] > CERTAIN and r["toxic"] > 50 * r["clean"]}
     scores = {found[i]["part"]: found[i]["odds"] for i in certain}
-    holds = holds[~holds[:, certain].any(axis=1)]
+    held = [r["held"] for r in texts.where("toxic = 1").select("text").mapInArrow(locate, "held array<int>").toLocalIterator()]
+    unexplained = {i: np.array(h, np.int64) for i, h in enumerate(held) if h and certain.isdisjoint(h)}
+    holders, gain = defaultdict(list), np.zeros(len(found), np.int64)
+    for i, parts in unexplained.items():
+        gain[parts] += 1
+        for part in parts.tolist():
+            holders[part].append(i)
     while len(found):
-        gain = holds.sum(axis=0)
         useful = (gain >= MIN_TEXTS) & (gain > MIN_PRECISION * (gain + clean))
         if not useful.any():
             break
         best = int(np.argmax(np.where(useful, gain - 5 * clean, -np.inf)))
         scores[found[best]["part"]] = found[best]["odds"]
-        holds = holds[~holds[:, best]]
+        for i in holders[best]:
+            gain[unexplained.pop(i, [])] -= 1
     return scores
 
 

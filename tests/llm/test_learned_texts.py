@@ -81,6 +81,18 @@ def test_split_and_doubled_insults_are_found(spark, insults):
     assert sorted(r.doc_id for r in rows if r.is_toxic) == [0, 1, 2, 3, 4]
 
 
+def test_every_insult_of_a_large_vocabulary_counts(spark):
+    """Made-up texts with 700 insults, each in a dozen of them."""
+    draw = np.random.default_rng(4)
+    names = sorted({"".join(draw.permutation(list("abcdefghiklmnoprstuvwz"))[:9]) for _ in range(700)})
+    rows = [(i, f"you {names[i % len(names)]} there {i}", 1) for i in range(12 * len(names))]
+    rows += [(len(rows) + i, f"you are there {i}", 0) for i in range(len(rows))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    costs = toxicity.character_costs(toxicity.count_trigrams(docs))
+    scores = toxicity.fit_word_scores(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"), costs)
+    assert [n for n in names if scores.keys().isdisjoint(toxicity.parts_of(n))] == []
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     rows = jobs.document_toxicity(spark, f"{data_root}/sf0.1").join(labels, "doc_id").where("held_out AND toxic IS NOT NULL").collect()
