@@ -1,7 +1,7 @@
 """Ready-to-run jobs over a folder of tables: one per operator.
 
-Each takes (spark, tables_dir), where tables_dir holds documents, labels and pages as
-Parquet, and returns a DataFrame.
+Each takes (spark, tables_dir), where tables_dir holds documents, labels, benchmark and pages
+as Parquet, and returns a DataFrame.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from drivefleet.llm import digest, exact_dedup, language, main_text, mixing, packing, simhash, token_store, toxicity, url_filter
+from drivefleet.llm import digest, exact_dedup, language, main_text, mixing, packing, quality_rules, ranked_search, simhash, token_store, toxicity, url_filter
 from drivefleet.llm.tokens import read_tokenizer
 from drivefleet.llm.url_filter import Rule
 from drivefleet.plans.session import ship_package, work_location
@@ -94,3 +94,17 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document in training sequences of four lengths."""
     return packing.pack_texts(read_table(spark, tables_dir, "documents"), read_tokenizer())
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    index = ranked_search.build_index(read_table(spark, tables_dir, "documents"))
+    return ranked_search.search(index, read_table(spark, tables_dir, "benchmark"), k=10)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned outside the held-out fold."""
+    docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+    model = quality_rules.fit_rules(docs, labels.where(fold(4) != 2).select("doc_id", F.col("quality").alias("label")))
+    held_out = F.coalesce(fold(4) == 2, F.lit(False))
+    return quality_rules.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
