@@ -74,7 +74,7 @@ QUALIFY rank <= 10
 """
 
 
-def build_index(docs: DataFrame) -> DataFrame:
+def build_index(docs: DataFrame, segment_words: int = SEGMENT_WORDS) -> DataFrame:
     """Index the whole texts of `docs` (doc_id, text) by their terms.
 
     Documents without a term, null and empty texts among them, can't be found and are left
@@ -92,7 +92,7 @@ def build_index(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1)):
                 segment.add(doc_id.as_py(), text.as_py())
-                if segment.n_terms >= SEGMENT_WORDS:
+                if segment.n_terms >= segment_words:
                     yield from segment.rows(next(numbers))
                     segment = SegmentBuilder()
         yield from segment.rows(next(numbers))

@@ -3,6 +3,8 @@ import re
 from collections import Counter
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,17 +42,40 @@ def test_search_agrees_with_scoring_every_document(spark, odd_docs, k):
     assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, plain_search(rows, items, k)))
 
 
-def test_search_over_many_segments_and_blocks(spark, small_tables, monkeypatch):
-    """Small segments, blocks and passes find the same as the statement in SQL."""
+def test_search_over_many_segments_and_passes(spark, small_tables, monkeypatch):
     tables = duckdb.connect()
     for name in ("documents", "benchmark"):
         tables.sql(f"CREATE VIEW {name} AS FROM '{small_tables}/{name}.parquet'")
     expected = sorted(tables.sql(ranked_search.RANKED_SEARCH_SQL).fetchall())
-    monkeypatch.setattr(ranked_search, "SEGMENT_WORDS", 20_000)
+    assert sorted(map(tuple, jobs.ranked_documents(spark, small_tables).collect())) == expected
+    monkeypatch.setattr(ranked_search, "TERMS_AT_ONCE", 300)
+    index = ranked_search.build_index(jobs.read_table(spark, small_tables, "documents"), segment_words=20_000)
+    assert index.where("term IS NULL").count() > 3
+    assert sorted(map(tuple, ranked_search.search(index, jobs.read_table(spark, small_tables, "benchmark")).collect())) == expected
+
+
+def test_blocks_that_cannot_matter_are_skipped(monkeypatch):
+    """In small blocks, the best documents of a made-up segment are those of a full scan."""
     monkeypatch.setattr(ranked_search, "BLOCK", 4)
     monkeypatch.setattr(ranked_search, "BLOCKS_AT_ONCE", 2)
-    monkeypatch.setattr(ranked_search, "TERMS_AT_ONCE", 300)
-    assert sorted(map(tuple, jobs.ranked_documents(spark, small_tables).collect())) == expected
+    rng = np.random.default_rng(5)
+    builder, held = ranked_search.SegmentBuilder(), []
+    for i in range(400):
+        held.append(rng.zipf(1.4, rng.integers(1, 60)) % 50)
+        builder.add(i, " ".join(f"t{t}" for t in held[-1]).encode())
+    n_terms = sum(map(len, held))
+    segment = ranked_search.Segment(pa.Table.from_batches(builder.rows(0)), 400, n_terms)
+    decoded = []
+    decode = ranked_search.Postings.decode
+    monkeypatch.setattr(ranked_search.Postings, "decode", lambda self, blocks: decoded.append(len(blocks)) or decode(self, blocks))
+    for _ in range(50):
+        weights = {f"t{t}": int(w) for t, w in zip(rng.integers(0, 50, 8), rng.integers(1, 7000, 8))}
+        norm = lambda words: 10 + 90 * len(words) * 400 // n_terms
+        score = lambda words: sum(w * (10**9 * n // (1000 * n + 8 * norm(words))) for t, w in weights.items() if (n := int((words == int(t[1:])).sum())))
+        expected = sorted(((-score(words), i) for i, words in enumerate(held) if score(words)))[:5]
+        docs, scores = segment.best(weights, 5)
+        assert [(-s, segment.doc_ids[d]) for d, s in zip(docs, scores.tolist())] == expected
+    assert sum(decoded) < 50 * 8 * segment.n_blocks / 2
 
 
 def test_segments_split_long_texts_between_words(monkeypatch):
