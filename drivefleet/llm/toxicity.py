@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -150,21 +151,39 @@ def parts_of(word: str) -> list[str]:
     return [word + "$", *(word[:n] for n in BEGINNINGS if n <= len(word))]
 
 
+def possible_starts(parts: Iterable[str]) -> set[str]:
+    """First three letters, as written, of all words of letters that may be read as one of
+    the parts: reading such a word only drops repeated letters."""
+    stretch = lambda p, times: "".join(letter * n for letter, n in zip(p, times))[:3]
+    return {stretch(p.rstrip("$"), times) for p in parts for times in product((1, 2, 3), repeat=3)}
+
+
 class Speller(dict):
-    """Remembers a value for each word as written, worked out from the restored word."""
+    """Remembers a value for each word as written, worked out from the restored word.
 
-    def __init__(self, costs: np.ndarray, value):
+    If only some `parts` give a value, words that can't be read as any of them are not
+    restored; they have the value of no reading.
+    """
+
+    def __init__(self, costs: np.ndarray, value, parts: Iterable[str] | None = None):
         super().__init__()
         self.costs, self.value = costs.tolist(), value
+        self.starts, self.nothing = None if parts is None else possible_starts(parts), value(())
         self.doubtful, self.classes = doubtful_spaces(costs), class_table()
 
     def __missing__(self, word: str):
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
         if word.isalpha():
+            if self.starts is not None and word[:3] not in self.starts:
+                self[word] = self.nothing
+                return self.nothing
             self[word] = found = self.value({word, restore(word, self.costs)})  # a double letter may be meant
             return found
         core = word.strip(OUTER)
+        if core.isalpha() and word.startswith(core):
+            self[word] = found = self[core]
+            return found
         read = restore(core, self.costs).split() if WORDLIKE.search(core) else []
         # words end in doubt within a run of letters, so up to three are also read as one
         readings = {"".join(read[i : i + n]) for i in range(len(read)) for n in (1, 2, 3)}
@@ -242,7 +261,7 @@ def fit_word_scores(docs: DataFrame, labels: DataFrame, costs: np.ndarray, max_d
     place = {r["part"]: i for i, r in enumerate(found)}
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        speller = Speller(costs, lambda readings: [place[p] for r in readings if r for p in parts_of(r) if p in place])
+        speller = Speller(costs, lambda readings: [place[p] for r in readings if r for p in parts_of(r) if p in place], place)
         for batch in batches:
             held = [sorted({p for w in speller.words(t.as_py()) for p in speller[w]}) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.int32()))], ["held"])
@@ -297,7 +316,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: DataFrame | Non
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         costs, odds = shared.value
         best = lambda readings: max((odds.get(p, 0.0) for r in readings if r for p in parts_of(r)), default=0.0)
-        speller = Speller(costs, best)
+        speller = Speller(costs, best, odds)
         for batch in batches:
             scores = [score_text(speller.words(t.as_py() or ""), speller, prior) for t in batch.column(at)]
             columns = [*batch.columns, pa.array(scores, pa.float64()), pa.array([s >= 0.5 for s in scores], pa.bool_())]
