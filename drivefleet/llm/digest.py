@@ -84,7 +84,9 @@ def edit_robustness(docs: DataFrame) -> DataFrame:
 
 
 def _with_next_document(texts: DataFrame) -> DataFrame:
-    """Deal texts to partitions by descending place, each followed by its successor.
+    """Deal texts to partitions by descending doc_id, each followed by its successor.
+
+    Places, which are rounded ids, only say where to cut; equal ones stay together.
 
     The first document of every partition is also sent to the partition before it, so
     that neighbours meet without a sort of everything in one task.
@@ -98,16 +100,16 @@ def _with_next_document(texts: DataFrame) -> DataFrame:
         texts = texts.withColumn("range", F.lit(0.0))
     texts = texts.withColumn("part", (len(splits) - 2 - F.col("range")).cast("int"))
     # one row per partition, so these lists are no longer than the list of cuts
-    heads = sorted((r["part"], r["head"]) for r in texts.groupBy("part").agg(F.max("place").alias("head")).collect())
+    heads = sorted((r["part"], r["head"]) for r in texts.groupBy("part").agg(F.max("doc_id").alias("head")).collect())
     before = [(heads[i - 1][0], head) for i, (_, head) in enumerate(heads)]
-    guests = texts.sparkSession.createDataFrame(before, "guest_part int, head double")
-    dealt = texts.join(F.broadcast(guests), F.col("place") == F.col("head"), "left")
+    guests = texts.sparkSession.createDataFrame(before, "guest_part int, head long")
+    dealt = texts.join(F.broadcast(guests), F.col("doc_id").eqNullSafe(F.col("head")) & F.col("guest_part").isNotNull(), "left")
     copies = F.array(F.struct("part", F.lit(False).alias("guest")), F.struct(F.col("guest_part").alias("part"), F.lit(True).alias("guest")))
     return (
-        dealt.select("doc_id", "text", "place", F.explode(F.filter(copies, lambda c: c.part.isNotNull())).alias("copy"))
-        .select("doc_id", "text", "place", "copy.part", "copy.guest")
+        dealt.select("doc_id", "text", F.explode(F.filter(copies, lambda c: c.part.isNotNull())).alias("copy"))
+        .select("doc_id", "text", "copy.part", "copy.guest")
         .repartitionById(len(splits) - 1, F.col("part"))
-        .sortWithinPartitions("guest", F.desc("place"), "text")
+        .sortWithinPartitions("guest", F.desc_nulls_last("doc_id"), "text")
         .select("doc_id", "text", "guest")
     )
 

@@ -37,7 +37,10 @@ WITHIN = (
     "<p>{many}</p>", "<p>{many}</p>", "<p>{some}</p>", "<p>{few}</p>", "<h2>{few}</h2>", "<ul><li>{some}</li><li>{few}</li></ul>", "<ol><li>{some}</li></ol>",
     "<blockquote><p>{some}</p></blockquote>", "<pre>{some}</pre>", "<table><tr><td>{few}</td><td>{few}</td></tr></table>", "<figure><figcaption>{few}</figcaption></figure>",
     "<div>{many}</div>", "<div><p>{some}</p></div>", "<section><h3>{few}</h3><p>{many}</p></section>", "<p>{some} {links}</p>", "<header><h1>{few}</h1></header>",
+    '<div class="header-image"><p>{many}</p></div>', '<div class="sidebar-left"><p>{many}</p></div>', '<div class="ad-free"><p>{many}</p><p>{some}</p></div>',
 )
+#: Content without any block of its own, or with a single one.
+SHORT = ("{few}", "{some}", "{many}", "{many}<br>{many}", "<p>{few}</p>", "<p>{some}</p>", "<p>{many}</p>", "<h1>{few}</h1><p>{some}</p>", "<h1>{few}</h1><p>{many}</p>")
 
 
 def compose_pages(count: int = 400, seed: int = 11) -> list[str]:
@@ -48,9 +51,11 @@ def compose_pages(count: int = 400, seed: int = 11) -> list[str]:
 
 def _page(draw: random.Random) -> str:
     labelled = lambda part, label: part.replace(">", f' {LABEL}="{label}">', 1)
-    inner = [labelled("<h1>{few}</h1>", 1)] * (draw.random() < 0.8) + draw.choices(WITHIN, k=draw.randint(1, 12))
+    inner = ["<h1>{few}</h1>"] * (draw.random() < 0.8) + draw.choices(WITHIN, k=draw.randint(1, 12))
+    if draw.random() < 0.3:
+        inner = [draw.choice(SHORT)]
     if draw.random() < 0.5:
-        for part in draw.choices(AROUND, k=draw.randint(1, 2)):
+        for part in draw.choices(AROUND, k=draw.randint(1, 4)):
             inner.insert(draw.randint(1, len(inner)), labelled(part, 0))
     start, end = draw.choice(HOLDERS)
     body = labelled(start, 1) + "".join(inner) + end

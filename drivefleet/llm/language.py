@@ -7,7 +7,6 @@ backpropagation through time.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,7 +23,6 @@ TRAINING_DOCS = 400
 TRAINING_SPANS = 6
 #: Spans that the network reads side by side.
 BATCH = 2048
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
@@ -103,6 +101,11 @@ def fit_language_model(spans: np.ndarray, labels: np.ndarray, languages: tuple[s
     return LanguageModel(languages, *weights)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has any letter; fractions, raised digits and numerals are none."""
+    return any(map(str.isalpha, text))
+
+
 def training_spans(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> tuple[np.ndarray, np.ndarray, tuple[str, ...]]:
     """Spans of labelled text: at most `max_docs` documents per language, drawn by hash.
 
@@ -112,14 +115,14 @@ def training_spans(docs: DataFrame, max_docs: int = TRAINING_DOCS) -> tuple[np.n
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     # a draw that surely holds enough documents keeps common languages small before the ranking
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("size"))
-    drawn = labelled.select("doc_id", "lang").join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(4.0 * max_docs * (1 << 30)) / F.col("size"))
+    drawn = labelled.select("doc_id", "lang").join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit(4.0 * max_docs * (1 << 30)) / F.col("size"))
     chosen = drawn.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= max_docs)
     chosen = chosen.select(F.col("doc_id").alias("chosen_id")).distinct()
     room = F.greatest(F.char_length("text") - SPAN, F.lit(1))
     cuts = F.transform(F.sequence(F.lit(1), F.lit(TRAINING_SPANS)), lambda i: F.substring("text", F.pmod(F.xxhash64("doc_id", i), room).cast("int") + 1, F.lit(SPAN)))
     rows = labelled.join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id")).select("lang", cuts.alias("cuts")).collect()
     languages = tuple(sorted({r["lang"] for r in rows}))
-    pairs = sorted((r["lang"], cut) for r in rows for cut in r["cuts"] if LETTER.search(cut))
+    pairs = sorted((r["lang"], cut) for r in rows for cut in r["cuts"] if has_letter(cut))
     spans = np.zeros((len(pairs), SPAN), np.uint8)
     for i, (_, cut) in enumerate(pairs):
         data = np.frombuffer(cut.encode()[:SPAN], np.uint8)
@@ -145,7 +148,7 @@ def identify_languages(docs: DataFrame, training: DataFrame) -> DataFrame:
         for batch in batches:
             names, scores = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows)
             texts = batch.column(1)
-            known = [i for i, t in enumerate(texts) if own and t.is_valid and LETTER.search(t.as_py())]
+            known = [i for i, t in enumerate(texts) if own and t.is_valid and has_letter(t.as_py())]
             if known:
                 parts = [np.frombuffer(texts[i].as_buffer(), np.uint8) for i in known]
                 found = document_probabilities(own, np.concatenate(parts), np.cumsum([len(p) for p in parts]))

@@ -52,13 +52,13 @@ class WordEncoder(dict):
     def encode(self, text: bytes) -> bytes:
         if self.split is None or b"<|" in text:  # may hold a special token
             return self._whole(text.decode())
-        return b"".join(map(self.__getitem__, text.lower().split()))
+        return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
         ids = self.older.get(word)
         if ids is None:
             if word.isalpha():
-                ids = self._piece(word.decode())
+                ids = self._piece(word.lower().decode())
             elif PLAIN.fullmatch(text := word.decode()):
                 pieces = self.split.findall(text.lower())
                 ids = self._piece(pieces[0]) if len(pieces) == 1 else b"".join([self[p.encode()] for p in pieces])

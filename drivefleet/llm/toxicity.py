@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import product
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,8 @@ MIN_PRECISION, MIN_TEXTS = 0.85, 3
 CERTAIN = 30
 #: Lengths of the word beginnings that are scored beside whole words.
 BEGINNINGS = range(4, 9)
+#: Letters of the longest word that pieces are put together to.
+LONGEST_WORD = 30
 #: Words whose score each Python worker remembers.
 REMEMBERED_WORDS = 400_000
 
@@ -185,8 +187,8 @@ class Speller(dict):
             self[word] = found = self[core]
             return found
         read = restore(core, self.costs).split() if WORDLIKE.search(core) else []
-        # words end in doubt within a run of letters, so up to three are also read as one
-        readings = {"".join(read[i : i + n]) for i in range(len(read)) for n in (1, 2, 3)}
+        # words end in doubt within a run of letters, so pieces are also read as one
+        readings = {joined for i in range(len(read)) for joined in accumulate(read[i : i + LONGEST_WORD]) if len(joined) <= LONGEST_WORD or joined == read[i]}
         if core.isalpha():
             readings.add(core)
         if core != word and (word[0] in LOOK_ALIKES or word[-1] in LOOK_ALIKES) and WORDLIKE.search(word) and not word.startswith(core):
