@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from drivefleet.llm.columns import spare_names
 from drivefleet.plans.session import materialize
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -82,13 +83,14 @@ def take_rows(docs: DataFrame, kept: DataFrame, digest: Column) -> DataFrame:
     with the longest text is returned.
     """
     # nulls within structs are equal, so one key serves the join and the window
-    named = kept.select(F.struct("doc_id", "digest").alias("_kept_row"))
-    keyed = docs.withColumn("_row", F.struct(F.col("doc_id"), digest.alias("digest")))
-    once = Window.partitionBy("_row").orderBy(F.desc(F.char_length(F.coalesce("text", F.lit("")))))
+    row, kept_row, copy = spare_names(docs, "row", "kept_row", "copy")
+    named = kept.select(F.struct("doc_id", "digest").alias(kept_row))
+    keyed = docs.withColumn(row, F.struct(F.col("doc_id"), digest.alias("digest")))
+    once = Window.partitionBy(row).orderBy(F.desc(F.char_length(F.coalesce("text", F.lit("")))))
     return (
-        keyed.join(named, F.col("_row") == F.col("_kept_row"))
-        .withColumn("_copy", F.row_number().over(once))
-        .where("_copy = 1")
+        keyed.join(named, F.col(row) == F.col(kept_row))
+        .withColumn(copy, F.row_number().over(once))
+        .where(F.col(copy) == 1)
         .select(*[docs[c] for c in docs.columns])
     )
 

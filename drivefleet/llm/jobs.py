@@ -60,7 +60,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words that the mix takes of each document, at source weights 1, 2, 3, 1, ..."""
-    return mixing.mix(read_table(spark, tables_dir, "documents"))
+    return mixing.mix(read_table(spark, tables_dir, "documents")).drop("text_key")
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

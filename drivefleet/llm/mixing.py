@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from drivefleet.llm.columns import spare_names
 from drivefleet.plans.session import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -86,7 +87,7 @@ def mix(docs: DataFrame, weights=cyclic_weights) -> DataFrame:
     is cut at its exact budget, which may fall inside a document: `taken` has the words
     up to the cut, `copies` the nearest number of whole documents.
 
-    Returns doc_id, size, source_size, target, taken, copies.
+    Returns doc_id, size, source_size, target, taken, copies and text_key, a hash of the text.
     """
     words = materialize(
         docs.select(
@@ -94,6 +95,7 @@ def mix(docs: DataFrame, weights=cyclic_weights) -> DataFrame:
             "source",
             F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
             F.xxhash64(F.lit("mix"), "doc_id").alias("key"),
+            _text_key().alias("text_key"),
         ),
         "mix-sizes",
     )
@@ -108,7 +110,7 @@ def mix(docs: DataFrame, weights=cyclic_weights) -> DataFrame:
         .select("source", "range", F.coalesce(F.sum("range_size").over(before_range), F.lit(0)).alias("range_start"))
     )
     plan = _same_source(starts, targets)
-    in_range = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    in_range = Window.partitionBy("source", "range").orderBy("key", "doc_id", "size", "text_key").rowsBetween(Window.unboundedPreceding, -1)
     placed = words.withColumn("in_range", F.coalesce(F.sum("size").over(in_range), F.lit(0)))
     budget = F.floor(F.col("target") + 0.5).cast("long")
     full = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0).cast("long")
@@ -123,20 +125,35 @@ def mix(docs: DataFrame, weights=cyclic_weights) -> DataFrame:
             "target",
             (full * F.col("size") + last).alias("taken"),
             F.when(F.col("size") > 0, full + (2 * last >= F.col("size")).cast("long")).otherwise(0).cast("int").alias("copies"),
+            "text_key",
         )
     )
 
 
 def apply_mix(docs: DataFrame) -> DataFrame:
-    """`docs` as the mix takes them: each row as often as its `copies` says, same columns."""
-    copies = mix(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies")).withColumnRenamed("doc_id", "_mixed_id")
+    """`docs` as the mix takes them: each row as often as its `copies` says, same columns.
+
+    Rows may share an id or have none; those that also share a text take turns in getting
+    what the mix has for them, so the number of copies is that of the mix.
+    """
+    row, mixed_row, copies, turn = spare_names(docs, "row", "mixed_row", "copies", "turn")
+    # nulls within structs are equal, so one key serves the join and the window
+    key = lambda text_key: F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_key.alias("text_key"))
+    taken = mix(docs).where("copies > 0").groupBy(key(F.col("text_key")).alias(mixed_row)).agg(F.sort_array(F.collect_list("copies"), asc=False).alias(copies))
+    each = Window.partitionBy(row).orderBy(F.col("source"))
     return (
-        docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_mixed_id")))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies")))
+        docs.withColumn(row, key(_text_key()))
+        .join(taken, F.col(row) == F.col(mixed_row))
+        .withColumn(turn, F.row_number().over(each))
+        .withColumn(turn, F.explode(F.sequence(F.lit(1), F.get(copies, F.col(turn) - 1))))
         .select(*[docs[c] for c in docs.columns])
     )
 
 
+def _text_key():
+    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+
 def _same_source(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
     """Inner join on source, null matching null, and on further columns of both."""
     on = F.col("l.source").eqNullSafe(F.col("r.source"))

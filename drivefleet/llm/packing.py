@@ -75,18 +75,19 @@ def pack_documents(lengths: DataFrame, capacities: Sequence[int] = CAPACITIES) -
     Documents longer than the longest sequence are cut into pieces of that length and a
     rest; nothing is dropped. Null or zero lengths hold no token and give no row. A
     repeated doc_id is packed as often as it occurs. Pieces meet in groups of bounded
-    size, drawn by hash, so no source or length can crowd one task.
+    size, drawn by row, so no source, length or shared id can crowd one task. `lengths`
+    should be a stored table, whose rows keep their order when a task runs again.
 
     Returns one row per piece: doc_id, piece (from 0), piece_start and n_tokens within
     the document, sequence_id, sequence_length, sequence_start (the offset in it).
     """
     longest = max(capacities)
     cuts = F.sequence(F.lit(0), F.floor((F.col("n_tokens") - 1) / longest).cast("int"))
-    pieces = lengths.where("n_tokens > 0").select(F.col("doc_id").cast("long").alias("doc_id"), "n_tokens", F.explode(cuts).alias("piece"))
+    pieces = lengths.where("n_tokens > 0").select(F.col("doc_id").cast("long").alias("doc_id"), "n_tokens", F.monotonically_increasing_id().alias("row")).select("*", F.explode(cuts).alias("piece"))
     start = F.col("piece").cast("long") * longest
-    pieces = pieces.select("doc_id", "piece", start.alias("piece_start"), F.least(F.col("n_tokens") - start, F.lit(longest)).cast("int").alias("n_tokens"))
+    pieces = pieces.select("doc_id", "row", "piece", start.alias("piece_start"), F.least(F.col("n_tokens") - start, F.lit(longest)).cast("int").alias("n_tokens"))
     groups = -(-pieces.count() // PIECES_PER_GROUP) or 1
-    group = F.pmod(F.xxhash64("doc_id", "piece", F.lit("pack")), F.lit(groups))
+    group = F.pmod(F.xxhash64("row", "piece", F.lit("pack")), F.lit(groups))
     capacities = tuple(capacities)
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -94,7 +95,7 @@ def pack_documents(lengths: DataFrame, capacities: Sequence[int] = CAPACITIES) -
         bins, starts, final = best_fit(rows["n_tokens"].to_numpy(np.int64), capacities)
         return rows.assign(sequence_id=key[0] * (PIECES_PER_GROUP * 64) + bins, sequence_length=final[bins], sequence_start=starts).drop(columns="group")
 
-    return pieces.withColumn("group", group).groupBy("group").applyInPandas(pack, PACKED)
+    return pieces.withColumn("group", group).drop("row").groupBy("group").applyInPandas(pack, PACKED)
 
 
 def pack_texts(docs: DataFrame, definition: str, capacities: Sequence[int] = CAPACITIES) -> DataFrame:

@@ -307,6 +307,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: DataFrame | Non
     is toxic. Rows keep their other columns, whatever their names; repeated rows are
     scored alike.
     """
+    return _score(docs, labels, training).toDF(*docs.columns, "toxicity", "is_toxic")
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """`docs` without the rows that `score_toxicity` finds toxic; same columns."""
+    return _score(docs, labels, None).where("NOT is_toxic").drop("toxicity", "is_toxic").toDF(*docs.columns)
+
+
+def _score(docs: DataFrame, labels: DataFrame, training: DataFrame | None) -> DataFrame:
+    """The columns of `docs`, numbered, and the scores."""
     labels = labels.dropna(subset=["doc_id", "toxic"]).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     costs = character_costs(count_trigrams(docs))
     odds = fit_word_scores(docs if training is None else training, labels, costs)
@@ -326,4 +336,4 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: DataFrame | Non
 
     numbered = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))
     schema = ", ".join(f"{c} {kind}" for c, kind in numbered.dtypes) + ", toxicity double, is_toxic boolean"
-    return numbered.mapInArrow(score, schema).toDF(*docs.columns, "toxicity", "is_toxic")
+    return numbered.mapInArrow(score, schema)
