@@ -17,7 +17,7 @@ from drivefleet.plans.session import materialize, ship_package
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose toxicity is below one half."""
     labels = jobs.training_labels(jobs.read_table(spark, tables_dir, "labels"))
-    return toxicity.score_toxicity(docs, labels).where("NOT is_toxic").select(*docs.columns)
+    return toxicity.drop_toxic(docs, labels)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
