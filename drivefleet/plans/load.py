@@ -10,9 +10,10 @@ counts them from the same data that is stored rather than seeing them as duplica
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivefleet.functions.cells import clean, month_of
@@ -20,9 +21,13 @@ from drivefleet.operators.prepare import coerce_types, dedup_first, drop_incompl
 from drivefleet.plans.session import checkpoint_root, materialize
 from drivefleet.plans.store import SnapshotStore
 from drivefleet.schema import KEY, MONTH, REQUIRED, STORE_COLUMNS
-from drivefleet.sources.file_tree import choose_files
-from drivefleet.sources.scan import BAD_HEADER, LOADED, check_files, parse_lines, with_cells
+from drivefleet.sources.file_tree import choose_files, folder_exists, list_file_tree
+from drivefleet.sources.large_files import parse_large_files
+from drivefleet.sources.scan import BAD_HEADER, LOADED, UNREADABLE, check_files, parse_lines, with_cells
 
+FILE_COLUMNS = ["file_id", "root", "path", "member"]
+#: Loose files from this size on are parsed by many tasks.
+LARGE_FILE = 32 << 20
 REPORT_COLUMNS = ["file_id", "file", "member", "status", "rows_read", "incomplete",
                   "duplicate", "inserted", "bad_cells"]
 
@@ -65,12 +70,41 @@ def load_file_tree(files: DataFrame, store: SnapshotStore, roots: list[str] | No
     file checks, the first row per key and the report read the columns they need from it.
     Cells are picked from their line by header position, and only for lines that are new.
     """
-    spark = files.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(files.sparkSession)
+    return load_lines(parse_tree(files, roots, arrival_first), store, replace, on_unknown, load_id)
+
+
+def parse_tree(files: DataFrame, roots: list[str] | None = None, arrival_first: bool = False) -> DataFrame:
+    """The lines of a file tree's chosen files, with the files' load order."""
     tree = choose_files(files, roots, arrival_first).where("chosen OR damaged_archive")
-    file_cols = ["file_id", "root", "path", "member"]
-    parsed = parse_lines(repartition_files(tree).select(*file_cols, "load_order", "body"))
-    staged = materialize(parsed, "load-lines")
+    return parse_lines(repartition_files(tree).select(*FILE_COLUMNS, "load_order", "body"))
+
+
+def load_folders(spark: SparkSession, roots: list[str], store: SnapshotStore, replace: bool = False,
+                 on_unknown: str = "reject", load_id: str | None = None, large: int = LARGE_FILE) -> LoadResult:
+    """`load_file_tree` of the files under `roots`, of any size.
+
+    Loose files of `large` bytes and more are cut into lines by many tasks; the others, and
+    archives, are parsed one file or entry at a time. A strict load (on_unknown="fail") stops
+    if a root is missing, and every load reports a missing root as unreadable.
+    """
+    checkpoint_root(spark)
+    there = [root for root in dict.fromkeys(roots) if folder_exists(spark, root)]
+    missing = [root for root in dict.fromkeys(roots) if root not in there]
+    if missing and on_unknown == "fail":
+        raise ValueError("no such folder: " + ", ".join(missing))
+    lines = parse_tree(list_file_tree(spark, there, below_bytes=large), roots)
+    split = parse_large_files(spark, there, large)
+    if split is not None:
+        lines = lines.unionByName(split)
+    return load_lines(lines, store, replace, on_unknown, load_id, missing)
+
+
+def load_lines(lines: DataFrame, store: SnapshotStore, replace: bool = False, on_unknown: str = "reject",
+               load_id: str | None = None, missing: Sequence[str] = ()) -> LoadResult:
+    """Load parsed lines, as `load_file_tree` says; `missing` roots only get a report row."""
+    staged = materialize(lines, "load-lines")
+    file_cols = FILE_COLUMNS
     checked = materialize(check_files(staged, *file_cols), "load-files")
     loaded = checked.where(F.col("status") == LOADED)
 
@@ -86,11 +120,14 @@ def load_file_tree(files: DataFrame, store: SnapshotStore, roots: list[str] | No
 
     lines = drop_incomplete(staged.where("line_no > 0").join(loaded.select("file_row"), "file_row", "left_semi"))
     order = ["load_order", "line_no", "file_id"]
-    winners = dedup_first(lines.select(*order, *KEY, "file_row", "fields"), order)
+    winners = dedup_first(lines.select(*order, *KEY, "file_row"), order)
     if not replace and store.has_rows():
         months = sorted(r.m for r in lines.select(month_of("date").alias("m")).distinct().collect())
         winners = new_rows(winners, store.keys(months))
-    cells = with_cells(winners.select("file_id", "file_row", "fields"), loaded, columns, clean)
+    # only now are the fields fetched, for lines that are new
+    fresh = staged.select("file_id", "file_row", "line_no", "fields").join(winners.select("file_row", "line_no"), ["file_row", "line_no"])
+    fresh = fresh.repartition("file_row", "line_no")  # converting cells is most of the work
+    cells = with_cells(fresh.select("file_id", "file_row", "fields"), loaded, columns, clean)
     typed = coerce_types(cells, columns)
     typed = materialize(typed.select("file_id", "file_row", "bad_cells", *columns, month_of("date").alias(MONTH)),
                         "new-rows")
@@ -100,13 +137,19 @@ def load_file_tree(files: DataFrame, store: SnapshotStore, roots: list[str] | No
     report = (checked.join(per_file, "file_row", "left")
               .select("file_id", F.concat_ws("/", F.regexp_replace("root", "/+$", ""), F.col("path")).alias("file"),
                       "member", "status", *_report_counts()))
-    report = store.append_report(report, load_id)
+    if missing:
+        gone = report.sparkSession.createDataFrame([(root,) for root in missing], "file string")
+        report = report.unionByName(gone.select(
+            F.xxhash64("file").alias("file_id"), "file", F.lit(None).cast("string").alias("member"), F.lit(UNREADABLE).alias("status"),
+            *[F.lit(0).cast("long").alias(c) for c in REPORT_COLUMNS[4:]]))
 
     rows = typed.drop("bad_cells", "file_row")
     if replace:
         store.replace(rows.drop("file_id"))
     else:
         store.append(rows.drop("file_id"))
+    # the new rows were written aside, so the report counts them after the append as well
+    report = store.append_report(report, load_id)
     return LoadResult(rows=rows, report=report)
 
 

@@ -67,7 +67,7 @@ class SnapshotStore:
         return self
 
     def open(self) -> "SnapshotStore":
-        """Register an existing store in this session: table, partitions and views.
+        """Register a store in this session: table, partitions and views. A new one is empty.
 
         The columns come from the Parquet footers of the stored files (merged), so
         columns that loads added after the table was first created are kept.
@@ -79,7 +79,8 @@ class SnapshotStore:
         except AnalysisException:
             stored = []
         self.create([c for c in stored if c in STORE_TYPES])
-        self.spark.sql(f"ALTER TABLE {self.table} RECOVER PARTITIONS")
+        if stored:
+            self.spark.sql(f"ALTER TABLE {self.table} RECOVER PARTITIONS")
         self.register_views()
         return self
 

@@ -17,6 +17,7 @@ import io
 import warnings
 import zipfile
 import zlib
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -155,19 +156,46 @@ def _entries(content: bytes):
 CSV_FILES, ZIP_FILES = "*.[cC][sS][vV]", "*.[zZ][iI][pP]"
 
 
-def read_file_tree(reader, root: str) -> DataFrame:
+def list_loose_files(spark: SparkSession, root: str) -> DataFrame:
+    """The CSV files under `root` without their texts: the file tree's columns and `uri`."""
+    base = root.rstrip("/")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", CSV_FILES)
+    files = reader.load(base).select(
+        F.col("_metadata.file_path").alias("uri"), F.lit(root).alias("root"), _below(base).alias("path"), F.lit(None).cast("string").alias("member"),
+        F.lit(None).cast("int").alias("member_index"), F.col("modificationTime").alias("arrived_at"), F.col("length").alias("byte_size"))
+    return files.withColumn("file_id", _file_id())
+
+
+def whole_texts(spark: SparkSession, uris: list[str]) -> DataFrame:
+    """The texts (uri, body) of these files, each in one piece."""
+    files = spark.read.format("binaryFile").load([unquote(uri) for uri in uris])
+    return files.select(F.col("_metadata.file_path").alias("uri"), F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
+
+
+def _below(base: str) -> Column:
+    return F.regexp_replace(F.col("path"), r"^.*?" + _escape(_uri_tail(base)) + "/", "")
+
+
+def _file_id() -> Column:
+    return F.xxhash64("root", "path", F.coalesce(F.col("member"), F.lit("")))
+
+
+def read_file_tree(reader, root: str, below_bytes: int | None = None) -> DataFrame:
     """The CSV files and archive entries under `root` as a file-tree frame.
 
+    With `below_bytes`, loose files of that size and more are left out.
+
     `reader` is a batch or stream reader of Spark's binary file source. Loose files and
     archives are listed by their own patterns, so each file is read once. Archives are
     opened on the executors, one row per entry. Paths are made relative to `root`.
     """
     base = root.rstrip("/")
     reader = reader.option("recursiveFileLookup", "true")
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(_uri_tail(base)) + "/", "")
-    csv, archives = (reader.option("pathGlobFilter", pattern).load(base).select(
-        F.lit(root).alias("root"), rel.alias("path"), "modificationTime", "length", "content")
-        for pattern in (CSV_FILES, ZIP_FILES))
+    csv, archives = (reader.option("pathGlobFilter", pattern).load(base) for pattern in (CSV_FILES, ZIP_FILES))
+    if below_bytes:
+        csv = csv.where(F.col("length") < below_bytes)
+    csv, archives = (files.select(F.lit(root).alias("root"), _below(base).alias("path"), "modificationTime", "length", "content")
+                     for files in (csv, archives))
     entries = archives.drop("length").mapInPandas(
         _expand_archives,
         "root string, path string, member string, member_index int, arrived_at timestamp, byte_size long, "
@@ -177,11 +205,10 @@ def read_file_tree(reader, root: str) -> DataFrame:
         F.col("modificationTime").alias("arrived_at"), F.col("length").alias("byte_size"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
     tree = loose.unionByName(entries)
-    file_id = F.xxhash64("root", "path", F.coalesce(F.col("member"), F.lit("")))
-    return tree.select(file_id.alias("file_id"), *[f.name for f in FILE_TREE_SCHEMA.fields[1:]])
+    return tree.select(_file_id().alias("file_id"), *[f.name for f in FILE_TREE_SCHEMA.fields[1:]])
 
 
-def list_file_tree(spark: SparkSession, roots: list[str]) -> DataFrame:
+def list_file_tree(spark: SparkSession, roots: list[str], below_bytes: int | None = None) -> DataFrame:
     """Read the CSV files and ZIP archives under `roots` into a file-tree frame.
 
     Files are found at any depth and in any letter case of the extension. A root that does
@@ -194,7 +221,7 @@ def list_file_tree(spark: SparkSession, roots: list[str]) -> DataFrame:
     tree = spark.createDataFrame([], FILE_TREE_SCHEMA)
     for root in roots:
         try:
-            tree = tree.unionByName(read_file_tree(spark.read.format("binaryFile"), root))
+            tree = tree.unionByName(read_file_tree(spark.read.format("binaryFile"), root, below_bytes))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -202,6 +229,17 @@ def list_file_tree(spark: SparkSession, roots: list[str]) -> DataFrame:
     return tree
 
 
+def folder_exists(spark: SparkSession, root: str) -> bool:
+    """Whether Spark finds a folder (or file) of this name."""
+    try:
+        spark.read.format("binaryFile").option("pathGlobFilter", CSV_FILES).load(root.rstrip("/"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def _uri_tail(path: str) -> str:
     return path.split("://", 1)[-1] if "://" in path else path
 
