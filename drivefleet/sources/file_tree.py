@@ -14,6 +14,7 @@ file texts, and every later step treats both alike.
 from __future__ import annotations
 
 import io
+import re
 import warnings
 import zipfile
 import zlib
@@ -168,12 +169,32 @@ def list_loose_files(spark: SparkSession, root: str) -> DataFrame:
 
 def whole_texts(spark: SparkSession, uris: list[str]) -> DataFrame:
     """The texts (uri, body) of these files, each in one piece."""
-    files = spark.read.format("binaryFile").load([unquote(uri) for uri in uris])
+    files = read_binary(spark, [unquote(uri) for uri in uris])
     return files.select(F.col("_metadata.file_path").alias("uri"), F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
 
 
+def read_binary(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Exactly these files, whatever characters are in their names."""
+    return spark.read.format("binaryFile").load([re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in paths])
+
+
+def read_landed_files(spark: SparkSession, paths: list[str], roots: list[str]) -> DataFrame:
+    """A file tree of these CSV files and archives, which lie under `roots`."""
+    tree = spark.createDataFrame([], FILE_TREE_SCHEMA)
+    left = set(paths)
+    for root in sorted(roots, key=len, reverse=True):
+        own = {path for path in left if f"{_uri_tail(root.rstrip('/'))}/" in path}
+        left -= own
+        csv, archives = ([path for path in sorted(own) if path.lower().endswith(kind)] for kind in (".csv", ".zip"))
+        if csv:
+            tree = tree.unionByName(_with_ids(_loose(read_binary(spark, csv), root)))
+        if archives:
+            tree = tree.unionByName(_with_ids(_archived(read_binary(spark, archives), root)))
+    return tree
+
+
 def _below(base: str) -> Column:
-    return F.regexp_replace(F.col("path"), r"^.*?" + _escape(_uri_tail(base)) + "/", "")
+    return F.regexp_replace(F.col("path"), r"^.*?" + re.escape(_uri_tail(base)) + "/", "")
 
 
 def _file_id() -> Column:
@@ -194,17 +215,24 @@ def read_file_tree(reader, root: str, below_bytes: int | None = None) -> DataFra
     csv, archives = (reader.option("pathGlobFilter", pattern).load(base) for pattern in (CSV_FILES, ZIP_FILES))
     if below_bytes:
         csv = csv.where(F.col("length") < below_bytes)
-    csv, archives = (files.select(F.lit(root).alias("root"), _below(base).alias("path"), "modificationTime", "length", "content")
-                     for files in (csv, archives))
-    entries = archives.drop("length").mapInPandas(
+    return _with_ids(_loose(csv, root).unionByName(_archived(archives, root)))
+
+
+def _loose(files: DataFrame, root: str) -> DataFrame:
+    return files.select(
+        F.lit(root).alias("root"), _below(root.rstrip("/")).alias("path"), F.lit(None).cast("string").alias("member"),
+        F.lit(None).cast("int").alias("member_index"), F.col("modificationTime").alias("arrived_at"), F.col("length").alias("byte_size"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
+
+
+def _archived(files: DataFrame, root: str) -> DataFrame:
+    return files.select(F.lit(root).alias("root"), _below(root.rstrip("/")).alias("path"), "modificationTime", "content").mapInPandas(
         _expand_archives,
         "root string, path string, member string, member_index int, arrived_at timestamp, byte_size long, "
         "body string")
-    loose = csv.select(
-        "root", "path", F.lit(None).cast("string").alias("member"), F.lit(None).cast("int").alias("member_index"),
-        F.col("modificationTime").alias("arrived_at"), F.col("length").alias("byte_size"),
-        F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
-    tree = loose.unionByName(entries)
+
+
+def _with_ids(tree: DataFrame) -> DataFrame:
     return tree.select(_file_id().alias("file_id"), *[f.name for f in FILE_TREE_SCHEMA.fields[1:]])
 
 
@@ -242,9 +270,3 @@ def folder_exists(spark: SparkSession, root: str) -> bool:
 
 def _uri_tail(path: str) -> str:
     return path.split("://", 1)[-1] if "://" in path else path
-
-
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)

@@ -10,7 +10,7 @@ files load in arrival order.
 
 from __future__ import annotations
 
-from functools import reduce
+from os.path import commonprefix
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from drivefleet.plans.load import load_file_tree
 from drivefleet.plans.session import ship_package
 from drivefleet.plans.store import SnapshotStore
-from drivefleet.sources.file_tree import read_file_tree
+from drivefleet.sources.file_tree import read_landed_files
 
 
 # The fixed schema of Spark's binary file source.
@@ -31,16 +31,36 @@ BINARY_FILE_SCHEMA = T.StructType([
 ])
 
 
+#: CSV files and archives, in any letter case.
+LANDED = "*.{[cC][sS][vV],[zZ][iI][pP]}"
+
+
 def stream_file_tree(spark: SparkSession, roots: list[str], store: SnapshotStore, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Load CSV files and ZIP archives landing under `roots` into `store`."""
+                     available_now: bool = True, max_files: int = 1_000) -> StreamingQuery:
+    """Load CSV files and ZIP archives landing under `roots` into `store`.
+
+    A batch takes the `max_files` files that landed first under any of the roots, so a long
+    backlog is loaded in pieces and in order. The stream only names the files; each batch
+    then reads its own like a load does.
+    """
     ship_package(spark)
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    stream = reduce(DataFrame.unionByName, [read_file_tree(reader, root) for root in roots])
+    reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", LANDED).option("maxFilesPerTrigger", max_files)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load_file_tree(batch, store, roots, arrival_first=True, load_id=f"{checkpoint}#{batch_id}")
+        paths = [row["path"] for row in batch.collect()]  # no more than max_files names
+        files = read_landed_files(batch.sparkSession, paths, roots)
+        load_file_tree(files, store, roots, arrival_first=True, load_id=f"{checkpoint}#{batch_id}")
 
-    writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    writer = reader.load(all_under(roots)).select("path").writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def all_under(roots: list[str]) -> str:
+    """One path pattern for several folders of one file system."""
+    parts = [root.rstrip("/").split("/") for root in dict.fromkeys(roots)]
+    if len(parts) == 1:
+        return "/".join(parts[0])
+    shared = len(commonprefix([part[:-1] for part in parts]))
+    return "/".join([*parts[0][:shared], "{" + ",".join("/".join(part[shared:]) for part in parts) + "}"])

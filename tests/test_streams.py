@@ -110,3 +110,30 @@ def test_file_stream_loads_each_file_once(spark, scratch):
     batch = new_store(spark, scratch, "files_batch")
     load_file_tree(list_file_tree(spark, [root]), batch, [root])
     assert batch.read().count() == 3
+
+
+def test_backlog_is_loaded_in_bounded_batches_in_order_of_arrival(spark, scratch):
+    """The first of seven deliveries of one snapshot wins, across roots, batches and a restart."""
+    roots = [os.path.join(scratch, "in", name) for name in ("daily", "back fill")]
+    store = new_store(spark, scratch, "backlog")
+
+    def deliver(n, root):
+        os.makedirs(os.path.join(root, "[x] {y}"), exist_ok=True)
+        path = os.path.join(root, "[x] {y}", f"{9 - n} (1).csv")
+        with open(path, "w") as file:
+            file.write(f"date,serial_number,model,capacity_bytes,failure\n2024-03-01,S,M,{n},0\n2024-03-01,T{n},M,{n},0\n")
+        os.utime(path, (1_700_000_000 + n, 1_700_000_000 + n))
+
+    def run():
+        stream_file_tree(spark, roots, store, os.path.join(scratch, "checkpoint"), max_files=2).awaitTermination()
+
+    for n in (1, 2, 3, 4, 5):
+        deliver(n, roots[n % 2])
+    run()
+    for n in (6, 7):
+        deliver(n, roots[n % 2])
+    run()
+    held = {r.serial_number: r.capacity_bytes for r in store.read().collect()}
+    assert held == {"S": 1} | {f"T{n}": n for n in range(1, 8)}
+    files_per_batch = [r["count"] for r in spark.table(f"{store.database}.load_report").groupBy("load_id").count().collect()]
+    assert len(files_per_batch) == 4 and max(files_per_batch) == 2
