@@ -164,11 +164,12 @@ class Speller(dict):
     """Remembers a value for each word as written, worked out from the restored word.
 
     If only some `parts` give a value, words that can't be read as any of them are not
-    restored; they have the value of no reading.
+    restored; they have the value of no reading. Up to `pieces` pieces are read as one word.
     """
 
-    def __init__(self, costs: np.ndarray, value, parts: Iterable[str] | None = None):
+    def __init__(self, costs: np.ndarray, value, parts: Iterable[str] | None = None, pieces: int = 3):
         super().__init__()
+        self.pieces = pieces
         self.costs, self.value = costs.tolist(), value
         self.starts, self.nothing = None if parts is None else possible_starts(parts), value(())
         self.doubtful, self.classes = doubtful_spaces(costs), class_table()
@@ -188,7 +189,7 @@ class Speller(dict):
             return found
         read = restore(core, self.costs).split() if WORDLIKE.search(core) else []
         # words end in doubt within a run of letters, so pieces are also read as one
-        readings = {joined for i in range(len(read)) for joined in accumulate(read[i : i + LONGEST_WORD]) if len(joined) <= LONGEST_WORD or joined == read[i]}
+        readings = {joined for i in range(len(read)) for joined in accumulate(read[i : i + self.pieces]) if len(joined) <= LONGEST_WORD or joined == read[i]}
         if core.isalpha():
             readings.add(core)
         if core != word and (word[0] in LOOK_ALIKES or word[-1] in LOOK_ALIKES) and WORDLIKE.search(word) and not word.startswith(core):
@@ -328,7 +329,7 @@ def _score(docs: DataFrame, labels: DataFrame, training: DataFrame | None) -> Da
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         costs, odds = shared.value
         best = lambda readings: max((odds.get(p, 0.0) for r in readings if r for p in parts_of(r)), default=0.0)
-        speller = Speller(costs, best, odds)
+        speller = Speller(costs, best, odds, pieces=LONGEST_WORD)  # a word may be cut anywhere
         for batch in batches:
             scores = [score_text(speller.words(t.as_py() or ""), speller, prior) for t in batch.column(at)]
             columns = [*batch.columns, pa.array(scores, pa.float64()), pa.array([s >= 0.5 for s in scores], pa.bool_())]
