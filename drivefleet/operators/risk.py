@@ -88,3 +88,31 @@ def failure_risk_scores(df: DataFrame, horizon_days: int = 30, train_days: int |
     prob = vector_to_array("probability")[1]
     out = scored.select(*DRIVE, "date", prob.alias("risk_score"))
     return out.orderBy(F.col("risk_score").desc(), *DRIVE)
+
+
+def failure_forecast_backtest(df: DataFrame, horizon_days: int = 14) -> DataFrame:
+    """Score drives as of `horizon_days` before the latest day, beside what then happened.
+
+    One row per drive working on that day. The model sees only rows up to that day: it
+    learns from the days whose outcome was known by then. While no failure was known yet,
+    the score is the share of error counters above zero.
+
+    Columns: model, serial_number, score (0 to 1), failed (a failure was reported later).
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    rows = df.where(is_iso_date("date")).withColumn("_day", F.unix_date(F.to_date("date")))
+    cut = (rows.agg(F.max("_day")).first()[0] or 0) - horizon_days
+    feat = risk_features(rows.where(F.col("_day") <= cut).drop("_day"))
+    working = feat.where(F.col("failure") == 0)
+    known = label_days(working, horizon_days + 1).where(F.col("day") <= cut - horizon_days)
+    today = working.where(F.col("day") == cut).dropDuplicates(DRIVE)
+    if known.where("label = 1").take(1) and known.where("label = 0").take(1):
+        scored = train_risk_model(known, feature_names(feat)).transform(today)
+        score = vector_to_array("probability")[1]
+    else:
+        scored = today
+        score = sum(((F.col(f"f_{c}") > 0).cast("double") for c in COUNTERS), F.lit(0.0)) / len(COUNTERS)
+    later = rows.where((F.col("_day") > cut) & (F.col("failure") == 1)).select(*DRIVE, F.lit(True).alias("failed")).distinct()
+    return scored.select(*DRIVE, score.alias("score")).join(later, DRIVE, "left").select(
+        *DRIVE, "score", F.coalesce("failed", F.lit(False)).alias("failed"))

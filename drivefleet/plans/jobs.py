@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from drivefleet.functions.cells import month_of
-from drivefleet.operators import families, fleet, history, lifetimes, prepare, quality, rates, reliability
+from drivefleet.operators import brands, factors, families, fleet, history, lifetimes, prepare, quality, rates, reliability
+from drivefleet.plans.corrections import apply_corrections as correct_store
 from drivefleet.plans.load import load_file_tree, merge_rows, repartition_files
 from drivefleet.plans.preflight import load_preflight as preflight
 from drivefleet.plans.session import materialize, unique_name, work_location
 from drivefleet.plans.store import SnapshotStore, write_clustered as write_clustered_files
-from drivefleet.schema import FLEET_COLUMNS, FLEET_INTEGER_COLUMNS, FLEET_SMART, MONTH, REQUIRED
+from drivefleet.schema import FLEET_COLUMNS, FLEET_INTEGER_COLUMNS, FLEET_SMART, KEY, MONTH, REQUIRED
 from drivefleet.sources.file_tree import choose_files, discover_files as discover
 from drivefleet.sources.scan import LOADED, check_files, parse_lines, scan_fields, with_cells
 
@@ -425,6 +426,14 @@ def compact_store(spark, tables_dir):
     return store.read().select(*STORE_VIEW_COLUMNS)
 
 
+def apply_corrections(spark, tables_dir):
+    """The store after the values of later lines were brought in, with the changes per row."""
+    store = seeded_store(spark, tables_dir, "apply_corrections")
+    rows = snapshot_rows(spark, tables_dir).select("row_id", *FLEET_COLUMNS)
+    changes = correct_store(rows, store, FLEET_COLUMNS).groupBy(*KEY).agg(F.count(F.lit(1)).cast("int").alias("corrected"))
+    return store.read().join(changes, KEY, "left").select(*FLEET_COLUMNS, F.coalesce("corrected", F.lit(0)).alias("corrected"))
+
+
 def register_views(spark, tables_dir):
     store = seeded_store(spark, tables_dir, "register_views")
     store.register_views()
@@ -451,9 +460,6 @@ def adhoc_sql(spark, tables_dir):
         f"ON r.model = t.model ORDER BY r.model")
 
 
-__all__ = [n for n in dir() if not n.startswith("_")]
-
-
 def export_rows_to_database(spark, tables_dir, url: str | None = None):
     """Deliver a merge batch to a relational table holding stored_stats; return its content.
 
@@ -476,3 +482,17 @@ def failure_risk_scores(spark, tables_dir):
     from drivefleet.operators.risk import failure_risk_scores as score
 
     return score(stored(spark, tables_dir))
+
+
+def failure_forecast_backtest(spark, tables_dir):
+    from drivefleet.operators.risk import failure_forecast_backtest as backtest
+
+    return backtest(stored(spark, tables_dir))
+
+
+def brand_comparison(spark, tables_dir):
+    return brands.brand_comparison(stored(spark, tables_dir))
+
+
+def failure_factors(spark, tables_dir):
+    return factors.failure_factors(stored(spark, tables_dir))

@@ -176,8 +176,6 @@ class SnapshotStore:
         the store until the months are rewritten. If a run stops in between, the next one
         puts back what the copy holds, beside rows appended since.
         """
-        from drivefleet.plans.session import work_location
-
         unfinished = self._unfinished_copies()
         copies = [self.spark.read.parquet(path) for path in unfinished]
         chosen = set(self.crowded_months() if months is None else months)
@@ -188,17 +186,50 @@ class SnapshotStore:
         rows = self.read().where(F.col(MONTH).isin(sorted(chosen)))
         for copy in copies:
             rows = copy.unionByName(rows.join(copy.select(*KEY), KEY, "left_anti"), allowMissingColumns=True)
+        self._rewrite_months(rows, replaced=unfinished)
+        return sorted(chosen)
+
+    def correct(self, corrected: DataFrame, changes: DataFrame) -> None:
+        """Put `corrected` rows in place of the stored rows with their keys, and log `changes`.
+
+        Only the months of corrected rows are rewritten, as safely as by `compact`, which
+        also finishes a correction that stopped midway.
+        """
+        months = [r[MONTH] for r in corrected.select(MONTH).distinct().collect()]
+        others = self.read().where(F.col(MONTH).isin(months)).join(corrected.select(*KEY), KEY, "left_anti")
+        self._rewrite_months(others.unionByName(corrected), changes=changes)
+
+    def corrections(self) -> DataFrame | None:
+        """Every change that corrections made to stored values, or None before the first."""
+        from pyspark.errors import AnalysisException
+
+        try:
+            log = self.spark.read.parquet(f"{self.location}/correction_log")
+            done = self.spark.read.parquet(f"{self.location}/compaction_log").select("copy").distinct()
+        except AnalysisException:
+            return None
+        return log.join(done, "copy", "left_semi").drop("copy")
+
+    def _rewrite_months(self, rows: DataFrame, replaced: list[str] | None = None, changes: DataFrame | None = None) -> None:
+        """Replace the months of `rows` by these rows, through a copy that outlives a stop.
+
+        Noting the copy settles the rewrite: `changes` logged for a copy that was never
+        noted do not count.
+        """
+        from drivefleet.plans.session import work_location
+
         path = work_location(self.spark, "compact") + "/data"
         rows.write.parquet(path)
+        if changes is not None:
+            changes.withColumn("copy", F.lit(path)).write.mode("append").parquet(f"{self.location}/correction_log")
         self._note_copies([path], finished=False)
         copy = self.spark.read.parquet(path)
         size = copy.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0] or 0
         with _overwrite_mode(self.spark, "dynamic"):
             laid_out = clustered_rows(self._aligned(copy), size // COMPACT_FILE_BYTES + 1)
             laid_out.write.insertInto(self.table, overwrite=True)
-        self._note_copies([path, *unfinished], finished=True)
+        self._note_copies([path, *(replaced or [])], finished=True)
         self.spark.catalog.refreshTable(self.table)
-        return sorted(chosen)
 
     def _note_copies(self, paths: list[str], finished: bool) -> None:
         if paths:
