@@ -7,7 +7,6 @@ from drivefleet.functions.cells import (
     is_iso_date,
     month_of,
     whole_number,
-    whole_number_is_bad,
 )
 from drivefleet.functions.csv_text import csv_fields, csv_records, normalize_header_name
 
@@ -21,5 +20,4 @@ __all__ = [
     "month_of",
     "normalize_header_name",
     "whole_number",
-    "whole_number_is_bad",
 ]

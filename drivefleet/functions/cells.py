@@ -62,11 +62,6 @@ def _shifted_digits(v: Column) -> Column:
             .when(zeros.between(0, 19), F.concat(sign, nonzero, F.repeat(F.lit("0"), zeros.cast("int")))))
 
 
-def whole_number_is_bad(c, dtype: T.DataType = T.LongType()) -> Column:
-    """True where a non-NULL text does not convert under `whole_number`."""
-    return _col(c).isNotNull() & whole_number(c, dtype).isNull()
-
-
 def is_iso_date(c) -> Column:
     """True where the text is a valid calendar date written as zero-padded yyyy-MM-dd."""
     v = _col(c)

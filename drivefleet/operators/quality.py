@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from drivefleet.functions.cells import clean, is_iso_date, whole_number_is_bad
+from drivefleet.functions.cells import clean, is_iso_date, whole_number
 from drivefleet.functions.csv_text import csv_header, normalize_header_name
 from drivefleet.operators.prepare import clean_cells, coerce_types, drop_incomplete
 from drivefleet.schema import KEY, REQUIRED, STORE_COLUMNS, STORE_TYPES
@@ -28,17 +29,29 @@ def conflicting_duplicates(rows: DataFrame, cells: list[str], order: str = "row_
                                                     "first_row_id")
 
 
+def _to_whole(dtype: DataType):
+    return lambda text: whole_number(text, dtype)
+
+
 def bad_cell_report(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Per integer column: non-NULL cleaned cells, those that would be stored as NULL, share.
 
-    One global aggregation computes every count, then `stack` turns it into rows.
+    One global aggregation computes every count, then `stack` turns it into rows. Cells of
+    one type are cleaned and converted as one array, which keeps the generated code small.
     """
     ints = [c for c in columns if c in STORE_TYPES and STORE_TYPES[c].simpleString() != "string"]
+    by_type: dict = {}
+    for c in ints:
+        by_type.setdefault(STORE_TYPES[c], []).append(c)
+    texts = rows.select(*[F.transform(F.array(*names), clean).alias(f"text{n}") for n, names in enumerate(by_type.values())])
+    cells = texts.select("*", *[F.transform(f"text{n}", _to_whole(dtype)).alias(f"number{n}") for n, dtype in enumerate(by_type)])
     aggs = []
-    for i, c in enumerate(ints):
-        v = clean(c)
-        aggs += [F.count(v).alias(f"nn{i}"), F.count_if(whole_number_is_bad(v, STORE_TYPES[c])).alias(f"bad{i}")]
-    one = rows.agg(*aggs)
+    for n, names in enumerate(by_type.values()):
+        for at, c in enumerate(names):
+            text, number = F.col(f"text{n}")[at], F.col(f"number{n}")[at]
+            aggs += [F.count(text).alias(f"nn{ints.index(c)}"),
+                     (F.count(text) - F.count(number)).alias(f"bad{ints.index(c)}")]
+    one = cells.agg(*aggs)
     pairs = ", ".join(f"'{c}', nn{i}, bad{i}" for i, c in enumerate(ints))
     long = one.selectExpr(f"stack({len(ints)}, {pairs}) AS (column_name, non_null, bad)")
     share = F.when(F.col("non_null") > 0, F.col("bad").cast("double") / F.col("non_null").cast("double"))
