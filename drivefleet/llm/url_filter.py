@@ -16,9 +16,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from drivefleet.plans.session import materialize
+
 FEATURES = ["url_length", "host_length", "labels", "depth", "digit_ratio", "hyphens", "entropy", "parameters", "suffix_rate", "folder_rate"]
 #: Labelled URLs that the trees are fitted on at most.
 MAX_TRAINING_URLS = 50_000
+#: Suffixes and folders are counted by hash in this many groups, so their rates stay small enough to broadcast.
+RATE_GROUPS = 1 << 16
 
 
 class Rule(NamedTuple):
@@ -89,28 +93,37 @@ def lexical_features(urls: DataFrame) -> DataFrame:
             "hyphens": count("-").cast("double"),
             "entropy": F.when(length > 0, entropy).otherwise(0.0),
             "parameters": count("=").cast("double"),
-            "suffix": F.substring_index("host", ".", -1),
-            "folder": F.substring_index(F.substring_index("path", "/", 2), "/", -1),
         }
     )
 
 
+def _rate_groups(urls: DataFrame) -> DataFrame:
+    """Adds the groups that a URL's suffix and first folder are counted in."""
+    group = lambda name: F.pmod(F.xxhash64(name), F.lit(RATE_GROUPS)).cast("int")
+    folder = F.substring_index(F.substring_index("path", "/", 2), "/", -1)
+    return urls.withColumns({"suffix": group(F.substring_index("host", ".", -1)), "folder": group(folder)})
+
+
 def fit_url_model(labelled: DataFrame, max_urls: int = MAX_TRAINING_URLS) -> UrlModel:
     """Fit the trees on labelled URLs: columns url, host, path, label (1 blocks).
 
-    At most `max_urls` rows are used, chosen by hash. If only one label occurs, there
-    is nothing to separate: the model then always gives that label, and allows
-    everything when there is no labelled URL at all.
+    How often a suffix or folder is blocked is counted over all rows. The trees see at most
+    `max_urls` different URLs, chosen by hash. If only one label occurs, there is nothing to
+    separate: the model then always gives that label, and allows everything when there is no
+    labelled URL at all.
     """
-    rows = lexical_features(labelled.orderBy(F.xxhash64("url"), "url").limit(max_urls))
-    seen = rows.agg(F.coalesce(F.avg("label"), F.lit(0.0)).alias("rate")).first()
-    rate = float(seen["rate"])
-    smooth = lambda key: rows.groupBy(key).agg(((F.sum("label") + 5 * rate) / (F.count("*") + 5)).alias(f"{key}_rate"))
+    counts = _rate_groups(labelled).groupBy("suffix", "folder").agg(F.sum("label").alias("blocked"), F.count("*").alias("seen"))
+    counts = materialize(counts, "url-rates")
+    rate = float(counts.agg(F.coalesce(F.sum("blocked") / F.sum("seen"), F.lit(0.0))).first()[0])
+    smooth = lambda key: counts.groupBy(key).agg(((F.sum("blocked") + 5 * rate) / (F.sum("seen") + 5)).alias(f"{key}_rate"))
     model = UrlModel(None, smooth("suffix"), smooth("folder"), rate)
     if rate in (0.0, 1.0):
         return model
     trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=12, maxDepth=4, stepSize=0.3, seed=7)
-    return model._replace(trees=trees.fit(_vectors(rows, model)))
+    distinct = labelled.select("url", "host", "path", "label").dropDuplicates(["url", "label"])
+    rows = distinct.orderBy(F.xxhash64("url"), "url", "label").limit(max_urls)
+    rows = materialize(_vectors(rows, model).select("features", "label"), "url-training")
+    return model._replace(trees=trees.fit(rows))
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], model: UrlModel | None = None) -> DataFrame:
@@ -129,12 +142,13 @@ def judge_urls(pages: DataFrame, rules: list[Rule], model: UrlModel | None = Non
     if model.trees is None:
         scored = urls.withColumn("block_score", F.lit(model.base_rate))
     else:
-        scored = model.trees.transform(_vectors(lexical_features(urls), model)).withColumn("block_score", vector_to_array("probability")[1])
+        scored = model.trees.transform(_vectors(urls, model)).withColumn("block_score", vector_to_array("probability")[1])
     verdict = F.coalesce("fit.verdict", F.when(F.col("block_score") >= 0.5, "block").otherwise("allow"))
     return scored.select("page_id", "host", "path", F.col("fit.name").alias("rule"), verdict.alias("verdict"), "block_score")
 
 
-def _vectors(rows: DataFrame, model: UrlModel) -> DataFrame:
-    joined = rows.join(model.suffixes, "suffix", "left").join(model.folders, "folder", "left")
+def _vectors(urls: DataFrame, model: UrlModel) -> DataFrame:
+    rows = _rate_groups(lexical_features(urls))
+    joined = rows.join(F.broadcast(model.suffixes), "suffix", "left").join(F.broadcast(model.folders), "folder", "left")
     rates = {f"{key}_rate": F.coalesce(f"{key}_rate", F.lit(model.base_rate)) for key in ("suffix", "folder")}
     return VectorAssembler(inputCols=FEATURES, outputCol="features").transform(joined.withColumns(rates))
