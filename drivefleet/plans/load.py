@@ -22,12 +22,15 @@ from drivefleet.plans.session import checkpoint_root, materialize
 from drivefleet.plans.store import SnapshotStore
 from drivefleet.schema import KEY, MONTH, REQUIRED, STORE_COLUMNS
 from drivefleet.sources.file_tree import choose_files, folder_exists, list_file_tree
+from drivefleet.sources.large_archives import parse_large_archives
 from drivefleet.sources.large_files import parse_large_files
 from drivefleet.sources.scan import BAD_HEADER, LOADED, UNREADABLE, check_files, parse_lines, with_cells
 
 FILE_COLUMNS = ["file_id", "root", "path", "member"]
 #: Loose files from this size on are parsed by many tasks.
 LARGE_FILE = 32 << 20
+#: Archives from this size on are opened in place and read entry by entry.
+LARGE_ARCHIVE = 512 << 20
 REPORT_COLUMNS = ["file_id", "file", "member", "status", "rows_read", "incomplete",
                   "duplicate", "inserted", "bad_cells"]
 
@@ -81,11 +84,13 @@ def parse_tree(files: DataFrame, roots: list[str] | None = None, arrival_first:
 
 
 def load_folders(spark: SparkSession, roots: list[str], store: SnapshotStore, replace: bool = False,
-                 on_unknown: str = "reject", load_id: str | None = None, large: int = LARGE_FILE) -> LoadResult:
+                 on_unknown: str = "reject", load_id: str | None = None, large: int = LARGE_FILE,
+                 large_archive: int = LARGE_ARCHIVE) -> LoadResult:
     """`load_file_tree` of the files under `roots`, of any size.
 
-    Loose files of `large` bytes and more are cut into lines by many tasks; the others, and
-    archives, are parsed one file or entry at a time. A strict load (on_unknown="fail") stops
+    Loose files of `large` bytes and more are cut into lines by many tasks. Archives of
+    `large_archive` bytes and more are read in pieces, one task per entry. All others are
+    parsed one file or entry at a time. A strict load (on_unknown="fail") stops
     if a root is missing, and every load reports a missing root as unreadable.
     """
     checkpoint_root(spark)
@@ -93,10 +98,10 @@ def load_folders(spark: SparkSession, roots: list[str], store: SnapshotStore, re
     missing = [root for root in dict.fromkeys(roots) if root not in there]
     if missing and on_unknown == "fail":
         raise ValueError("no such folder: " + ", ".join(missing))
-    lines = parse_tree(list_file_tree(spark, there, below_bytes=large), roots)
-    split = parse_large_files(spark, there, large)
-    if split is not None:
-        lines = lines.unionByName(split)
+    lines = parse_tree(list_file_tree(spark, there, below_bytes=large, archives_below=large_archive), roots)
+    for split in (parse_large_files(spark, there, large), parse_large_archives(spark, there, large_archive)):
+        if split is not None:
+            lines = lines.unionByName(split)
     return load_lines(lines, store, replace, on_unknown, load_id, missing)
 
 

@@ -162,9 +162,9 @@ def list_loose_files(spark: SparkSession, root: str) -> DataFrame:
     base = root.rstrip("/")
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", CSV_FILES)
     files = reader.load(base).select(
-        F.col("_metadata.file_path").alias("uri"), F.lit(root).alias("root"), _below(base).alias("path"), F.lit(None).cast("string").alias("member"),
+        F.col("_metadata.file_path").alias("uri"), F.lit(root).alias("root"), below(base).alias("path"), F.lit(None).cast("string").alias("member"),
         F.lit(None).cast("int").alias("member_index"), F.col("modificationTime").alias("arrived_at"), F.col("length").alias("byte_size"))
-    return files.withColumn("file_id", _file_id())
+    return files.withColumn("file_id", file_id())
 
 
 def whole_texts(spark: SparkSession, uris: list[str]) -> DataFrame:
@@ -193,18 +193,19 @@ def read_landed_files(spark: SparkSession, paths: list[str], roots: list[str]) -
     return tree
 
 
-def _below(base: str) -> Column:
+def below(base: str) -> Column:
     return F.regexp_replace(F.col("path"), r"^.*?" + re.escape(_uri_tail(base)) + "/", "")
 
 
-def _file_id() -> Column:
+def file_id() -> Column:
     return F.xxhash64("root", "path", F.coalesce(F.col("member"), F.lit("")))
 
 
-def read_file_tree(reader, root: str, below_bytes: int | None = None) -> DataFrame:
+def read_file_tree(reader, root: str, below_bytes: int | None = None, archives_below: int | None = None) -> DataFrame:
     """The CSV files and archive entries under `root` as a file-tree frame.
 
-    With `below_bytes`, loose files of that size and more are left out.
+    With `below_bytes`, loose files of that size and more are left out; with `archives_below`,
+    archives are.
 
     `reader` is a batch or stream reader of Spark's binary file source. Loose files and
     archives are listed by their own patterns, so each file is read once. Archives are
@@ -215,28 +216,31 @@ def read_file_tree(reader, root: str, below_bytes: int | None = None) -> DataFra
     csv, archives = (reader.option("pathGlobFilter", pattern).load(base) for pattern in (CSV_FILES, ZIP_FILES))
     if below_bytes:
         csv = csv.where(F.col("length") < below_bytes)
+    if archives_below:
+        archives = archives.where(F.col("length") < archives_below)
     return _with_ids(_loose(csv, root).unionByName(_archived(archives, root)))
 
 
 def _loose(files: DataFrame, root: str) -> DataFrame:
     return files.select(
-        F.lit(root).alias("root"), _below(root.rstrip("/")).alias("path"), F.lit(None).cast("string").alias("member"),
+        F.lit(root).alias("root"), below(root.rstrip("/")).alias("path"), F.lit(None).cast("string").alias("member"),
         F.lit(None).cast("int").alias("member_index"), F.col("modificationTime").alias("arrived_at"), F.col("length").alias("byte_size"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
 
 
 def _archived(files: DataFrame, root: str) -> DataFrame:
-    return files.select(F.lit(root).alias("root"), _below(root.rstrip("/")).alias("path"), "modificationTime", "content").mapInPandas(
+    return files.select(F.lit(root).alias("root"), below(root.rstrip("/")).alias("path"), "modificationTime", "content").mapInPandas(
         _expand_archives,
         "root string, path string, member string, member_index int, arrived_at timestamp, byte_size long, "
         "body string")
 
 
 def _with_ids(tree: DataFrame) -> DataFrame:
-    return tree.select(_file_id().alias("file_id"), *[f.name for f in FILE_TREE_SCHEMA.fields[1:]])
+    return tree.select(file_id().alias("file_id"), *[f.name for f in FILE_TREE_SCHEMA.fields[1:]])
 
 
-def list_file_tree(spark: SparkSession, roots: list[str], below_bytes: int | None = None) -> DataFrame:
+def list_file_tree(spark: SparkSession, roots: list[str], below_bytes: int | None = None,
+                   archives_below: int | None = None) -> DataFrame:
     """Read the CSV files and ZIP archives under `roots` into a file-tree frame.
 
     Files are found at any depth and in any letter case of the extension. A root that does
@@ -249,7 +253,7 @@ def list_file_tree(spark: SparkSession, roots: list[str], below_bytes: int | Non
     tree = spark.createDataFrame([], FILE_TREE_SCHEMA)
     for root in roots:
         try:
-            tree = tree.unionByName(read_file_tree(spark.read.format("binaryFile"), root, below_bytes))
+            tree = tree.unionByName(read_file_tree(spark.read.format("binaryFile"), root, below_bytes, archives_below))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise

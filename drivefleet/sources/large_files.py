@@ -12,6 +12,8 @@ with any other quote is read in one piece, by the rules of `functions.csv_text`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,13 +46,13 @@ def read_lines(spark: SparkSession, root: str, min_bytes: int) -> DataFrame:
 
 
 def summarize_blocks(lines: DataFrame) -> DataFrame:
-    """One row per byte range: `first_at`, `lines_before` it in the file, whether it `starts_inside`
+    """One row per byte range (a NULL text stands for content that can't be read): `first_at`, `lines_before` it in the file, whether it `starts_inside`
     a quoted field, whether any field `spans` its lines, and where its first text is."""
     blank = F.col("text").isin("", "\r")
     odd = F.when(F.instr("text", '"') > 0, quote_count(F.col("text")) % 2).otherwise(0)
     sums = lines.groupBy("uri", "block").agg(
         F.min("at").alias("first_at"), F.count(F.lit(1)).alias("n"), F.sum(odd).alias("odd"),
-        F.count_if(~F.is_valid_utf8("text")).alias("invalid"), F.min(F.when(~blank, F.col("at"))).alias("text_at"))
+        F.count_if(F.col("text").isNull() | ~F.is_valid_utf8("text")).alias("invalid"), F.min(F.when(~blank, F.col("at"))).alias("text_at"))
     before = Window.partitionBy("uri").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     inside = F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2 == 1
     return sums.select(
@@ -104,13 +106,17 @@ def parse_large_files(spark: SparkSession, roots: list[str], min_bytes: int) ->
         files = materialize(files.select("uri", "file_id", "root", "path", "member", "load_order"), "large-files")
         if not files.take(1):
             continue
-        part = _parse(spark, root, files, min_bytes)
+        lines = read_lines(spark, root, min_bytes).join(F.broadcast(files.select("uri")), "uri", "left_semi")
+        part = parse_split_files(lines, files, lambda uris: whole_texts(spark, uris))
         parsed = part if parsed is None else parsed.unionByName(part)
     return parsed
 
 
-def _parse(spark: SparkSession, root: str, files: DataFrame, min_bytes: int) -> DataFrame:
-    lines = read_lines(spark, root, min_bytes).join(F.broadcast(files.select("uri")), "uri", "left_semi")
+def parse_split_files(lines: DataFrame, files: DataFrame, whole: Callable[[list[str]], DataFrame]) -> DataFrame:
+    """`parse_lines` of `files` that were cut into `lines` (as by `read_lines`).
+
+    `whole` gives the texts (uri, body) of files with a quote out of place.
+    """
     blocks = materialize(summarize_blocks(lines), "file-blocks")
     records, doubtful = find_records(lines, blocks)
     one_piece = [r["uri"] for r in doubtful.toLocalIterator()]
@@ -140,6 +146,6 @@ def _parse(spark: SparkSession, root: str, files: DataFrame, min_bytes: int) ->
                          *[F.lit(None).cast("string").alias(c) for c in REQUIRED])
     parsed = heads.unionByName(data)
     if one_piece:
-        texts = whole_texts(spark, one_piece).join(files, "uri").select("file_id", "root", "path", "member", "load_order", "body")
+        texts = whole(one_piece).join(files, "uri").select("file_id", "root", "path", "member", "load_order", "body")
         parsed = parsed.unionByName(parse_lines(texts))
     return parsed
