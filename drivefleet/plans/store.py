@@ -266,16 +266,16 @@ def _overwrite_mode(spark: SparkSession, mode: str):
 
 
 def clustered_rows(rows: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Lay rows out so filters on month, model and failure read less.
+    """Lay rows out so filters on month, model, failure and date read less.
 
-    Range partitioning on (month, model, serial_number) gives each task a contiguous
-    slice of one or two months, and splits a model holding many rows across tasks;
-    sorting by (month, model, failure) within each task keeps Parquet's min/max
-    statistics on model and failure tight, so row groups can be skipped.
+    Range partitioning on (month, model, date, serial_number) gives each task a contiguous
+    slice of one or two months, and splits a model holding many rows by days; sorting by
+    (month, model, failure, date) within each task keeps Parquet's min/max statistics tight,
+    so row groups can be skipped: those of other models, and a large model's other days.
     """
-    layout = [MONTH, "model", "serial_number"]
+    layout = [MONTH, "model", "date", "serial_number"]
     return (rows.repartitionByRange(*([partitions] if partitions else []), *layout)
-            .sortWithinPartitions(MONTH, "model", "failure"))
+            .sortWithinPartitions(MONTH, "model", "failure", "date"))
 
 
 def write_clustered(rows: DataFrame, path: str) -> None:

@@ -1,12 +1,14 @@
 """The store's table, partitions and views, across appends and a fresh registration."""
 
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from drivefleet.functions.cells import month_of
 from drivefleet.plans.session import unique_name
-from drivefleet.plans.store import SnapshotStore, write_clustered
+from drivefleet.plans.store import SnapshotStore, clustered_rows, write_clustered
 
 SCHEMA = "date string, serial_number string, model string, capacity_bytes long, failure smallint, smart_9_raw long"
 # Made-up snapshots for the test, one with an unpadded date and a failure flag of 2.
@@ -82,3 +84,19 @@ def test_month_filter_reads_one_partition(spark, scratch):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(month" in plan
     assert df.count() == 1
+
+
+def test_filters_on_a_model_or_a_day_skip_most_files(spark, scratch):
+    """Each file's statistics leave out other models, and other days of a large model."""
+    path = os.path.join(scratch, "clustered")
+    data = spark.range(40_000).selectExpr(
+        "concat('2024-01-', lpad(cast(1 + id % 28 AS string), 2, '0')) AS date", "cast(id AS string) AS serial_number",
+        "if(id % 5 = 0, concat('N', id % 3), 'M') AS model", "id AS capacity_bytes", "cast(id % 997 = 0 AS smallint) AS failure")
+    clustered_rows(data.select("*", month_of("date").alias("month")), 16).write.parquet(path)
+    ranges = []
+    for file in glob.glob(f"{path}/*.parquet"):
+        group = pq.ParquetFile(file).metadata.row_group(0)
+        stats = {group.column(i).path_in_schema: group.column(i).statistics for i in range(group.num_columns)}
+        ranges.append({c: (stats[c].min, stats[c].max) for c in ("model", "date")})
+    holds = {c: sum(r[c][0] <= value <= r[c][1] for r in ranges) for c, value in (("model", "N1"), ("date", "2024-01-09"))}
+    assert len(ranges) == 16 and holds["model"] <= 3 and holds["date"] <= 7
