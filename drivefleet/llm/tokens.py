@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Words remembered in each of two generations per Python worker.
-REMEMBERED_WORDS = 350_000
+REMEMBERED_WORDS = 120_000
 #: Characters that composing and lower-casing treat alike wherever they stand.
 PLAIN = re.compile("[!-~À-ɏ]+")
 
