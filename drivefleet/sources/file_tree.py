@@ -178,19 +178,18 @@ def read_binary(spark: SparkSession, paths: list[str]) -> DataFrame:
     return spark.read.format("binaryFile").load([re.sub(r"([*?\[\]{}\\])", r"\\\1", path) for path in paths])
 
 
-def read_landed_files(spark: SparkSession, paths: list[str], roots: list[str]) -> DataFrame:
-    """A file tree of these CSV files and archives, which lie under `roots`."""
-    tree = spark.createDataFrame([], FILE_TREE_SCHEMA)
-    left = set(paths)
-    for root in sorted(roots, key=len, reverse=True):
-        own = {path for path in left if f"{_uri_tail(root.rstrip('/'))}/" in path}
-        left -= own
-        csv, archives = ([path for path in sorted(own) if path.lower().endswith(kind)] for kind in (".csv", ".zip"))
-        if csv:
-            tree = tree.unionByName(_with_ids(_loose(read_binary(spark, csv), root)))
-        if archives:
-            tree = tree.unionByName(_with_ids(_archived(read_binary(spark, archives), root)))
-    return tree
+def landed_file_tree(files: DataFrame, roots: list[str]) -> DataFrame:
+    """A file tree of the CSV files and archives among `files`, rows of Spark's binary file source.
+
+    A file belongs to the longest of `roots` that holds it; files outside of them are left out.
+    """
+    places = [F.when(F.contains(F.col("path"), F.lit(f"{_uri_tail(root.rstrip('/'))}/")),
+                     F.struct(F.lit(root).alias("root"), below(root.rstrip("/")).alias("path")))
+              for root in sorted(roots, key=len, reverse=True)]
+    placed = files.select(F.coalesce(*places).alias("place"), "modificationTime", "length", "content").where("place IS NOT NULL")
+    placed = placed.select("place.*", "modificationTime", "length", "content")
+    csv, archives = (placed.where(F.lower("path").endswith(kind)) for kind in (".csv", ".zip"))
+    return _with_ids(_loose(csv).unionByName(_archived(archives)))
 
 
 def below(base: str) -> Column:
@@ -218,18 +217,19 @@ def read_file_tree(reader, root: str, below_bytes: int | None = None, archives_b
         csv = csv.where(F.col("length") < below_bytes)
     if archives_below:
         archives = archives.where(F.col("length") < archives_below)
-    return _with_ids(_loose(csv, root).unionByName(_archived(archives, root)))
+    csv, archives = (files.withColumns({"root": F.lit(root), "path": below(base)}) for files in (csv, archives))
+    return _with_ids(_loose(csv).unionByName(_archived(archives)))
 
 
-def _loose(files: DataFrame, root: str) -> DataFrame:
+def _loose(files: DataFrame) -> DataFrame:
     return files.select(
-        F.lit(root).alias("root"), below(root.rstrip("/")).alias("path"), F.lit(None).cast("string").alias("member"),
+        "root", "path", F.lit(None).cast("string").alias("member"),
         F.lit(None).cast("int").alias("member_index"), F.col("modificationTime").alias("arrived_at"), F.col("length").alias("byte_size"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("body"))
 
 
-def _archived(files: DataFrame, root: str) -> DataFrame:
-    return files.select(F.lit(root).alias("root"), below(root.rstrip("/")).alias("path"), "modificationTime", "content").mapInPandas(
+def _archived(files: DataFrame) -> DataFrame:
+    return files.select("root", "path", "modificationTime", "content").mapInPandas(
         _expand_archives,
         "root string, path string, member string, member_index int, arrived_at timestamp, byte_size long, "
         "body string")

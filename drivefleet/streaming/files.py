@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from drivefleet.plans.load import load_file_tree
 from drivefleet.plans.session import ship_package
 from drivefleet.plans.store import SnapshotStore
-from drivefleet.sources.file_tree import read_landed_files
+from drivefleet.sources.file_tree import landed_file_tree
 
 
 # The fixed schema of Spark's binary file source.
@@ -33,26 +33,27 @@ BINARY_FILE_SCHEMA = T.StructType([
 
 #: CSV files and archives, in any letter case.
 LANDED = "*.{[cC][sS][vV],[zZ][iI][pP]}"
+#: Bytes of files that one batch takes.
+BATCH_BYTES = 1 << 30
 
 
 def stream_file_tree(spark: SparkSession, roots: list[str], store: SnapshotStore, checkpoint: str,
-                     available_now: bool = True, max_files: int = 1_000) -> StreamingQuery:
+                     available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Load CSV files and ZIP archives landing under `roots` into `store`.
 
-    A batch takes the `max_files` files that landed first under any of the roots, so a long
-    backlog is loaded in pieces and in order. The stream only names the files; each batch
-    then reads its own like a load does.
+    A batch takes the files that landed first under any of the roots, up to `BATCH_BYTES` or
+    else `max_files` of them, so a long backlog is loaded in pieces and in order. Every batch
+    looks up stored keys and runs the whole load, so many small files share one.
     """
     ship_package(spark)
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-    reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", LANDED).option("maxFilesPerTrigger", max_files)
+    reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", LANDED)
+    reader = reader.option("maxFilesPerTrigger", max_files) if max_files else reader.option("maxBytesPerTrigger", BATCH_BYTES)
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        paths = [row["path"] for row in batch.collect()]  # no more than max_files names
-        files = read_landed_files(batch.sparkSession, paths, roots)
-        load_file_tree(files, store, roots, arrival_first=True, load_id=f"{checkpoint}#{batch_id}")
+        load_file_tree(landed_file_tree(batch, roots), store, roots, arrival_first=True, load_id=f"{checkpoint}#{batch_id}")
 
-    writer = reader.load(all_under(roots)).select("path").writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    writer = reader.load(all_under(roots)).writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

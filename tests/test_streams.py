@@ -8,6 +8,7 @@ from drivefleet.plans.load import load_file_tree, merge_rows
 from drivefleet.plans.session import unique_name
 from drivefleet.plans.store import SnapshotStore
 from drivefleet.sources.file_tree import list_file_tree
+from drivefleet.streaming import files
 from drivefleet.streaming.files import stream_file_tree
 from drivefleet.streaming.rows import (arrival_stream, arrival_volume, first_line_counts, first_line_stream,
                                        merge_row_stream)
@@ -137,3 +138,22 @@ def test_backlog_is_loaded_in_bounded_batches_in_order_of_arrival(spark, scratch
     assert held == {"S": 1} | {f"T{n}": n for n in range(1, 8)}
     files_per_batch = [r["count"] for r in spark.table(f"{store.database}.load_report").groupBy("load_id").count().collect()]
     assert len(files_per_batch) == 4 and max(files_per_batch) == 2
+
+
+def test_small_files_share_a_batch_up_to_its_size(spark, scratch, monkeypatch):
+    """1,100 files that landed together are one load; with less room, batches end by size."""
+    root = os.path.join(scratch, "daily")
+    os.makedirs(root)
+    for n in range(1_100):
+        with open(os.path.join(root, f"{n}.csv"), "w") as file:
+            file.write(f"date,serial_number,model,capacity_bytes,failure\n2024-03-01,S{n:04},M,1,0\n")
+
+    def loads(name):
+        store = new_store(spark, scratch, name)
+        stream_file_tree(spark, [root], store, os.path.join(scratch, f"{name}_checkpoint")).awaitTermination()
+        assert store.read().select("serial_number").distinct().count() == store.read().count() == 1_100
+        return spark.table(f"{store.database}.load_report").select("load_id").distinct().count()
+
+    assert loads("one_batch") == 1
+    monkeypatch.setattr(files, "BATCH_BYTES", 600 * os.path.getsize(os.path.join(root, "0.csv")))
+    assert loads("two_batches") == 2
