@@ -24,6 +24,9 @@ TABLE = "drive_stats"
 VIEWS = ("drive_days", "failures", "failure_rates")
 #: Size of the files that compaction aims at.
 COMPACT_FILE_BYTES = 128 * 1024 * 1024
+#: Memory that the rows of one such file may take while a task sorts them, and about what a cell takes.
+COMPACT_SORT_BYTES = 256 * 1024 * 1024
+CELL_BYTES = 16
 
 # The three views, over the store table named by {table}.
 VIEW_SQL = {
@@ -163,10 +166,7 @@ class SnapshotStore:
 
     def crowded_months(self) -> list[str]:
         """Months with more files than compaction would leave for their size."""
-        files = self.read().select(MONTH, "_metadata.file_path", "_metadata.file_size").distinct()
-        wanted = F.ceil(F.sum("file_size") / COMPACT_FILE_BYTES)
-        months = files.groupBy(MONTH).agg((F.count(F.lit(1)) > 2 * wanted + 1).alias("crowded"))
-        return sorted(r[MONTH] for r in months.where("crowded").collect())
+        return sorted(r[MONTH] for r in compact_files(self.read(), MONTH).where("files > 2 * wanted + 1").collect())
 
     def compact(self, months: list[str] | None = None) -> list[str]:
         """Rewrite month partitions as few, clustered files; returns the months rewritten.
@@ -224,9 +224,9 @@ class SnapshotStore:
             changes.withColumn("copy", F.lit(path)).write.mode("append").parquet(f"{self.location}/correction_log")
         self._note_copies([path], finished=False)
         copy = self.spark.read.parquet(path)
-        size = copy.select("_metadata.file_path", "_metadata.file_size").distinct().agg(F.sum("file_size")).first()[0] or 0
+        wanted = compact_files(copy).first()["wanted"] or 1
         with _overwrite_mode(self.spark, "dynamic"):
-            laid_out = clustered_rows(self._aligned(copy), size // COMPACT_FILE_BYTES + 1)
+            laid_out = clustered_rows(self._aligned(copy), wanted)
             laid_out.write.insertInto(self.table, overwrite=True)
         self._note_copies([path, *(replaced or [])], finished=True)
         self.spark.catalog.refreshTable(self.table)
@@ -253,6 +253,18 @@ class SnapshotStore:
             clustered_rows(self._aligned(rows)).write.insertInto(self.table, overwrite=True)
 
 
+def compact_files(stored: DataFrame, *by: str) -> DataFrame:
+    """How many `files` hold these stored rows, and how many compaction wants (`wanted`), per `by`.
+
+    Parquet may pack rows more than tenfold, so a file also ends where its rows would take
+    too much memory to sort.
+    """
+    sizes = stored.select(*by, "_metadata.file_path", "_metadata.file_size").groupBy(*by, "file_path", "file_size").count()
+    in_memory = F.sum("count") * len(stored.columns) * CELL_BYTES
+    wanted = F.ceil(F.greatest(F.sum("file_size") / COMPACT_FILE_BYTES, in_memory / COMPACT_SORT_BYTES))
+    return sizes.groupBy(*by).agg(F.count(F.lit(1)).alias("files"), wanted.cast("int").alias("wanted"))
+
+
 @contextmanager
 def _overwrite_mode(spark: SparkSession, mode: str):
     """Run a partition overwrite in `mode`, restoring the session's setting after."""

@@ -5,8 +5,10 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from drivefleet.functions.cells import month_of
+from drivefleet.plans import store as plans_store
 from drivefleet.plans.session import unique_name
 from drivefleet.plans.store import SnapshotStore, clustered_rows, write_clustered
 
@@ -77,6 +79,20 @@ def test_compact_takes_crowded_months_and_survives_a_stop(spark, scratch, monkey
     assert store.compact() == []
 
 
+def test_compaction_bounds_the_rows_that_a_task_sorts(spark, scratch, monkeypatch):
+    """Rows that Parquet packs tightly still go to several files, and those count as compact."""
+    monkeypatch.setattr(plans_store, "COMPACT_SORT_BYTES", 1 << 20, raising=False)
+    store = SnapshotStore(spark, unique_name("compact"), os.path.join(scratch, "e")).create()
+    drives = spark.range(40_000).selectExpr("'2024-01-01' AS date", "cast(id AS string) AS serial_number", "'M' AS model",
+                                            "1L AS capacity_bytes", "0S AS failure", "5L AS smart_9_raw")
+    store.append(drives.select("*", month_of("date").alias("month")))
+    store.compact(["2024-01"])
+    assert store.read().distinct().count() == store.read().count() == 40_000
+    per_file = store.read().groupBy(F.input_file_name()).count().collect()
+    assert len(per_file) >= 7 and max(r["count"] for r in per_file) < 12_000
+    assert store.compact() == []
+
+
 def test_month_filter_reads_one_partition(spark, scratch):
     path = os.path.join(scratch, "clustered")
     write_clustered(rows(spark), path)
