@@ -414,14 +414,23 @@ def merge_rows_into_store(spark, tables_dir):
     return appended.select(*STORE_VIEW_COLUMNS)
 
 
+def deliveries(rows, count):
+    """Cut rows into `count` parts in row_id order.
+
+    Rows of one part lie together in a few pieces of the table, so each part is dealt out
+    anew; else few tasks would do all the work on its cells.
+    """
+    cuts = rows.approxQuantile("row_id", [n / count for n in range(1, count)], 0.01)
+    part = sum(((F.col("row_id") > cut).cast("int") for cut in cuts), F.lit(0))
+    return [rows.where(part == n).repartition("row_id") for n in range(count)]
+
+
 def compact_store(spark, tables_dir):
     """A store fed by four appends, read back after its crowded months were compacted."""
     store = seeded_store(spark, tables_dir, "compact_store")
     rows = snapshot_rows(spark, tables_dir).select("row_id", *FLEET_COLUMNS)
-    cuts = rows.approxQuantile("row_id", [0.25, 0.5, 0.75], 0.01)
-    delivery = sum(((F.col("row_id") > cut).cast("int") for cut in cuts), F.lit(0))
-    for n in range(4):
-        merge_rows(rows.where(delivery == n), store, FLEET_COLUMNS)
+    for delivery in deliveries(rows, 4):
+        merge_rows(delivery, store, FLEET_COLUMNS)
     store.compact()
     return store.read().select(*STORE_VIEW_COLUMNS)
 

@@ -184,7 +184,8 @@ def merge_rows(rows: DataFrame, store: SnapshotStore, cells: list[str], order: s
     winners = dedup_first(prepared, [order])
     fresh = winners
     if store.has_rows():
-        months = sorted(r.m for r in prepared.select(month_of("date").alias("m")).distinct().collect())
+        dates = prepared.select("date").distinct()
+        months = sorted(r.m for r in dates.select(month_of("date").alias("m")).distinct().collect())
         fresh = new_rows(winners, store.keys(months))
     store.ensure_columns(cells)
     typed = to_store_rows(coerce_types(fresh, cells, bad_cells=None), store.columns)

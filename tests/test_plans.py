@@ -2,6 +2,8 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from drivefleet.plans import jobs
 from drivefleet.sources.file_tree import choose_files, list_file_tree
 from drivefleet.sources.scan import parse_lines
@@ -47,3 +49,12 @@ def test_line_parse_keeps_no_parsed_file_in_a_row(spark):
     lines = parse_lines(files)
     assert lines.count() == 2
     assert not any("array<array" in kind for _, kind in lines.dtypes)
+
+
+def test_each_delivery_is_dealt_out_to_several_tasks(spark):
+    """Rows in row_id order put one delivery into a few neighbouring pieces of a table."""
+    rows = spark.range(200_000, numPartitions=4).selectExpr("id AS row_id", "sha2(cast(id AS string), 512) AS model")
+    parts = jobs.deliveries(rows, 4)
+    held = [[r["count"] for r in part.groupBy(F.spark_partition_id()).agg(F.count("model").alias("count"), F.max("model")).collect()] for part in parts]
+    assert sum(map(sum, held)) == 200_000
+    assert all(max(counts) < 0.6 * sum(counts) for counts in held)
